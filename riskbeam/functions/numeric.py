@@ -29,12 +29,22 @@ def log_total(total: Column | str) -> Column:
     return F.when(x > -1, F.log1p(x))
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from start to end."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+
+
+def floor_days(micros: Column | str) -> Column:
+    """Whole 24-hour periods in a microsecond span, rounded down (exact integers)."""
+    diff = _col(micros)
+    day = F.lit(MICROS_PER_DAY)
+    return ((diff - F.pmod(diff, day)) / day).cast("long")
+
+
 def whole_days_between(start: Column | str, end: Column | str) -> Column:
     """Whole elapsed 24-hour periods from start to end, rounded down.
 
     Not a calendar-day difference: 26 hours across two midnights is 1.
     Negative when start is after end. Exact integer arithmetic on microseconds.
     """
-    diff = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    day = F.lit(MICROS_PER_DAY)
-    return ((diff - F.pmod(diff, day)) / day).cast("long")
+    return floor_days(micros_between(start, end))

@@ -6,6 +6,10 @@ Accepted text: ``YYYY-MM-DD``, optionally followed by ``T`` or one space and
 else (junk, empty text, impossible calendar values) becomes NULL rather than
 failing the job. The result is ``timestamp_ntz`` so it never depends on the
 session time zone.
+
+The layout is validated with a single regular expression; the fields then sit
+at fixed positions and are cut out with substrings, which keeps the per-row
+cost to one regex match inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -13,50 +17,47 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted event-time layout; groups: year, month, day, hour, minute, second,
-# fraction digits, zone designator.
+# Accepted event-time layout: date, optional time with fraction, optional zone.
 EVENT_TIME_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?)?"
+    r"^\d{4}-\d{2}-\d{2}"
+    r"([T ]\d{2}:\d{2}:\d{2}(\.\d+)?)?"
     r"(Z|[+-]\d{2}:\d{2})?$"
 )
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, EVENT_TIME_PATTERN, idx)
+def _int(text: Column, pos: int, length: int) -> Column:
+    # try_cast: never raises under ANSI mode, whatever order Spark evaluates in.
+    return text.substr(pos, length).try_cast("int")
 
 
 def parse_event_time(text: Column | str) -> Column:
     """Parse event-time text into ``timestamp_ntz`` (UTC), NULL when invalid."""
     t = F.col(text) if isinstance(text, str) else text
-    matches = t.rlike(EVENT_TIME_PATTERN)
-    year = _group(t, 1).cast("int")
-    month = _group(t, 2).cast("int")
-    day = _group(t, 3).cast("int")
-    has_time = _group(t, 4) != ""
-    hour = F.when(has_time, _group(t, 4).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, _group(t, 5).cast("int")).otherwise(F.lit(0))
-    second_whole = F.when(has_time, _group(t, 6)).otherwise(F.lit("0"))
-    fraction = F.substring(_group(t, 7), 1, 6)
-    seconds = F.concat(
-        second_whole, F.when(fraction != "", F.concat(F.lit("."), fraction)).otherwise(F.lit(""))
-    ).cast("decimal(8,6)")
-    zone = _group(t, 8)
-    offset_sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_hours = F.when(F.length(zone) == 6, F.substring(zone, 2, 2).cast("int")).otherwise(F.lit(0))
-    offset_minutes = F.when(F.length(zone) == 6, F.substring(zone, 5, 2).cast("int")).otherwise(F.lit(0))
-    in_range = (
-        (hour < 24)
-        & (minute < 60)
-        & (F.when(has_time, _group(t, 6).cast("int")).otherwise(F.lit(0)) < 60)
-        & (offset_hours < 24)
-        & (offset_minutes < 60)
+    valid_layout = t.rlike(EVENT_TIME_PATTERN)
+    has_time = t.substr(11, 1).isin("T", " ")
+    hour = F.when(has_time, _int(t, 12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_time, _int(t, 15, 2)).otherwise(F.lit(0))
+    second = F.when(has_time, _int(t, 18, 2)).otherwise(F.lit(0))
+    # What follows the seconds (or the date): optional fraction, optional zone.
+    tail = F.when(has_time, t.substr(F.lit(20), F.length(t))).otherwise(t.substr(F.lit(11), F.length(t)))
+    zone_len = (
+        F.when(tail.endswith("Z"), F.lit(1))
+        .when((F.length(tail) >= 6) & F.substring(tail, -6, 1).isin("+", "-"), F.lit(6))
+        .otherwise(F.lit(0))
     )
-    local = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds)
-    offset = F.make_dt_interval(
-        F.lit(0), offset_sign * offset_hours, offset_sign * offset_minutes, F.lit(0)
+    fraction = F.when(
+        tail.startswith("."), tail.substr(F.lit(2), F.least(F.length(tail) - 1 - zone_len, F.lit(6)))
     )
-    return F.when(matches & in_range, local - offset)
+    micros = F.coalesce(F.rpad(fraction, 6, "0").try_cast("int"), F.lit(0))
+    offset_text = F.when(zone_len == 6, F.substring(tail, -6, 6))
+    offset_sign = F.when(offset_text.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    offset_hours = F.coalesce(offset_text.substr(2, 2).try_cast("int"), F.lit(0))
+    offset_minutes = F.coalesce(offset_text.substr(5, 2).try_cast("int"), F.lit(0))
+    in_range = (hour < 24) & (minute < 60) & (second < 60) & (offset_hours < 24) & (offset_minutes < 60)
+    local = F.try_make_timestamp_ntz(_int(t, 1, 4), _int(t, 6, 2), _int(t, 9, 2), hour, minute, second)
+    # Fraction and zone offset applied as one microsecond shift (integer arithmetic).
+    shift = micros.cast("long") - offset_sign * (offset_hours * 60 + offset_minutes) * F.lit(60_000_000).cast("long")
+    return F.when(valid_layout & in_range, F.timestamp_add("MICROSECOND", shift, local))
 
 
 def time_parts(ts: Column | str) -> dict[str, Column]:

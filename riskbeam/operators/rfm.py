@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskbeam.functions.numeric import log_total, whole_days_between
+from riskbeam.functions.numeric import floor_days, log_total, micros_between
 from riskbeam.operators.aggregates import (
     AGGREGATE_COLUMNS,
     aggregate_customers,
@@ -51,11 +51,13 @@ def _snapshot_column(prepared: DataFrame, snapshot: dt.datetime | Column | None)
 
 def rfm_from_inputs(inputs: DataFrame, snapshot: Column) -> DataFrame:
     """RFM columns from ``last_time``, ``frequency`` and ``value_total``."""
-    return inputs.select(
+    # The span is projected first so the snapshot subquery is referenced once.
+    spans = inputs.select("CustomerId", "frequency", "value_total", micros_between("last_time", snapshot).alias("_us"))
+    return spans.select(
         "CustomerId",
         F.col("frequency").cast("long").alias("frequency"),
         log_total("value_total").alias("monetary"),
-        whole_days_between("last_time", snapshot).alias("recency"),
+        floor_days("_us").alias("recency"),
     )
 
 
@@ -74,9 +76,10 @@ def aggregates_with_rfm(prepared: DataFrame, snapshot: dt.datetime | Column | No
     snap = _snapshot_column(prepared, snapshot)
     profile = customer_profile(prepared)
     filled = fill_aggregates(profile.select(*AGGREGATE_COLUMNS, "last_time", "frequency", "value_total"))
-    return filled.select(
+    spans = filled.select(*AGGREGATE_COLUMNS, "frequency", "value_total", micros_between("last_time", snap).alias("_us"))
+    return spans.select(
         *AGGREGATE_COLUMNS,
         F.col("frequency").cast("long").alias("frequency"),
         log_total("value_total").alias("monetary"),
-        whole_days_between("last_time", snap).alias("recency"),
+        floor_days("_us").alias("recency"),
     )
