@@ -24,24 +24,36 @@ NUMERIC_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 PAYLOAD_FEATURES_TYPE = "map<string,variant>"
 
 
-def parse_payload(body: Column | str) -> dict[str, Column]:
-    """Parse a payload body.
-
-    Returns ``ok`` (body is JSON with an object member ``features``),
-    ``problem`` (why not, else NULL) and ``features`` (map<string, variant>).
-    """
+def payload_document(body: Column | str) -> Column:
+    """The body parsed as VARIANT; NULL when it is not valid JSON."""
     b = F.col(body) if isinstance(body, str) else body
-    doc = F.try_parse_json(b)
-    feats = F.try_variant_get(doc, "$.features", "variant")
-    feats_kind = F.schema_of_variant(feats)
-    problem = (
+    return F.try_parse_json(b)
+
+
+def payload_problem(doc: Column) -> Column:
+    """Why a parsed body is not a usable payload, else NULL."""
+    feats_kind = F.schema_of_variant(F.try_variant_get(doc, "$.features", "variant"))
+    return (
         F.when(doc.isNull(), F.lit("body is not valid JSON"))
         .when(~F.schema_of_variant(doc).startswith("OBJECT"), F.lit("body is not a JSON object"))
-        .when(feats.isNull(), F.lit("missing member 'features'"))
+        .when(feats_kind.isNull(), F.lit("missing member 'features'"))
         .when(~feats_kind.startswith("OBJECT"), F.lit("'features' is not an object"))
     )
-    features = F.when(problem.isNull(), F.try_variant_get(doc, "$.features", PAYLOAD_FEATURES_TYPE))
-    return {"ok": problem.isNull(), "problem": problem, "features": features}
+
+
+def payload_features(doc: Column) -> Column:
+    """The 'features' object as map<string, variant> (NULL when not an object)."""
+    return F.try_variant_get(doc, "$.features", PAYLOAD_FEATURES_TYPE)
+
+
+def parse_payload(body: Column | str) -> dict[str, Column]:
+    """Parse a payload body in one expression set (see the staged helpers above).
+
+    Returns ``ok``, ``problem`` (why not usable, else NULL) and ``features``.
+    """
+    doc = payload_document(body)
+    problem = payload_problem(doc)
+    return {"ok": problem.isNull(), "problem": problem, "features": F.when(problem.isNull(), payload_features(doc))}
 
 
 def coerce_feature_value(v: Column) -> dict[str, Column]:

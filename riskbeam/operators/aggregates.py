@@ -157,14 +157,20 @@ def fill_aggregates(df: DataFrame) -> DataFrame:
     return out.na.fill("0", subset=texts) if texts else out
 
 
-def customer_profile(prepared: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+def customer_profile(
+    prepared: DataFrame, max_broadcast_rows: int | None = None, customers: DataFrame | None = None
+) -> DataFrame:
     """All 21 aggregate inputs plus RFM inputs, in one grouping by customer.
 
     Columns: the raw (unfilled) aggregates of AGGREGATE_COLUMNS plus
-    ``last_time``, ``frequency`` and ``value_total``.
+    ``last_time``, ``frequency`` and ``value_total``. When ``customers`` (a
+    table of CustomerId) is given, only those customers' rows are grouped
+    (a semi join ahead of the shuffle), while frequency encodings still count
+    the whole table.
     """
     kwargs = {} if max_broadcast_rows is None else {"max_broadcast_rows": max_broadcast_rows}
-    tx = attach_frequencies(prepared, FREQUENCY_COLUMNS, **kwargs)
+    rows = prepared if customers is None else prepared.join(customers.select(KEY), KEY, "left_semi")
+    tx = attach_frequencies(rows, FREQUENCY_COLUMNS, source=prepared, **kwargs)
     return aggregate_customers(tx, all_aggs() + rfm_inputs())
 
 

@@ -58,18 +58,22 @@ def attach_frequencies(
     tx: DataFrame,
     columns: list[str] = FREQUENCY_COLUMNS,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``<column>_freq`` to each transaction (NULL for a NULL value).
 
-    Each lookup is materialised once with a reliable checkpoint, its size is
-    checked, and it is broadcast only when within ``max_broadcast_rows``.
+    Counts come from ``source`` (default: ``tx`` itself), so a subset of the
+    transactions can be encoded with whole-table frequencies. Each lookup is
+    materialised once with a reliable checkpoint, its size is checked, and it
+    is broadcast only when within ``max_broadcast_rows``.
     """
     ensure_checkpoint_dir(tx.sparkSession)
+    counted = tx if source is None else source
     out = tx
     for column in columns:
         if column not in tx.columns:
             continue
-        lookup = frequency_lookup(tx, column).checkpoint(eager=True)
+        lookup = frequency_lookup(counted, column).checkpoint(eager=True)
         n = lookup.count()
         if n <= max_broadcast_rows:
             lookup = F.broadcast(lookup)

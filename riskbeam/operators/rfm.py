@@ -67,14 +67,16 @@ def customer_rfm(prepared: DataFrame, snapshot: dt.datetime | Column | None = No
     return rfm_from_inputs(aggregate_customers(prepared, rfm_inputs()), snap)
 
 
-def aggregates_with_rfm(prepared: DataFrame, snapshot: dt.datetime | Column | None = None) -> DataFrame:
+def aggregates_with_rfm(
+    prepared: DataFrame, snapshot: dt.datetime | Column | None = None, customers: DataFrame | None = None
+) -> DataFrame:
     """The 21 filled aggregates plus frequency, monetary and recency.
 
     One grouping by customer computes both, then one projection derives RFM,
     so the transactions are shuffled once for everything a customer needs.
     """
     snap = _snapshot_column(prepared, snapshot)
-    profile = customer_profile(prepared)
+    profile = customer_profile(prepared, customers=customers)
     filled = fill_aggregates(profile.select(*AGGREGATE_COLUMNS, "last_time", "frequency", "value_total"))
     spans = filled.select(*AGGREGATE_COLUMNS, "frequency", "value_total", micros_between("last_time", snap).alias("_us"))
     return spans.select(

@@ -54,10 +54,11 @@ def rows_of(df: pd.DataFrame, digits: int = 9) -> list[tuple]:
 
 def assert_same(spark_df: DataFrame, sql: str, data_dir: str, digits: int = 9) -> None:
     """Same columns, same multiset of rows (doubles to `digits` significant digits)."""
-    got = spark_df.toPandas()
+    got = spark_df.collect()
     want = duckdb_result(sql, data_dir)
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    assert list(spark_df.columns) == list(want.columns), (list(spark_df.columns), list(want.columns))
     assert len(got) == len(want), (len(got), len(want))
-    g, w = rows_of(got, digits), rows_of(want, digits)
+    g = sorted((tuple(norm(x, digits) for x in row) for row in got), key=repr)
+    w = rows_of(want, digits)
     diffs = [(a, b) for a, b in zip(g, w) if a != b]
     assert not diffs, diffs[:5]
