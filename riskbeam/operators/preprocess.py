@@ -215,15 +215,21 @@ def fit_preprocessor(df: DataFrame, key: str = KEY, impute_medians: bool = False
     return Preprocessor(fit_standardizer(df, num, medians), fit_one_hot(df, text_columns(df, key)))
 
 
-def feature_variances(df: DataFrame, features: dict[str, Column]) -> DataFrame:
-    """(feature, variance, kept): sample variance of each feature expression."""
+def feature_variances(
+    df: DataFrame, features: dict[str, Column], threshold: float = VARIANCE_THRESHOLD
+) -> DataFrame:
+    """(feature, variance, kept): sample variance of each feature expression.
+
+    ``kept`` is variance strictly above ``threshold``; a single row has a NULL
+    variance and is never kept.
+    """
     names = list(features)
     row = df.agg(*[F.var_samp(e.cast("double")).alias(f"v{i}") for i, e in enumerate(features.values())])
     return row.select(
         F.inline(
             F.array(*[F.struct(F.lit(n).alias("feature"), F.col(f"v{i}").alias("variance")) for i, n in enumerate(names)])
         )
-    ).withColumn("kept", F.coalesce(F.col("variance") > VARIANCE_THRESHOLD, F.lit(False)))
+    ).withColumn("kept", F.coalesce(F.col("variance") > threshold, F.lit(False)))
 
 
 def select_by_variance(df: DataFrame, features: dict[str, Column], threshold: float = VARIANCE_THRESHOLD) -> list[str]:
