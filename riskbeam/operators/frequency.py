@@ -45,15 +45,6 @@ def value_frequency(tx: DataFrame, columns: list[str] = FREQUENCY_COLUMNS) -> Da
     )
 
 
-def frequency_lookup(tx: DataFrame, column: str) -> DataFrame:
-    """value -> rows for one column, over all rows of ``tx``."""
-    return (
-        tx.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias(f"{column}_freq"))
-    )
-
-
 def attach_frequencies(
     tx: DataFrame,
     columns: list[str] = FREQUENCY_COLUMNS,
@@ -63,21 +54,26 @@ def attach_frequencies(
     """Add ``<column>_freq`` to each transaction (NULL for a NULL value).
 
     Counts come from ``source`` (default: ``tx`` itself), so a subset of the
-    transactions can be encoded with whole-table frequencies. Each lookup is
-    materialised once with a reliable checkpoint, its size is checked, and it
-    is broadcast only when within ``max_broadcast_rows``.
+    transactions can be encoded with whole-table frequencies. All lookups are
+    counted in one scan and materialised once with a reliable checkpoint;
+    each is broadcast only when its number of values is within
+    ``max_broadcast_rows``, otherwise the join shuffles.
     """
+    present = [c for c in columns if c in tx.columns]
+    if not present:
+        return tx
     ensure_checkpoint_dir(tx.sparkSession)
     counted = tx if source is None else source
+    lookup = value_frequency(counted, present).checkpoint(eager=True)
+    sizes = {r["column"]: int(r["n"]) for r in lookup.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = tx
-    for column in columns:
-        if column not in tx.columns:
-            continue
-        lookup = frequency_lookup(counted, column).checkpoint(eager=True)
-        n = lookup.count()
-        if n <= max_broadcast_rows:
-            lookup = F.broadcast(lookup)
+    for column in present:
+        part = lookup.where(F.col("column") == column).select(
+            F.col("value").alias(column), F.col("rows").alias(f"{column}_freq")
+        )
+        if sizes.get(column, 0) <= max_broadcast_rows:
+            part = F.broadcast(part)
         else:
-            log.info("frequency lookup of %s has %d values: shuffle join", column, n)
-        out = out.join(lookup, on=column, how="left")
+            log.info("frequency lookup of %s has %d values: shuffle join", column, sizes[column])
+        out = out.join(part, on=column, how="left")
     return out
