@@ -28,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -258,9 +258,68 @@ def train_families(
     return scored, results
 
 
-def scoring_pipeline(data: ModelData, classifier_model) -> PipelineModel:
-    """Assembler + fitted classifier, ready to save and to score unscaled rows."""
-    return PipelineModel(stages=[data.assembler, classifier_model])
+def scaling_stage(scaling: FeatureScaling, input_names: dict[str, str]) -> SQLTransformer:
+    """A pipeline stage turning named input columns into the scaled model columns.
+
+    ``input_names`` maps each model column (x0, x1, ...) to the input column it
+    reads; NULL inputs count as 0, as in training.
+    """
+    parts = []
+    for col, mean, std in zip(scaling.columns, scaling.means, scaling.stds):
+        source = input_names[col].replace("`", "``")
+        parts.append(
+            f"(coalesce(CAST(`{source}` AS DOUBLE), 0.0) - ({mean!r})) / ({(std or 1.0)!r}) AS `{col}`"
+        )
+    return SQLTransformer(statement="SELECT *, " + ", ".join(parts) + " FROM __THIS__")
+
+
+def scoring_pipeline(data: ModelData, classifier_model, input_names: dict[str, str]) -> PipelineModel:
+    """Scaling + assembler + fitted classifier: scores rows of named, unscaled inputs."""
+    return PipelineModel(stages=[scaling_stage(data.scaling, input_names), data.assembler, classifier_model])
+
+
+def save_model(model: PipelineModel, root: str, version: int) -> str:
+    """Save a scoring pipeline as ``<root>/version=<n>/model``; returns the path."""
+    path = f"{root}/version={version}/model"
+    model.write().overwrite().save(path)
+    return path
+
+
+def load_model(spark, root: str, version: int | None = None, fallback: str | None = None) -> PipelineModel:
+    """Load a saved scoring pipeline: the given version, else the latest one.
+
+    ``fallback`` is used only when no saved version exists under ``root``.
+    """
+    versions = saved_versions(spark, root)
+    if version is None and versions:
+        version = max(versions)
+    if version is not None and version in versions:
+        return PipelineModel.load(f"{root}/version={version}/model")
+    if version is not None:
+        raise FileNotFoundError(f"no saved model version {version} under {root}")
+    if fallback is not None:
+        return PipelineModel.load(fallback)
+    raise FileNotFoundError(f"no saved model under {root}")
+
+
+def saved_versions(spark, root: str) -> list[int]:
+    """Version numbers saved under ``root`` (empty when the folder is missing)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("version=") and name.split("=", 1)[1].isdigit():
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def score_with_model(model: PipelineModel, rows: DataFrame, key: str = KEY) -> DataFrame:
+    """key, risk_probability of class 1 for every row, from a saved pipeline."""
+    return model.transform(rows).select(key, positive_probability().alias("risk_probability"))
 
 
 def fit_logistic_weights(rows: DataFrame, features: list[str], c: float = 1.0) -> list[tuple[str, float]]:

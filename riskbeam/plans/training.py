@@ -166,28 +166,12 @@ def build_labeled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ full training
 
 
-def _next_version(spark: SparkSession, root: str) -> int:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return 1
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version="):
-            try:
-                versions.append(int(name.split("=", 1)[1]))
-            except ValueError:
-                continue
-    return max(versions, default=0) + 1
-
-
 def train_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label, split, tune three families, evaluate, log, and keep the best model.
 
-    Appends one run-log row per family, saves the best model (assembler +
-    classifier) with its input schema as a new version, writes each family's
+    Appends one run-log row per family, saves the best model (scaling,
+    assembler and classifier, so it scores named unscaled inputs) with its
+    input schema as a new version, writes each family's
     test ROC points, and returns one row per family with its chosen
     parameters, CV AUC and test metrics.
     """
@@ -249,9 +233,9 @@ def train_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
     overwrite_table(roc, f"{out}/roc/run={run_id}")
     if best_family is not None:
         registry = f"{out}/models"
-        version = _next_version(spark, registry)
+        version = max(ML.saved_versions(spark, registry), default=0) + 1
         target = f"{registry}/version={version}"
-        ML.scoring_pipeline(data, results[best_family].model).write().overwrite().save(f"{target}/model")
+        ML.save_model(ML.scoring_pipeline(data, results[best_family].model, internal_names), registry, version)
         signature = {
             "family": best_family,
             "params": results[best_family].best.label,

@@ -49,3 +49,30 @@ def test_grid_and_best_choice():
     assert best["logistic"][0] == grid[1]
     assert best["random_forest"][0] == grid[3]
     assert grid[0].label == "C=0.1" and grid[3].label == "n_estimators=50, max_depth=5"
+
+
+def test_saved_model_scores_like_the_fitted_one(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from riskbeam.operators.sampling import stratified_split
+
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 2))
+    y = (x[:, 0] - x[:, 1] + rng.normal(scale=0.3, size=300) > 0).astype(int)
+    rows = [(i, int(y[i]), float(x[i, 0]) * 10 + 3, float(x[i, 1])) for i in range(300)]
+    df = spark.createDataFrame(rows, "CustomerId long, is_high_risk int, spend double, gap double")
+    split = stratified_split(df.select("CustomerId", "is_high_risk"))
+    named = df.select("CustomerId", "is_high_risk", F.col("spend").alias("x0"), F.col("gap").alias("x1"))
+    data = ML.prepare_model_data(named, split, ["x0", "x1"])
+    model, preds = ML.refit_and_predict(data, ML.default_grid()[1])
+    pipeline = ML.scoring_pipeline(data, model, {"x0": "spend", "x1": "gap"})
+    root = str(tmp_path / "models")
+    ML.save_model(pipeline, root, 1)
+    loaded = ML.load_model(spark, root)
+    test_rows = df.join(split.where("split = 'test'").select("CustomerId"), "CustomerId")
+    again = {r["CustomerId"]: r["risk_probability"] for r in ML.score_with_model(loaded, test_rows).collect()}
+    for r in preds.collect():
+        assert again[r["CustomerId"]] == pytest.approx(r["risk_probability"], abs=1e-12)
+    assert ML.saved_versions(spark, root) == [1]
+    with pytest.raises(FileNotFoundError):
+        ML.load_model(spark, str(tmp_path / "missing"))
