@@ -1,17 +1,21 @@
-"""Frequency encoding of high-cardinality identifiers.
+"""Whole-table value counts: frequency encodings and small vocabularies.
 
 Every transaction carrying a ProductId (or ProviderId) gets the number of rows
 in the whole table holding exactly that value; customers then average those
-encodings over their own rows.
+encodings over their own rows. The same counting pass also yields the
+vocabularies of the low-cardinality columns whose per-customer modes are
+needed.
 
-The value -> count lookup is joined onto the transactions. It is broadcast
-only after its row count has been checked against a bound; above the bound the
-join shuffles and Spark's adaptive skew handling splits hot values.
+The counts are one aggregation over (column, value), materialised once with a
+reliable checkpoint and sized per column. A value -> count lookup is
+broadcast only when its number of values is within a bound; above it the join
+shuffles and Spark's adaptive skew handling splits hot values.
 """
 
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +38,10 @@ def value_frequency(tx: DataFrame, columns: list[str] = FREQUENCY_COLUMNS) -> Da
     """
     present = [c for c in columns if c in tx.columns]
     pairs = tx.select(
-        F.explode(
+        F.inline(
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in present])
-        ).alias("p")
-    ).select("p.column", "p.value")
+        )
+    )
     return (
         pairs.where(F.col("value").isNotNull())
         .groupBy("column", "value")
@@ -45,35 +49,56 @@ def value_frequency(tx: DataFrame, columns: list[str] = FREQUENCY_COLUMNS) -> Da
     )
 
 
+@dataclass
+class ValueCounts:
+    """Materialised (column, value, rows) counts and the number of values per column."""
+
+    table: DataFrame
+    sizes: dict[str, int]
+
+    def values(self, column: str, limit: int) -> list[str] | None:
+        """Distinct values of ``column`` when there are at most ``limit``, else None."""
+        if self.sizes.get(column, 0) > limit:
+            return None
+        rows = self.table.where(F.col("column") == column).select("value").limit(limit + 1).collect()
+        return [r["value"] for r in rows]
+
+
+def count_values(tx: DataFrame, columns: list[str]) -> ValueCounts:
+    """Count the values of several columns in one pass and checkpoint the result."""
+    ensure_checkpoint_dir(tx.sparkSession)
+    table = value_frequency(tx, columns).checkpoint(eager=True)
+    sizes = {r["column"]: int(r["n"]) for r in table.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return ValueCounts(table=table, sizes=sizes)
+
+
 def attach_frequencies(
     tx: DataFrame,
     columns: list[str] = FREQUENCY_COLUMNS,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     source: DataFrame | None = None,
+    counts: ValueCounts | None = None,
 ) -> DataFrame:
     """Add ``<column>_freq`` to each transaction (NULL for a NULL value).
 
-    Counts come from ``source`` (default: ``tx`` itself), so a subset of the
-    transactions can be encoded with whole-table frequencies. All lookups are
-    counted in one scan and materialised once with a reliable checkpoint;
-    each is broadcast only when its number of values is within
-    ``max_broadcast_rows``, otherwise the join shuffles.
+    Counts come from ``counts`` when given, else from ``source`` (default:
+    ``tx`` itself), so a subset of the transactions can be encoded with
+    whole-table frequencies. Each lookup is broadcast only when its number of
+    values is within ``max_broadcast_rows``, otherwise the join shuffles.
     """
     present = [c for c in columns if c in tx.columns]
     if not present:
         return tx
-    ensure_checkpoint_dir(tx.sparkSession)
-    counted = tx if source is None else source
-    lookup = value_frequency(counted, present).checkpoint(eager=True)
-    sizes = {r["column"]: int(r["n"]) for r in lookup.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if counts is None:
+        counts = count_values(tx if source is None else source, present)
     out = tx
     for column in present:
-        part = lookup.where(F.col("column") == column).select(
+        part = counts.table.where(F.col("column") == column).select(
             F.col("value").alias(column), F.col("rows").alias(f"{column}_freq")
         )
-        if sizes.get(column, 0) <= max_broadcast_rows:
+        if counts.sizes.get(column, 0) <= max_broadcast_rows:
             part = F.broadcast(part)
         else:
-            log.info("frequency lookup of %s has %d values: shuffle join", column, sizes[column])
+            log.info("frequency lookup of %s has %d values: shuffle join", column, counts.sizes[column])
         out = out.join(part, on=column, how="left")
     return out

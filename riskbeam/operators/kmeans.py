@@ -14,6 +14,7 @@ Only k centres (k x 3 numbers) ever reach the driver.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -104,6 +105,7 @@ def fit_rfm_kmeans(
     seed: int = 42,
     starts: int = 10,
     max_iter: int = 300,
+    parallelism: int = 4,
 ) -> RfmSegmentation:
     """Best of ``starts`` seeded MLlib k-means runs, polished to a fixed point."""
     ensure_checkpoint_dir(rfm.sparkSession)
@@ -111,15 +113,18 @@ def fit_rfm_kmeans(
     points = _scaled_points(rfm, scaling).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         data = VectorAssembler(inputCols=[f"z_{c}" for c in RFM], outputCol="features").transform(points)
-        best: Centers | None = None
-        best_cost = float("inf")
-        for i in range(starts):
+
+        def run(i: int) -> tuple[float, Centers]:
             model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(data)
-            cost = float(model.summary.trainingCost)
-            if cost < best_cost:
-                best_cost = cost
-                best = [(cid, tuple(float(x) for x in center)) for cid, center in enumerate(model.clusterCenters())]
-        assert best is not None
+            centers = [(cid, tuple(float(x) for x in c)) for cid, c in enumerate(model.clusterCenters())]
+            return float(model.summary.trainingCost), centers
+
+        # Starts are independent distributed fits; a few run concurrently.
+        with ThreadPoolExecutor(max_workers=max(1, min(starts, parallelism))) as pool:
+            fits = list(pool.map(run, range(starts)))
+        # Lowest cost wins; the earlier seed wins a tie.
+        best = min(range(starts), key=lambda i: (fits[i][0], i))
+        best = fits[best][1]
         fixed = renumber(points, polish(points, best))
         return RfmSegmentation(scaling=scaling, centers_scaled=fixed, cost=_cost(points, fixed))
     finally:
