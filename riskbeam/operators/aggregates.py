@@ -114,9 +114,14 @@ def rfm_inputs(ts: str = "TransactionStartTime") -> list[Column]:
     ]
 
 
-def aggregate_customers(tx: DataFrame, aggs: list[Column]) -> DataFrame:
-    """One row per non-null customer with the given aggregates."""
-    return tx.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*aggs)
+def aggregate_customers(tx: DataFrame, aggs: list[Column], keep_null_customer: bool = False) -> DataFrame:
+    """One row per non-null customer with the given aggregates.
+
+    With ``keep_null_customer`` the rows without a customer form one more
+    group (key NULL), which whole-table maxima can then be read from.
+    """
+    rows = tx if keep_null_customer else tx.where(F.col(KEY).isNotNull())
+    return rows.groupBy(KEY).agg(*aggs)
 
 
 def amount_stats(prepared: DataFrame) -> DataFrame:
@@ -158,7 +163,10 @@ def fill_aggregates(df: DataFrame) -> DataFrame:
 
 
 def customer_profile(
-    prepared: DataFrame, max_broadcast_rows: int | None = None, customers: DataFrame | None = None
+    prepared: DataFrame,
+    max_broadcast_rows: int | None = None,
+    customers: DataFrame | None = None,
+    keep_null_customer: bool = False,
 ) -> DataFrame:
     """All 21 aggregate inputs plus RFM inputs, in one grouping by customer.
 
@@ -171,7 +179,7 @@ def customer_profile(
     kwargs = {} if max_broadcast_rows is None else {"max_broadcast_rows": max_broadcast_rows}
     rows = prepared if customers is None else prepared.join(customers.select(KEY), KEY, "left_semi")
     tx = attach_frequencies(rows, FREQUENCY_COLUMNS, source=prepared, **kwargs)
-    return aggregate_customers(tx, all_aggs() + rfm_inputs())
+    return aggregate_customers(tx, all_aggs() + rfm_inputs(), keep_null_customer=keep_null_customer)
 
 
 def customer_aggregates(prepared: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskbeam.session import ensure_checkpoint_dir
+from riskbeam.session import ensure_checkpoint_dir, materialize
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ class ValueCounts:
 def count_values(tx: DataFrame, columns: list[str]) -> ValueCounts:
     """Count the values of several columns in one pass and checkpoint the result."""
     ensure_checkpoint_dir(tx.sparkSession)
-    table = value_frequency(tx, columns).checkpoint(eager=True)
+    table = materialize(value_frequency(tx, columns))
     sizes = {r["column"]: int(r["n"]) for r in table.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
     return ValueCounts(table=table, sizes=sizes)
 

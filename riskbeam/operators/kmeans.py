@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskbeam.operators.segments import RFM, RfmScaling, fit_scaling, nearest_center, segmentable
-from riskbeam.session import ensure_checkpoint_dir
+from riskbeam.session import ensure_checkpoint_dir, materialize
 
 log = logging.getLogger(__name__)
 
@@ -110,7 +110,7 @@ def fit_rfm_kmeans(
     """Best of ``starts`` seeded MLlib k-means runs, polished to a fixed point."""
     ensure_checkpoint_dir(rfm.sparkSession)
     scaling = fit_scaling(rfm)
-    points = _scaled_points(rfm, scaling).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    points = materialize(_scaled_points(rfm, scaling)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         data = VectorAssembler(inputCols=[f"z_{c}" for c in RFM], outputCol="features").transform(points)
 

@@ -33,7 +33,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskbeam.session import ensure_checkpoint_dir
+from riskbeam.session import ensure_checkpoint_dir, materialize
 
 log = logging.getLogger(__name__)
 
@@ -191,21 +191,22 @@ def prepare_model_data(labeled: DataFrame, split: DataFrame, features: list[str]
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(staged)
     n = assembled.count()
     parts = _partitions_for(n, labeled.sparkSession)
-    rows = assembled.repartition(parts, KEY).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = materialize(assembled.repartition(parts, KEY)).persist(StorageLevel.MEMORY_AND_DISK)
     n_train = rows.where(F.col("split") == "train").count()
     return ModelData(rows=rows, features=features, scaling=scaling, n_train=n_train)
 
 
+def fold_auc(data: ModelData, candidate: Candidate, fold: int) -> float:
+    """ROC AUC on one held-out fold of a candidate fitted on the other folds."""
+    train = data.train
+    fit_rows = train.where(F.col("fold") != fold)
+    model = make_classifier(candidate, fit_rows.count()).fit(fit_rows)
+    return auc_of(model.transform(train.where(F.col("fold") == fold)))
+
+
 def cross_validate(data: ModelData, candidate: Candidate, folds: int = 3) -> float:
     """Mean held-out-fold ROC AUC of a candidate over the training rows."""
-    train = data.train
-    scores = []
-    for k in range(folds):
-        fit_rows = train.where(F.col("fold") != k)
-        n_fit = fit_rows.count()
-        model = make_classifier(candidate, n_fit).fit(fit_rows)
-        scores.append(auc_of(model.transform(train.where(F.col("fold") == k))))
-    return sum(scores) / len(scores)
+    return sum(fold_auc(data, candidate, k) for k in range(folds)) / folds
 
 
 @dataclass
@@ -217,11 +218,18 @@ class FamilyResult:
     test_predictions: DataFrame
 
 
-def grid_search(data: ModelData, grid: list[Candidate], parallelism: int = 4) -> list[tuple[Candidate, float]]:
-    """(candidate, mean CV AUC) for every candidate, in grid order."""
+def grid_search(
+    data: ModelData, grid: list[Candidate], parallelism: int = 8, folds: int = 3
+) -> list[tuple[Candidate, float]]:
+    """(candidate, mean CV AUC) for every candidate, in grid order.
+
+    Every (candidate, fold) fit is an independent set of distributed jobs;
+    ``parallelism`` of them are submitted at a time.
+    """
+    tasks = [(c, k) for c in grid for k in range(folds)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scores = list(pool.map(lambda c: cross_validate(data, c), grid))
-    return list(zip(grid, scores))
+        aucs = list(pool.map(lambda t: fold_auc(data, t[0], t[1]), tasks))
+    return [(c, sum(aucs[i * folds:(i + 1) * folds]) / folds) for i, c in enumerate(grid)]
 
 
 def choose_best(results: list[tuple[Candidate, float]]) -> dict[str, tuple[Candidate, float]]:
@@ -244,17 +252,18 @@ def refit_and_predict(data: ModelData, candidate: Candidate) -> tuple[object, Da
 
 
 def train_families(
-    data: ModelData, grid: list[Candidate] | None = None, parallelism: int = 4
+    data: ModelData, grid: list[Candidate] | None = None, parallelism: int = 8
 ) -> tuple[list[tuple[Candidate, float]], dict[str, FamilyResult]]:
     """Grid search every family, then refit each family's best candidate."""
     grid = grid or default_grid()
     scored = grid_search(data, grid, parallelism)
     best = choose_best(scored)
-    results = {}
-    for family in [f for f in FAMILIES if f in best] + [f for f in best if f not in FAMILIES]:
-        cand, cv = best[family]
-        model, preds = refit_and_predict(data, cand)
-        results[family] = FamilyResult(family, cand, cv, model, preds)
+    families = [f for f in FAMILIES if f in best] + [f for f in best if f not in FAMILIES]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(families)))) as pool:
+        refits = list(pool.map(lambda f: refit_and_predict(data, best[f][0]), families))
+    results = {
+        f: FamilyResult(f, best[f][0], best[f][1], model, preds) for f, (model, preds) in zip(families, refits)
+    }
     return scored, results
 
 

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskbeam.session import ensure_checkpoint_dir
+from riskbeam.session import ensure_checkpoint_dir, materialize
 
 _PART = "_scan_part"
 
@@ -52,10 +52,10 @@ def ordered_scan(
     ensure_checkpoint_dir(df.sparkSession)
     parts = num_partitions or _default_partitions(df)
     order_exprs: list[Column] = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
-    ranged = (
-        df.repartitionByRange(parts, *[F.col(c).asc() for c in group_cols], *order_exprs)
-        .withColumn(_PART, F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = materialize(
+        df.repartitionByRange(parts, *[F.col(c).asc() for c in group_cols], *order_exprs).withColumn(
+            _PART, F.spark_partition_id()
+        )
     )
 
     in_part = Window.partitionBy(_PART, *group_cols).orderBy(*order_exprs)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskbeam.functions.numeric import floor_days, log_total, micros_between
+from riskbeam.session import materialize
 from riskbeam.operators.aggregates import (
     AGGREGATE_COLUMNS,
     aggregate_customers,
@@ -68,15 +69,31 @@ def customer_rfm(prepared: DataFrame, snapshot: dt.datetime | Column | None = No
 
 
 def aggregates_with_rfm(
-    prepared: DataFrame, snapshot: dt.datetime | Column | None = None, customers: DataFrame | None = None
+    prepared: DataFrame,
+    snapshot: dt.datetime | Column | None = None,
+    customers: DataFrame | None = None,
+    materialized: bool = False,
 ) -> DataFrame:
     """The 21 filled aggregates plus frequency, monetary and recency.
 
     One grouping by customer computes both, then one projection derives RFM,
     so the transactions are shuffled once for everything a customer needs.
+
+    With ``materialized`` the per-customer profile is computed once and its
+    lineage cut in the shared checkpoint folder; the rows without a customer
+    are kept as one extra group there, so the default snapshot is read from
+    that small table instead of scanning the transactions again.
     """
-    snap = _snapshot_column(prepared, snapshot)
-    profile = customer_profile(prepared, customers=customers)
+    if materialized and customers is None and snapshot is None:
+        profile = materialize(customer_profile(prepared, keep_null_customer=True))
+        latest = profile.agg(F.max("last_time").alias("t")).first()["t"]
+        snap = F.lit(latest + dt.timedelta(days=1) if latest is not None else None).cast("timestamp_ntz")
+        profile = profile.where(F.col("CustomerId").isNotNull())
+    else:
+        snap = _snapshot_column(prepared, snapshot)
+        profile = customer_profile(prepared, customers=customers)
+        if materialized:
+            profile = materialize(profile)
     filled = fill_aggregates(profile.select(*AGGREGATE_COLUMNS, "last_time", "frequency", "value_total"))
     spans = filled.select(*AGGREGATE_COLUMNS, "frequency", "value_total", micros_between("last_time", snap).alias("_us"))
     return spans.select(

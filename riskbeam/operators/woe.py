@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbeam.operators.ordering import ordered_scan
+from riskbeam.session import materialize
 
 KEY = "CustomerId"
 LABEL = "is_high_risk"
@@ -171,7 +172,7 @@ def fit_woe_encoder(labeled: DataFrame, binning: WoeBinning, label: str = LABEL)
 
     The WoE rows of kept features reach the driver after a size check.
     """
-    woe = woe_table(binned_long(labeled, binning, label=label), label).checkpoint(eager=True)
+    woe = materialize(woe_table(binned_long(labeled, binning, label=label), label))
     iv = information_value(woe)
     kept = woe.join(iv.where("kept").select("feature"), "feature")
     rows = kept.limit(MAX_BIN_ROWS + 1).collect()

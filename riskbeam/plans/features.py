@@ -24,8 +24,8 @@ from riskbeam.sources.tables import read_table
 
 
 def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aggregates + RFM per customer, materialised once with a reliable checkpoint."""
-    return aggregates_with_rfm(prepared_transactions(spark, data_dir)).checkpoint(eager=True)
+    """Aggregates + RFM per customer, computed once with its lineage cut."""
+    return aggregates_with_rfm(prepared_transactions(spark, data_dir), materialized=True)
 
 
 def _aggregates(customers: DataFrame) -> DataFrame:
@@ -153,13 +153,17 @@ SELECT feature, variance, kept FROM variances
 """
 
 
-def selected_features(customers: DataFrame) -> DataFrame:
-    """(CustomerId, feature, value) of the prepared features that clear the variance bar."""
+def selected_feature_expressions(customers: DataFrame) -> dict:
+    """Fitted expressions of the prepared features that clear the variance bar."""
     agg = _aggregates(customers)
-    prep = P.fit_preprocessor(agg)
-    exprs = prep.expressions()
+    exprs = P.fit_preprocessor(agg).expressions()
     keep = P.select_by_variance(agg, exprs)
-    return P.to_long(agg, {k: exprs[k] for k in keep})
+    return {k: exprs[k] for k in keep}
+
+
+def selected_features(customers: DataFrame) -> DataFrame:
+    """(CustomerId, feature, value) of the prepared features that clear the variance bar."""
+    return P.to_long(_aggregates(customers), selected_feature_expressions(customers))
 
 
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from riskbeam.operators import woe as W
 from riskbeam.operators.aggregates import AGGREGATE_COLUMNS, NUMERIC_AGGREGATES, TEXT_AGGREGATES
 from riskbeam.operators.kmeans import fit_rfm_kmeans
 from riskbeam.operators.sampling import stratified_split as split_customers
-from riskbeam.plans.features import customer_table, selected_features
+from riskbeam.plans.features import customer_table, selected_feature_expressions, selected_features
 from riskbeam.session import job_output
 from riskbeam.sources.sinks import append_table, overwrite_table
 from riskbeam.sources.tables import read_table
@@ -178,16 +178,11 @@ def train_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = customer_table(spark, data_dir)
     labels, _, _ = kmeans_labels(customers)
     labels = labels.where(F.col(LABEL).isNotNull())
-    features_long = selected_features(customers)
-    names = sorted(r["feature"] for r in features_long.select("feature").distinct().collect())
-    wide = features_long.groupBy(KEY).pivot("feature", names).agg(F.first("value"))
-    named = {n: F.col(f"`{n}`") for n in names}
+    named = dict(sorted(selected_feature_expressions(customers).items()))
     named.update({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in RFM})
     internal, internal_names = _safe_features(named)
-    labeled = (
-        wide.join(customers.select(KEY, *RFM), KEY)
-        .join(labels.select(KEY, LABEL), KEY)
-        .select(KEY, LABEL, *[e.cast("double").alias(n) for n, e in internal.items()])
+    labeled = customers.join(labels.select(KEY, LABEL), KEY).select(
+        KEY, LABEL, *[e.cast("double").alias(n) for n, e in internal.items()]
     )
     data = ML.prepare_model_data(labeled, _split_of(labels), list(internal))
     _, results = ML.train_families(data)

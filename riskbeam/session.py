@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "riskbeam.output.dir"
 
@@ -54,3 +55,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure Dataset.checkpoint() has a reliable folder to write to."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    A plain eager checkpoint runs the plan twice (once to count, once to write
+    the checkpoint files); persisting first makes the write read the cached
+    result. The cache is dropped once the checkpoint files exist, so later
+    reads (and task retries after an executor loss) use the shared folder.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
