@@ -282,9 +282,16 @@ def scaling_stage(scaling: FeatureScaling, input_names: dict[str, str]) -> SQLTr
     return SQLTransformer(statement="SELECT *, " + ", ".join(parts) + " FROM __THIS__")
 
 
-def scoring_pipeline(data: ModelData, classifier_model, input_names: dict[str, str]) -> PipelineModel:
-    """Scaling + assembler + fitted classifier: scores rows of named, unscaled inputs."""
-    return PipelineModel(stages=[scaling_stage(data.scaling, input_names), data.assembler, classifier_model])
+def scoring_pipeline(
+    data: ModelData, classifier_model, input_names: dict[str, str], before: list | None = None
+) -> PipelineModel:
+    """[before stages] + scaling + assembler + fitted classifier.
+
+    Scores rows of named, unscaled inputs; ``before`` can hold fitted
+    preparation stages so the model reads raw customer columns.
+    """
+    stages = list(before or []) + [scaling_stage(data.scaling, input_names), data.assembler, classifier_model]
+    return PipelineModel(stages=stages)
 
 
 def save_model(model: PipelineModel, root: str, version: int) -> str:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -54,6 +55,16 @@ def to_long(df: DataFrame, features: dict[str, Column], key: str = KEY) -> DataF
     return df.select(key, F.inline(_cells(features)))
 
 
+def _ident(name: str) -> str:
+    """A column name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    """A string literal for Spark SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 # ---------------------------------------------------------------- medians
 
 
@@ -196,6 +207,34 @@ class Preprocessor:
     def transform_long(self, df: DataFrame, key: str = KEY) -> DataFrame:
         return to_long(df, self.expressions(), key)
 
+    def sql_stage(self, keep: list[str] | None = None) -> SQLTransformer:
+        """The fitted preparation as a pipeline stage (saved with a model).
+
+        Adds one column per kept feature to whatever table it transforms.
+        """
+        names = set(keep) if keep is not None else None
+        parts = []
+        s = self.standardizer
+        for i, c in enumerate(s.columns):
+            name = f"num__{c}"
+            if names is not None and name not in names:
+                continue
+            x = f"CAST({_ident(c)} AS DOUBLE)"
+            if s.medians and s.medians[i] is not None:
+                x = f"coalesce({x}, {s.medians[i]!r})"
+            expr = "0.0D" if not s.stds[i] else f"({x} - ({s.means[i]!r})) / ({s.stds[i]!r})"
+            parts.append(f"{expr} AS {_ident(name)}")
+        for c, values in self.one_hot.vocab.items():
+            x = _ident(c)
+            if self.one_hot.fill.get(c) is not None:
+                x = f"coalesce({x}, {_text(self.one_hot.fill[c])})"
+            for v in values[1:]:
+                name = f"cat__{c}_{v}"
+                if names is not None and name not in names:
+                    continue
+                parts.append(f"CASE WHEN {x} = {_text(v)} THEN 1.0D ELSE 0.0D END AS {_ident(name)}")
+        return SQLTransformer(statement="SELECT *" + "".join(f", {p}" for p in parts) + " FROM __THIS__")
+
     def transform_wide(self, df: DataFrame, key: str = KEY, keep: list[str] | None = None) -> DataFrame:
         exprs = self.expressions()
         names = keep if keep is not None else list(exprs)

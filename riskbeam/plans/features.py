@@ -7,6 +7,8 @@ is computed in one grouping and checkpointed once so the several fits of a job
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,11 @@ from riskbeam.plans.common import PREPARED_TRANSACTIONS_SQL, prepared_transactio
 from riskbeam.plans.customers import CUSTOMER_AGGREGATES_CTE
 from riskbeam.plans.segments import ASSIGNMENT_CTE
 from riskbeam.session import job_output
-from riskbeam.sources.sinks import overwrite_table
+from riskbeam.sources.sinks import overwrite_table, preview
 from riskbeam.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregates + RFM per customer, computed once with its lineage cut."""
@@ -153,11 +157,17 @@ SELECT feature, variance, kept FROM variances
 """
 
 
+def fit_selected_features(customers: DataFrame) -> tuple[P.Preprocessor, list[str]]:
+    """The fitted preparation and the names of the features that clear the variance bar."""
+    agg = _aggregates(customers)
+    prep = P.fit_preprocessor(agg)
+    return prep, P.select_by_variance(agg, prep.expressions())
+
+
 def selected_feature_expressions(customers: DataFrame) -> dict:
     """Fitted expressions of the prepared features that clear the variance bar."""
-    agg = _aggregates(customers)
-    exprs = P.fit_preprocessor(agg).expressions()
-    keep = P.select_by_variance(agg, exprs)
+    prep, keep = fit_selected_features(customers)
+    exprs = prep.expressions()
     return {k: exprs[k] for k in keep}
 
 
@@ -169,7 +179,9 @@ def selected_features(customers: DataFrame) -> DataFrame:
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled, encoded, variance-selected feature table; written, replacing earlier output."""
     features = selected_features(customer_table(spark, data_dir))
-    return overwrite_table(features, f"{job_output(spark, 'build_customer_features')}/features")
+    written = overwrite_table(features, f"{job_output(spark, 'build_customer_features')}/features")
+    log.info("feature table preview: %s", preview(written, "CustomerId"))
+    return written
 
 
 BUILD_CUSTOMER_FEATURES_SQL = _BASE + """

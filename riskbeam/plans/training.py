@@ -18,7 +18,7 @@ from riskbeam.operators import woe as W
 from riskbeam.operators.aggregates import AGGREGATE_COLUMNS, NUMERIC_AGGREGATES, TEXT_AGGREGATES
 from riskbeam.operators.kmeans import fit_rfm_kmeans
 from riskbeam.operators.sampling import stratified_split as split_customers
-from riskbeam.plans.features import customer_table, selected_feature_expressions, selected_features
+from riskbeam.plans.features import customer_table, fit_selected_features, selected_features
 from riskbeam.session import job_output
 from riskbeam.sources.sinks import append_table, overwrite_table
 from riskbeam.sources.tables import read_table
@@ -169,16 +169,18 @@ def build_labeled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label, split, tune three families, evaluate, log, and keep the best model.
 
-    Appends one run-log row per family, saves the best model (scaling,
-    assembler and classifier, so it scores named unscaled inputs) with its
-    input schema as a new version, writes each family's
+    Appends one run-log row per family, saves the best model (preparation,
+    scaling, assembler and classifier, so it scores raw customer aggregates
+    and RFM) with its input schema as a new version, writes each family's
     test ROC points, and returns one row per family with its chosen
     parameters, CV AUC and test metrics.
     """
     customers = customer_table(spark, data_dir)
     labels, _, _ = kmeans_labels(customers)
     labels = labels.where(F.col(LABEL).isNotNull())
-    named = dict(sorted(selected_feature_expressions(customers).items()))
+    prep, keep = fit_selected_features(customers)
+    prepared_exprs = prep.expressions()
+    named = {k: prepared_exprs[k] for k in sorted(keep)}
     named.update({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in RFM})
     internal, internal_names = _safe_features(named)
     labeled = customers.join(labels.select(KEY, LABEL), KEY).select(
@@ -230,11 +232,15 @@ def train_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
         registry = f"{out}/models"
         version = max(ML.saved_versions(spark, registry), default=0) + 1
         target = f"{registry}/version={version}"
-        ML.save_model(ML.scoring_pipeline(data, results[best_family].model, internal_names), registry, version)
+        pipeline = ML.scoring_pipeline(
+            data, results[best_family].model, internal_names, before=[prep.sql_stage(keep=list(keep))]
+        )
+        ML.save_model(pipeline, registry, version)
         signature = {
             "family": best_family,
             "params": results[best_family].best.label,
-            "inputs": [internal_names[c] for c in data.features],
+            "inputs": [c for c in AGGREGATE_COLUMNS if c != KEY] + RFM,
+            "features": [internal_names[c] for c in data.features],
             "input_columns": data.features,
             "scaling": {"means": data.scaling.means, "stds": data.scaling.stds},
             "run": run_id,

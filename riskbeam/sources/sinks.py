@@ -17,3 +17,22 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
 def append_table(df: DataFrame, path: str) -> None:
     """Append ``df`` to the table at ``path``; existing rows are never changed."""
     df.write.mode("append").parquet(path)
+
+
+def overwrite_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headered CSV, replacing earlier output (for spreadsheet users).
+
+    Leading and trailing spaces are kept, so padded identifiers survive.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
+def preview(df: DataFrame, key: str, n: int = 5) -> list:
+    """The first ``n`` rows by ``key`` (a distributed top-n, only n rows collected)."""
+    return df.orderBy(key).limit(n).collect()

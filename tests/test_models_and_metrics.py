@@ -166,3 +166,16 @@ def test_scorecard_requires_a_version(spark):
     )
     with pytest.raises(R.NoStoredModel):
         R.load_latest_scorecard(empty)
+
+
+def test_preparation_stage_equals_expressions(spark):
+    # Made-up customer rows; one category holds a quote and a backslash.
+    rows = [(1, 10.0, "a"), (2, 20.0, "b's\\x"), (3, None, "c"), (4, 40.0, None)]
+    df = spark.createDataFrame(rows, "CustomerId long, spend double, kind string")
+    prep = P.fit_preprocessor(df)
+    names = prep.feature_names()
+    by_expr = sorted(prep.transform_wide(df).collect())
+    by_stage = sorted(prep.sql_stage().transform(df).select("CustomerId", *names).collect())
+    assert by_expr == by_stage
+    kept = prep.sql_stage(keep=names[:1]).transform(df)
+    assert names[0] in kept.columns and names[-1] not in kept.columns
