@@ -14,6 +14,8 @@ cost to one regex match inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,3 +71,16 @@ def time_parts(ts: Column | str) -> dict[str, Column]:
         "TransactionMonth": F.month(c).cast("int"),
         "TransactionYear": F.year(c).cast("int"),
     }
+
+
+def ntz_literal(value: dt.datetime | None) -> Column:
+    """A ``timestamp_ntz`` literal holding exactly this wall-clock time.
+
+    Built from text, so neither the Python process's zone nor the session
+    zone can shift it. An aware value is converted to UTC first.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

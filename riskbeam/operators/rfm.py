@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskbeam.functions.numeric import floor_days, log_total, micros_between
+from riskbeam.functions.timeparse import ntz_literal
 from riskbeam.session import materialize
 from riskbeam.operators.aggregates import (
     AGGREGATE_COLUMNS,
@@ -47,7 +48,7 @@ def _snapshot_column(prepared: DataFrame, snapshot: dt.datetime | Column | None)
         return snapshot_value(prepared)
     if isinstance(snapshot, Column):
         return snapshot
-    return F.lit(snapshot).cast("timestamp_ntz")
+    return ntz_literal(snapshot)
 
 
 def rfm_from_inputs(inputs: DataFrame, snapshot: Column) -> DataFrame:
@@ -87,7 +88,7 @@ def aggregates_with_rfm(
     if materialized and customers is None and snapshot is None:
         profile = materialize(customer_profile(prepared, keep_null_customer=True))
         latest = profile.agg(F.max("last_time").alias("t")).first()["t"]
-        snap = F.lit(latest + dt.timedelta(days=1) if latest is not None else None).cast("timestamp_ntz")
+        snap = ntz_literal(latest + dt.timedelta(days=1) if latest is not None else None)
         profile = profile.where(F.col("CustomerId").isNotNull())
     else:
         snap = _snapshot_column(prepared, snapshot)

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskbeam.functions.timeparse import ntz_literal
 from riskbeam.operators import metrics as M
 from riskbeam.session import job_output
 from riskbeam.sources.sinks import append_table
@@ -176,7 +177,7 @@ def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
         "f1",
         "roc_auc",
         F.lit(batch).alias("log_batch"),
-        F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").alias("logged_at"),
+        ntz_literal(dt.datetime.now(dt.timezone.utc)).alias("logged_at"),
     )
     append_table(rows, log_path)
     logged = spark.read.parquet(log_path)

@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskbeam.functions.timeparse import ntz_literal
 from riskbeam.operators import metrics as M
 from riskbeam.operators import models as ML
 from riskbeam.operators import preprocess as P
@@ -223,7 +224,7 @@ def train_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     summary = spark.createDataFrame(rows, schema)
     append_table(
-        summary.withColumn("run", F.lit(run_id)).withColumn("logged_at", F.lit(now).cast("timestamp_ntz")),
+        summary.withColumn("run", F.lit(run_id)).withColumn("logged_at", ntz_literal(now)),
         f"{out}/run_log",
     )
     roc = M.roc_curve(preds.withColumn("run_id", F.lit(0).cast("long"))).drop("run_id").withColumn("run", F.lit(run_id))

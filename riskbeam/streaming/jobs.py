@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskbeam.functions.numeric import log_abs1p, nan_to_null
-from riskbeam.functions.timeparse import parse_event_time, time_parts
+from riskbeam.functions.timeparse import ntz_literal, parse_event_time, time_parts
 from riskbeam.operators import scoring as R
 from riskbeam.operators.aggregates import AGGREGATE_COLUMNS, fill_aggregates
 from riskbeam.operators.rfm import rfm_from_inputs
@@ -161,7 +161,7 @@ def rfm_state_aggregation(stream: DataFrame) -> DataFrame:
 
 
 def rfm_from_state(state: DataFrame, snapshot: dt.datetime | Column) -> DataFrame:
-    snap = snapshot if isinstance(snapshot, Column) else F.lit(snapshot).cast("timestamp_ntz")
+    snap = snapshot if isinstance(snapshot, Column) else ntz_literal(snapshot)
     inputs = state.select(KEY, "last_time", "frequency", F.coalesce("value_total", F.lit(0.0)).alias("value_total"))
     return rfm_from_inputs(inputs, snap)
 

@@ -114,3 +114,17 @@ def test_quality_report_counts(spark):
         "repeated_row": 1,
         "total": 4,
     }
+
+
+def test_snapshot_and_recency_ignore_session_zone(spark, edge):
+    from riskbeam.operators.rfm import aggregates_with_rfm
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = {r["CustomerId"]: r for r in aggregates_with_rfm(edge, materialized=True).collect()}
+        fixed = _by_customer(customer_rfm(edge, snapshot=dt.datetime(2023, 1, 3, 1, 0)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [rows[c]["recency"] for c in (1, 2, 3)] == [1, 1, 13]
+    assert [fixed[c]["recency"] for c in (1, 2, 3)] == [1, 1, 13]
