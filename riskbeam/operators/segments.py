@@ -169,10 +169,9 @@ def label_summary(labels: DataFrame) -> DataFrame:
 
 def label_distribution(labels: DataFrame) -> DataFrame:
     """Share of labeled customers per label value, most frequent first."""
-    counts = labels.where(F.col("is_high_risk").isNotNull()).groupBy("is_high_risk").agg(
-        F.count(F.lit(1)).alias("customers")
-    )
-    total = F.sum("customers").over(Window.partitionBy())
+    labeled = labels.where(F.col("is_high_risk").isNotNull())
+    counts = labeled.groupBy("is_high_risk").agg(F.count(F.lit(1)).alias("customers"))
+    total = labeled.agg(F.count(F.lit(1))).scalar()
     return counts.select(
         "is_high_risk", "customers", (F.col("customers") / total).alias("share")
     ).orderBy(F.desc("share"), F.asc("is_high_risk"))

@@ -13,6 +13,7 @@ from riskbeam.operators import aggregates as agg
 from riskbeam.operators.frequency import value_frequency as count_values
 from riskbeam.operators.prepare import (
     PREPARED_COLUMNS,
+    prepare_transactions,
     quality_report,
     rejected_time_rows,
     transaction_time_parts as time_parts_of,
@@ -31,8 +32,6 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows with unreadable time text as a side output, and returns the written
     prepared table.
     """
-    from riskbeam.operators.prepare import prepare_transactions
-
     raw = raw_transactions(spark, data_dir)
     check_input(raw, "transactions")
     out = job_output(spark, "ingest_transactions")
@@ -303,10 +302,3 @@ CUSTOMER_AGGREGATES_CTE = CATEGORY_MODES_CTE + MEAN_FREQUENCY_CTE + """
 CUSTOMER_AGGREGATES_SQL = PREPARED_TRANSACTIONS_SQL + CUSTOMER_AGGREGATES_CTE + """
 SELECT * FROM customer_aggregates
 """
-
-
-def customer_features_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aggregates and RFM of every customer from one grouping (internal input)."""
-    from riskbeam.operators.rfm import aggregates_with_rfm
-
-    return aggregates_with_rfm(prepared_transactions(spark, data_dir))

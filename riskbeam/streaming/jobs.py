@@ -36,7 +36,8 @@ from riskbeam.functions.numeric import log_abs1p, nan_to_null
 from riskbeam.functions.timeparse import ntz_literal, parse_event_time, time_parts
 from riskbeam.operators import scoring as R
 from riskbeam.operators.aggregates import AGGREGATE_COLUMNS, fill_aggregates
-from riskbeam.operators.rfm import rfm_from_inputs
+from riskbeam.operators.prepare import prepare_transactions
+from riskbeam.operators.rfm import rfm_from_inputs, snapshot_table
 from riskbeam.session import job_output
 from riskbeam.sources.tables import SCHEMAS, read_table, table_path
 
@@ -180,9 +181,6 @@ def rfm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     The snapshot is a job parameter; this entry point fixes it to the latest
     valid event time of the table plus one day, as the batch job does.
     """
-    from riskbeam.operators.prepare import prepare_transactions
-    from riskbeam.operators.rfm import snapshot_table
-
     snapshot = snapshot_table(prepare_transactions(read_table(spark, data_dir, "transactions"))).first()["snapshot"]
     paths = stream_paths(spark, "rfm_stream", table_path(data_dir, "transactions"))
     return run_rfm_stream(spark, read_table_stream(spark, data_dir, "transactions"), paths, snapshot)
