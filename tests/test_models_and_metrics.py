@@ -132,6 +132,10 @@ def test_kmeans_is_a_fixed_point(spark):
         assert d[assignment[i]] <= min(d.values()) + 1e-9
     recency_by_cluster = [means[c][0] for c in range(3)]
     assert recency_by_cluster == sorted(recency_by_cluster)
+    again = fit_rfm_kmeans(rfm.repartition(3), starts=3)
+    assert [c for c, _ in again.centers_scaled] == [c for c, _ in seg.centers_scaled]
+    for (_, p), (_, q) in zip(again.centers_scaled, seg.centers_scaled):
+        assert p == pytest.approx(q, abs=1e-9)
 
 
 def _card():

@@ -76,3 +76,23 @@ def test_saved_model_scores_like_the_fitted_one(spark, tmp_path):
     assert ML.saved_versions(spark, root) == [1]
     with pytest.raises(FileNotFoundError):
         ML.load_model(spark, str(tmp_path / "missing"))
+
+
+def test_grid_search_laws_on_built_rows(spark):
+    from riskbeam.operators.sampling import stratified_split
+
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(240, 2))
+    y = (x[:, 0] + 0.5 * rng.normal(size=240) > 0).astype(int)
+    df = spark.createDataFrame(
+        [(i, int(y[i]), float(x[i, 0]), float(x[i, 1])) for i in range(240)],
+        "CustomerId long, is_high_risk int, x0 double, x1 double",
+    )
+    data = ML.prepare_model_data(df, stratified_split(df.select("CustomerId", "is_high_risk")), ["x0", "x1"])
+    grid = [c for c in ML.default_grid() if c.family == "logistic"] + ML.default_grid()[3:4]
+    scored = ML.grid_search(data, grid)
+    assert [c for c, _ in scored] == grid
+    assert all(0.0 <= auc <= 1.0 for _, auc in scored)
+    best = ML.choose_best(scored)
+    assert set(best) == {"logistic", "random_forest"}
+    assert ML.grid_search(data, grid) == scored
