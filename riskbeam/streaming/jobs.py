@@ -54,10 +54,15 @@ class StreamPaths:
     output: str
 
 
+# Version of each job's state and output layout; a new layout starts a new
+# checkpoint instead of failing on an incompatible one.
+STATE_LAYOUT = {"score_requests_stream": 1, "rfm_stream": 1, "customer_aggregates_stream": 1}
+
+
 def stream_paths(spark: SparkSession, job: str, source: str) -> StreamPaths:
     """Stable folders for one job reading one source (so a restart resumes)."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    root = f"{job_output(spark, job)}/{tag}"
+    root = f"{job_output(spark, job)}/layout{STATE_LAYOUT.get(job, 1)}-{tag}"
     return StreamPaths(checkpoint=f"{root}/checkpoint", output=f"{root}/output")
 
 
