@@ -10,11 +10,13 @@ from riskbeam.operators.kmeans import fit_rfm_kmeans
 from riskbeam.operators.rfm import customer_rfm
 from riskbeam.plans.common import PREPARED_TRANSACTIONS_SQL, prepared_transactions
 from riskbeam.plans.customers import CUSTOMER_RFM_CTE
+from riskbeam.session import materialize
 from riskbeam.sources.tables import read_table
 
 
 def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_rfm(prepared_transactions(spark, data_dir))
+    """Per-customer RFM, computed once: the scaling fit and the output both read it."""
+    return materialize(customer_rfm(prepared_transactions(spark, data_dir)))
 
 
 def _centers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,7 @@ def _by_customer(df):
     return {r["CustomerId"]: r for r in df.collect()}
 
 
-def test_reference_aggregator_example(spark):
-    # The reference's second test, completed with the columns it needs.
+def test_two_transactions_of_one_customer(spark):
     raw = transactions(
         spark,
         [

@@ -18,8 +18,7 @@ def _parse(spark, texts):
     return [r[0] for r in df.select(parse_event_time("t")).collect()]
 
 
-def test_reference_temporal_example(spark):
-    # The reference's own test: one timestamp, hour 12.
+def test_hour_of_a_plain_timestamp(spark):
     tx = transactions(spark, [{"TransactionStartTime": "2023-01-01 12:00:00"}])
     row = transaction_time_parts(tx).first()
     assert row["TransactionHour"] == 12
