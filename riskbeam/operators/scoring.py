@@ -161,3 +161,27 @@ def score_payloads(requests: DataFrame, card: Scorecard, body: str = "body") ->
         F.when(ok, credit_score("_p")).alias("credit_score"),
         F.when(ok, risk_category("_p")).alias("risk_category"),
     )
+
+
+def score_band_distribution(scores: DataFrame) -> DataFrame:
+    """Customers and their share per credit-score decile band and risk category.
+
+    Bands are 0-9, 10-19, ..., 90-100 (a score of 100 joins the top band).
+    The total is a scalar subquery, so no window runs over the whole table.
+    """
+    band_low = F.least(F.floor(F.col("credit_score") / 10) * 10, F.lit(90)).cast("int")
+    banded = scores.where(F.col("credit_score").isNotNull()).select(
+        band_low.alias("band_low"), "risk_category"
+    )
+    total = banded.agg(F.count(F.lit(1))).scalar()
+    counts = banded.groupBy("band_low", "risk_category").agg(F.count(F.lit(1)).alias("customers"))
+    return counts.select(
+        F.concat(
+            F.col("band_low").cast("string"),
+            F.lit("-"),
+            F.when(F.col("band_low") == 90, F.lit("100")).otherwise((F.col("band_low") + 9).cast("string")),
+        ).alias("score_band"),
+        "risk_category",
+        "customers",
+        (F.col("customers") / total).alias("share"),
+    )

@@ -77,6 +77,25 @@ FROM customer_scores
 """
 
 
+def score_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and share per credit-score decile band and risk category (latest scorecard)."""
+    card = latest_scorecard(spark, data_dir)
+    customers = aggregates_with_rfm(prepared_transactions(spark, data_dir))
+    return R.score_band_distribution(R.score_table(customers, card))
+
+
+SCORE_BAND_DISTRIBUTION_SQL = PREPARED_TRANSACTIONS_SQL + CUSTOMER_AGGREGATES_CTE + SCORECARD_CTE + """
+, banded AS (
+  SELECT least(floor(floor(100.0 * p) / 10) * 10, 90)::INT AS band_low,
+         CASE WHEN p > 0.5 THEN 'High' ELSE 'Low' END AS risk_category
+  FROM customer_scores
+)
+SELECT band_low::VARCHAR || '-' || CASE WHEN band_low = 90 THEN '100' ELSE (band_low + 9)::VARCHAR END AS score_band,
+       risk_category, count(*)::BIGINT AS customers, count(*)::DOUBLE / (SELECT count(*) FROM banded) AS share
+FROM banded GROUP BY band_low, risk_category
+"""
+
+
 def score_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score requested customer ids; ids without transactions are reported as not found.
 

@@ -53,6 +53,7 @@ JOBS = {
     "risk_bands": (evaluation.risk_bands, evaluation.RISK_BANDS_SQL),
     "score_all_customers": (scoring.score_all_customers, scoring.SCORE_ALL_CUSTOMERS_SQL),
     "score_customer_ids": (scoring.score_customer_ids, scoring.SCORE_CUSTOMER_IDS_SQL),
+    "score_band_distribution": (scoring.score_band_distribution, scoring.SCORE_BAND_DISTRIBUTION_SQL),
     "coerce_request_features": (scoring.coerce_request_features, scoring.COERCE_REQUEST_FEATURES_SQL),
     "score_requests_batch": (scoring.score_requests_batch, scoring.SCORE_REQUESTS_BATCH_SQL),
     "score_requests_stream": (streams.score_requests_stream, scoring.SCORE_REQUESTS_BATCH_SQL),
