@@ -26,8 +26,8 @@ from riskbeam.functions.scoring import credit_score, logistic, risk_category, ro
 
 INTERCEPT = "(intercept)"
 
-# Largest number of terms a stored scorecard may have.
-MAX_TERMS = 10_000
+# Largest number of terms a stored scorecard may have (applied as literals).
+MAX_TERMS = 1_000
 
 
 class NoStoredModel(LookupError):

@@ -22,8 +22,9 @@ log = logging.getLogger(__name__)
 
 RFM = ["recency", "frequency", "monetary"]
 
-# Largest number of centres accepted when they are applied as literals.
-MAX_CENTERS = 1000
+# Largest number of centres accepted: they are applied as literal distance
+# expressions, which must stay small enough for compact generated code.
+MAX_CENTERS = 64
 
 
 @dataclass(frozen=True)

@@ -34,8 +34,8 @@ BINS = 10
 IV_THRESHOLD = 0.02
 SMOOTHING = 0.5
 
-# Largest bin table (features x bins) applied to customers as literals.
-MAX_BIN_ROWS = 200_000
+# Largest bin table of kept features applied to customers as literal maps.
+MAX_BIN_ROWS = 20_000
 
 
 @dataclass(frozen=True)
