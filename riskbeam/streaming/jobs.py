@@ -12,7 +12,9 @@ processes every input row exactly once.
   mode every micro-batch emits the keys it changed; they are written to a
   ``batch=<id>`` folder of a change table (overwritten if the batch is
   replayed after a failure, so replays are idempotent), and the current table
-  is the latest row of every key.
+  is the latest row of every key. Completed batches are folded into snapshot
+  tables from time to time, so reading the state does not grow with the
+  number of batches.
 
 For the 21-column aggregates the state is kept per (customer, column, value):
 one 'row' group per customer holds the amount / time statistics, and value
@@ -140,12 +142,74 @@ def start_aggregation(aggregated: DataFrame, paths: StreamPaths, available_now:
     return writer.start()
 
 
+def _folder_numbers(spark: SparkSession, path: str, prefix: str, committed: bool = False) -> list[int]:
+    """Numbers n of the ``<prefix>=n`` sub-folders of ``path`` (empty if missing).
+
+    With ``committed``, only folders whose write finished (``_SUCCESS``) count.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not (name.startswith(f"{prefix}=") and name.split("=", 1)[1].isdigit()):
+            continue
+        if committed and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != "batch"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_s"))
+    return latest.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in values])
+
+
 def current_state(spark: SparkSession, paths: StreamPaths, keys: list[str], schema: str) -> DataFrame:
-    """Latest row of every key in the change table."""
+    """Latest row of every key: the newest snapshot plus the changes after it."""
+    snapshots = _folder_numbers(spark, f"{paths.output}/snapshots", "upto", committed=True)
     changes = spark.read.schema(f"{schema}, batch long").parquet(f"{paths.output}/changes")
-    values = [c for c in changes.columns if c not in keys and c != "batch"]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_s"))
-    return latest.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in values])
+    if not snapshots:
+        return _latest_per_key(changes, keys)
+    upto = snapshots[-1]
+    base = spark.read.schema(schema).parquet(f"{paths.output}/snapshots/upto={upto}").withColumn(
+        "batch", F.lit(upto).cast("long")
+    )
+    newer = changes.where(F.col("batch") > upto)
+    return _latest_per_key(base.unionByName(newer), keys)
+
+
+def compact_changes(spark: SparkSession, paths: StreamPaths, keys: list[str], schema: str) -> int | None:
+    """Fold every completed change batch into a snapshot (latest row per key).
+
+    Later reads combine that snapshot with the newer batches only, so reading
+    the state stays proportional to the state plus recent changes however long
+    the stream has run. Safe while the stream runs: only batches up to the
+    newest one present are folded. Returns the snapshot's batch number.
+    """
+    batches = _folder_numbers(spark, f"{paths.output}/changes", "batch")
+    if not batches:
+        return None
+    upto = batches[-1]
+    snapshots = _folder_numbers(spark, f"{paths.output}/snapshots", "upto", committed=True)
+    if upto in snapshots:
+        return upto
+    if snapshots:
+        base = spark.read.schema(schema).parquet(f"{paths.output}/snapshots/upto={snapshots[-1]}").withColumn(
+            "batch", F.lit(snapshots[-1]).cast("long")
+        )
+        changes = spark.read.schema(f"{schema}, batch long").parquet(f"{paths.output}/changes")
+        window = changes.where((F.col("batch") > snapshots[-1]) & (F.col("batch") <= upto))
+        state = _latest_per_key(base.unionByName(window), keys)
+    else:
+        changes = spark.read.schema(f"{schema}, batch long").parquet(f"{paths.output}/changes")
+        state = _latest_per_key(changes.where(F.col("batch") <= upto), keys)
+    state.write.mode("overwrite").parquet(f"{paths.output}/snapshots/upto={upto}")
+    return upto
 
 
 # --------------------------------------------------------------------- RFM
@@ -172,11 +236,25 @@ def rfm_from_state(state: DataFrame, snapshot: dt.datetime | Column) -> DataFram
     return rfm_from_inputs(inputs, snap)
 
 
+# Change batches after the newest snapshot that trigger a compaction.
+COMPACT_AFTER_BATCHES = 16
+
+
+def maybe_compact(spark: SparkSession, paths: StreamPaths, keys: list[str], schema: str) -> None:
+    """Compact the change table once enough batches followed the last snapshot."""
+    snapshots = _folder_numbers(spark, f"{paths.output}/snapshots", "upto", committed=True)
+    last = snapshots[-1] if snapshots else -1
+    pending = [b for b in _folder_numbers(spark, f"{paths.output}/changes", "batch") if b > last]
+    if len(pending) >= COMPACT_AFTER_BATCHES:
+        compact_changes(spark, paths, keys, schema)
+
+
 def run_rfm_stream(
     spark: SparkSession, stream: DataFrame, paths: StreamPaths, snapshot: dt.datetime, available_now: bool = True
 ) -> DataFrame:
     """Advance the RFM state with every available row; return RFM at ``snapshot``."""
     _run_to_end(start_aggregation(rfm_state_aggregation(stream), paths, available_now))
+    maybe_compact(spark, paths, [KEY], RFM_STATE_SCHEMA)
     return rfm_from_state(current_state(spark, paths, [KEY], RFM_STATE_SCHEMA), snapshot)
 
 
@@ -346,6 +424,7 @@ def run_aggregates_stream(
 ) -> DataFrame:
     """Advance the aggregate state with every available row; return the table."""
     _run_to_end(start_aggregation(aggregate_state_aggregation(stream), paths, available_now))
+    maybe_compact(spark, paths, [KEY, "kind", "value"], AGG_STATE_SCHEMA)
     return aggregates_from_state(current_state(spark, paths, [KEY, "kind", "value"], AGG_STATE_SCHEMA))
 
 

@@ -52,12 +52,19 @@ def test_aggregate_and_rfm_streams_resume(spark, small_dir):
     _stage_input(spark, parts[:2], source)
     J.run_aggregates_stream(spark, J.read_folder_stream(spark, source, "transactions", 1), agg_paths)
     J.run_rfm_stream(spark, J.read_folder_stream(spark, source, "transactions", 1), rfm_paths, snapshot)
+    # The aggregate changes so far are folded into a snapshot; later batches go on top of it.
+    assert J.compact_changes(spark, agg_paths, ["CustomerId", "kind", "value"], J.AGG_STATE_SCHEMA) is not None
     # The rest arrives; the restarted jobs resume from their checkpoints.
     _stage_input(spark, parts[2:], source)
     got_agg = J.run_aggregates_stream(spark, J.read_folder_stream(spark, source, "transactions", 1), agg_paths)
     got_rfm = J.run_rfm_stream(spark, J.read_folder_stream(spark, source, "transactions", 1), rfm_paths, snapshot)
     # A third run with nothing new must not change anything.
     again = J.run_aggregates_stream(spark, J.read_folder_stream(spark, source, "transactions", 1), agg_paths)
+    # Folding the change batches into a snapshot keeps the state the same, and
+    # further batches are read on top of it.
+    assert J.compact_changes(spark, rfm_paths, ["CustomerId"], J.RFM_STATE_SCHEMA) is not None
+    compacted = J.rfm_from_state(J.current_state(spark, rfm_paths, ["CustomerId"], J.RFM_STATE_SCHEMA), snapshot)
+    assert _sorted(compacted) == _sorted(got_rfm)
 
     prepared = prepare_transactions(raw)
     assert _sorted(got_agg) == _sorted(customer_aggregates(prepared))
