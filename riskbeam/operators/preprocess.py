@@ -28,8 +28,9 @@ KEY = "CustomerId"
 # Features whose sample variance is at or below this are dropped.
 VARIANCE_THRESHOLD = 0.02
 
-# Largest vocabulary accepted for one dummy-encoded column.
-MAX_CATEGORIES = 10_000
+# Largest vocabulary accepted for one dummy-encoded column (dummies are
+# literal comparisons, so the bound also keeps generated code compact).
+MAX_CATEGORIES = 1_000
 
 
 def numeric_columns(df: DataFrame, key: str = KEY) -> list[str]:
