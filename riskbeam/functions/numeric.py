@@ -48,3 +48,18 @@ def whole_days_between(start: Column | str, end: Column | str) -> Column:
     Negative when start is after end. Exact integer arithmetic on microseconds.
     """
     return floor_days(micros_between(start, end))
+
+
+def int_stddev_samp(c: Column | str) -> Column:
+    """Sample standard deviation of an integer column from exact integer sums.
+
+    n * sum(x^2) - sum(x)^2 is formed exactly (decimal) and divided once, so
+    equal multisets always give bit-identical results whatever the order in
+    which partial aggregates merge; NULL with fewer than two values.
+    """
+    x = _col(c).cast("long")
+    n = F.count(x)
+    s1 = F.sum(x).cast("decimal(38,0)")
+    s2 = F.sum(x * x).cast("decimal(38,0)")
+    spread = n.cast("decimal(38,0)") * s2 - s1 * s1
+    return F.when(n >= 2, F.sqrt(spread.cast("double") / (n * (n - 1)).cast("double")))

@@ -30,5 +30,12 @@ def risk_category(p: Column | str) -> Column:
 
 
 def round_probability(p: Column | str, places: int = 4) -> Column:
-    """Half-even rounding for display; bands use the unrounded value."""
-    return F.bround(_col(p), places)
+    """Half-even rounding of the double's own value for display.
+
+    ``rint`` rounds the scaled binary value to the nearest integer, ties to
+    even, so 0.03125 gives 0.0312 while a value stored just below a printed
+    ...5 rounds down. (``bround`` would round the shortest printed form
+    instead.) Bands use the unrounded value.
+    """
+    scale = float(10**places)
+    return F.rint(_col(p) * F.lit(scale)) / F.lit(scale)

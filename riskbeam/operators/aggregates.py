@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskbeam.functions.numeric import log_abs1p
+from riskbeam.functions.numeric import int_stddev_samp, log_abs1p
 from riskbeam.functions.timeparse import time_parts
 from riskbeam.operators.frequency import FREQUENCY_COLUMNS, attach_frequencies
 
@@ -88,7 +88,7 @@ def time_aggs(ts: str = "TransactionStartTime") -> list[Column]:
     p = time_parts(ts)
     return [
         F.avg(p["TransactionHour"]).alias("TransactionHour_mean"),
-        F.stddev_samp(p["TransactionHour"]).alias("TransactionHour_std"),
+        int_stddev_samp(p["TransactionHour"]).alias("TransactionHour_std"),
         F.avg(p["TransactionDay"]).alias("TransactionDay_mean"),
         F.avg(p["TransactionMonth"]).alias("TransactionMonth_mean"),
         F.max(p["TransactionYear"]).cast("int").alias("TransactionYear_max"),

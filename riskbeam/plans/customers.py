@@ -171,7 +171,10 @@ def time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 TIME_PROFILE_SQL = PREPARED_TRANSACTIONS_SQL + """
 SELECT CustomerId,
        avg(hour(TransactionStartTime))::DOUBLE AS TransactionHour_mean,
-       stddev_samp(hour(TransactionStartTime)) AS TransactionHour_std,
+       CASE WHEN count(hour(TransactionStartTime)) >= 2 THEN sqrt(
+         (count(hour(TransactionStartTime))::HUGEINT * sum(hour(TransactionStartTime)::HUGEINT * hour(TransactionStartTime))
+          - sum(hour(TransactionStartTime))::HUGEINT * sum(hour(TransactionStartTime))::HUGEINT)::DOUBLE
+         / (count(hour(TransactionStartTime)) * (count(hour(TransactionStartTime)) - 1))::DOUBLE) END AS TransactionHour_std,
        avg(day(TransactionStartTime))::DOUBLE AS TransactionDay_mean,
        avg(month(TransactionStartTime))::DOUBLE AS TransactionMonth_mean,
        max(year(TransactionStartTime))::INT AS TransactionYear_max
@@ -272,7 +275,10 @@ CUSTOMER_AGGREGATES_CTE = CATEGORY_MODES_CTE + MEAN_FREQUENCY_CTE + """
     avg(ln(1 + abs(Amount))) AS log_amount_mean, stddev_samp(ln(1 + abs(Amount))) AS log_amount_std,
     coalesce(sum(FraudResult), 0)::BIGINT AS FraudResult_sum, avg(FraudResult)::DOUBLE AS FraudResult_mean,
     avg(hour(TransactionStartTime))::DOUBLE AS TransactionHour_mean,
-    stddev_samp(hour(TransactionStartTime)) AS TransactionHour_std,
+    CASE WHEN count(hour(TransactionStartTime)) >= 2 THEN sqrt(
+         (count(hour(TransactionStartTime))::HUGEINT * sum(hour(TransactionStartTime)::HUGEINT * hour(TransactionStartTime))
+          - sum(hour(TransactionStartTime))::HUGEINT * sum(hour(TransactionStartTime))::HUGEINT)::DOUBLE
+         / (count(hour(TransactionStartTime)) * (count(hour(TransactionStartTime)) - 1))::DOUBLE) END AS TransactionHour_std,
     avg(day(TransactionStartTime))::DOUBLE AS TransactionDay_mean,
     avg(month(TransactionStartTime))::DOUBLE AS TransactionMonth_mean,
     max(year(TransactionStartTime))::INT AS TransactionYear_max

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskbeam.functions.numeric import log_abs1p, nan_to_null
+from riskbeam.functions.numeric import int_stddev_samp, log_abs1p, nan_to_null
 from riskbeam.functions.timeparse import ntz_literal, parse_event_time, time_parts
 from riskbeam.operators import scoring as R
 from riskbeam.operators.aggregates import AGGREGATE_COLUMNS, fill_aggregates
@@ -333,7 +333,7 @@ def aggregate_state_aggregation(stream: DataFrame) -> DataFrame:
         F.sum(on_row("FraudResult")).cast("long").alias("FraudResult_sum"),
         F.avg(on_row("FraudResult")).alias("FraudResult_mean"),
         F.avg(on_row("hour")).alias("TransactionHour_mean"),
-        F.stddev_samp(on_row("hour")).alias("TransactionHour_std"),
+        int_stddev_samp(on_row("hour")).alias("TransactionHour_std"),
         F.avg(on_row("day")).alias("TransactionDay_mean"),
         F.avg(on_row("month")).alias("TransactionMonth_mean"),
         F.max(on_row("year")).cast("int").alias("TransactionYear_max"),

@@ -41,6 +41,10 @@ def norm(v, digits: int = 9):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if abs(v) < 1.0:
+            # Near zero, differences of summation order show up in the last
+            # bits of centred values; compare those absolutely.
+            return round(v, digits)
         return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)

@@ -97,3 +97,11 @@ def test_payload_value_coercion(spark):
     assert values[8:11] == [None, None, None]
     assert [r["problem"] is not None for r in rows[8:11]] == [True, True, True]
     assert values[11] == 0.0
+
+
+def test_probability_rounding_uses_the_stored_value(spark):
+    values = [0.81695, 0.03125, 0.12345, 0.5, 0.99995, 0.56495, 1e-05, 0.0]
+    df = spark.createDataFrame([(v,) for v in values], "p double")
+    got = [r[0] for r in df.select(round_probability("p")).collect()]
+    # Python's round works on the exact binary value, ties to even.
+    assert got == [round(v, 4) for v in values]
