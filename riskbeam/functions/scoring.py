@@ -29,13 +29,41 @@ def risk_category(p: Column | str) -> Column:
     return F.when(x > HIGH_RISK_THRESHOLD, F.lit("High")).when(x.isNotNull(), F.lit("Low"))
 
 
+# Veltkamp splitting constant (2^27 + 1) for an error-free double product.
+_SPLIT = 134217729.0
+
+
 def round_probability(p: Column | str, places: int = 4) -> Column:
-    """Half-even rounding of the double's own value for display.
+    """Half-even rounding of the double's exact value, for display.
 
-    ``rint`` rounds the scaled binary value to the nearest integer, ties to
-    even, so 0.03125 gives 0.0312 while a value stored just below a printed
-    ...5 rounds down. (``bround`` would round the shortest printed form
-    instead.) Bands use the unrounded value.
+    The scaled value p * 10^places is formed with its exact rounding error
+    (Dekker's product, plain double arithmetic). When the rounded product sits
+    exactly on .5, the error's sign says which side the true value lies on, so
+    a stored value just above or below a printed ...5 rounds the right way and
+    only exact ties go to the even neighbour. Bands use the unrounded value.
     """
-    scale = float(10**places)
-    return F.rint(_col(p) * F.lit(scale)) / F.lit(scale)
+    x = _col(p)
+    scale = F.lit(float(10**places))
+    y = x * scale
+    c = x * F.lit(_SPLIT)
+    x_hi = c - (c - x)
+    x_lo = x - x_hi
+    err = (x_hi * scale - y) + x_lo * scale
+    low = F.floor(y)
+    tie = (y - low) == F.lit(0.5)
+    k = F.when(tie & (err > 0), low + 1).when(tie & (err < 0), low).otherwise(F.rint(y))
+    return k / scale
+
+
+def round_probability_sql(expr: str, places: int = 4) -> str:
+    """The same exact half-even rounding written as SQL over ``expr``."""
+    s = f"CAST({float(10**places)!r} AS DOUBLE)"
+    y = f"(({expr}) * {s})"
+    c = f"(({expr}) * CAST({_SPLIT!r} AS DOUBLE))"
+    x_hi = f"({c} - ({c} - ({expr})))"
+    err = f"(({x_hi} * {s} - {y}) + ((({expr}) - {x_hi}) * {s}))"
+    return (
+        f"(CASE WHEN {y} - floor({y}) = CAST(0.5 AS DOUBLE) AND {err} > 0 THEN floor({y}) + 1 "
+        f"WHEN {y} - floor({y}) = CAST(0.5 AS DOUBLE) AND {err} < 0 THEN floor({y}) "
+        f"ELSE round_even({y}, 0) END / {s})"
+    )

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskbeam.functions.scoring import round_probability_sql
 from riskbeam.functions.timeparse import ntz_literal
 from riskbeam.operators import metrics as M
 from riskbeam.session import job_output
@@ -152,8 +153,8 @@ def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.risk_bands(_preds(spark, data_dir))
 
 
-RISK_BANDS_SQL = """
-SELECT run_id, model_family, CustomerId, round_even(risk_probability, 4) AS probability_4dp,
+RISK_BANDS_SQL = f"""
+SELECT run_id, model_family, CustomerId, {round_probability_sql("risk_probability")} AS probability_4dp,
        floor(100.0 * risk_probability)::INT AS credit_score,
        CASE WHEN risk_probability > 0.5 THEN 'High' WHEN risk_probability IS NOT NULL THEN 'Low' END AS risk_category
 FROM holdout_predictions

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskbeam.functions.scoring import round_probability_sql
 from riskbeam.operators import scoring as R
 from riskbeam.operators.rfm import aggregates_with_rfm
 from riskbeam.plans.common import PREPARED_TRANSACTIONS_SQL, prepared_transactions
@@ -182,7 +183,7 @@ SELECT r.request_id, c.feature, CASE WHEN isinf(c.raw) THEN NULL ELSE c.raw END
 FROM coerced c JOIN req r USING (rid)
 """
 
-SCORE_REQUESTS_BATCH_SQL = PAYLOAD_CTE + """
+SCORE_REQUESTS_BATCH_SQL = PAYLOAD_CTE + f"""
 , card AS (SELECT * FROM model_weights WHERE model_version = (SELECT max(model_version) FROM model_weights))
 , terms AS (SELECT term, center, scale, weight FROM card WHERE term <> '(intercept)')
 , missing AS (
@@ -216,7 +217,7 @@ SCORE_REQUESTS_BATCH_SQL = PAYLOAD_CTE + """
   LEFT JOIN bad_values b USING (rid) LEFT JOIN z USING (rid)
 )
 SELECT request_id, CustomerId, error,
-       CASE WHEN error IS NULL THEN round_even(prob, 4) END AS risk_probability,
+       CASE WHEN error IS NULL THEN {round_probability_sql("prob")} END AS risk_probability,
        CASE WHEN error IS NULL THEN floor(100.0 * prob)::INT END AS credit_score,
        CASE WHEN error IS NULL THEN CASE WHEN prob > 0.5 THEN 'High' ELSE 'Low' END END AS risk_category
 FROM judged
