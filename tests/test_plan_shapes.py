@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 
 from riskbeam.plans import customers, scoring
@@ -32,3 +33,24 @@ def test_lookups_semi_join_before_grouping(spark, small_dir):
     # In the printed tree, children come after their parents: the semi join
     # sits below (after) the partial aggregation of the customer grouping.
     assert semi > partial
+
+
+def _window_partition_specs(df) -> list[list]:
+    """partitionSpec of every window operator in the physical plan."""
+    nodes = json.loads(df._jdf.queryExecution().sparkPlan().toJSON())
+    return [n.get("partitionSpec") for n in nodes if n.get("class", "").endswith("WindowExec")]
+
+
+def test_exact_ranks_never_window_over_everything(spark, small_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from riskbeam.plans import evaluation, features
+
+    # The check itself tells an unpartitioned window apart.
+    probe = spark.range(3).withColumn("s", F.sum("id").over(Window.orderBy("id")))
+    assert _window_partition_specs(probe) == [[]]
+    for df in (evaluation.roc_auc(spark, small_dir), evaluation.roc_curve(spark, small_dir),
+               features.numeric_medians(spark, small_dir)):
+        specs = _window_partition_specs(df)
+        assert specs and all(len(spec) > 0 for spec in specs)
