@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -100,22 +100,15 @@ def high_risk_cluster(centers: DataFrame) -> DataFrame:
 
     Rank by recency descending and by frequency + monetary ascending (equal
     values share the lower rank); lowest rank sum wins, then higher recency,
-    then lower id. The centre table is a few rows, so the window is tiny.
+    then lower id. The centres are collected under the size bound (they are a
+    few rows) and ranked with ``pick_high_risk``.
     """
-    by_recency = Window.orderBy(F.col("recency").desc())
-    by_value = Window.orderBy((F.col("frequency") + F.col("monetary")).asc())
-    ranked = centers.select(
-        "cluster",
-        "recency",
-        (F.rank().over(by_recency) + F.rank().over(by_value)).alias("_rank_sum"),
-    )
-    return ranked.orderBy("_rank_sum", F.col("recency").desc(), "cluster").limit(1).select(
-        F.col("cluster").cast("int").alias("cluster")
-    )
+    spark = centers.sparkSession
+    return spark.createDataFrame([(pick_high_risk(collect_centers(centers)),)], "cluster int")
 
 
 def pick_high_risk(centers: list[tuple[int, tuple[float, float, float]]]) -> int:
-    """Driver-side version of high_risk_cluster for a collected centre list."""
+    """The disengaged cluster id of a collected centre list."""
     def rank(values: list[float], descending: bool) -> list[int]:
         return [1 + sum(1 for w in values if (w > v if descending else w < v)) for v in values]
 
