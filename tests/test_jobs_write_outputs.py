@@ -28,3 +28,13 @@ def test_run_log_only_appends(spark, small_dir):
     assert after.count() == len(before) + len(second)
     kept = sorted(after.where(F.col("log_batch").isin([r["log_batch"] for r in before])).collect())
     assert kept == before
+
+
+def test_score_bands_cover_every_customer(spark, small_dir):
+    from riskbeam.plans import scoring
+
+    bands = scoring.score_band_distribution(spark, small_dir).collect()
+    scored = scoring.score_all_customers(spark, small_dir).count()
+    assert sum(r["customers"] for r in bands) == scored
+    assert abs(sum(r["share"] for r in bands) - 1.0) < 1e-9
+    assert all(r["risk_category"] in ("High", "Low") for r in bands)
