@@ -11,22 +11,20 @@ OUTPUT_DIR_CONF = "riskbeam.output.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by the session.
+    """A folder that every executor and later sessions can reach.
 
-    Reads ``spark.checkpoint.dir`` (or the directory set on the SparkContext).
-    Raises when neither is set: jobs that cut lineage need a folder every
-    executor can reach, never a machine-local temporary one.
+    ``spark.checkpoint.dir`` when set, else the folder given to
+    ``SparkContext.setCheckpointDir`` (without the random part that Spark adds
+    for each session), else a fixed folder in the warehouse, which executors
+    share as well.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
-        return sc_dir.rstrip("/")
-    raise RuntimeError(
-        "No shared checkpoint folder: set spark.checkpoint.dir for this session "
-        "(or call SparkContext.setCheckpointDir) before running riskbeam jobs"
-    )
+        return sc_dir.rstrip("/").rpartition("/")[0]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/riskbeam-shared"
 
 
 def output_root(spark: SparkSession) -> str:
