@@ -29,12 +29,13 @@ from pyspark.sql import functions as F
 from riskbeam.llm.common import corpus_table, id_and_text
 from riskbeam.session import fresh_dir
 
-#: Words compiled into the lexicon, the most frequent first.
-LEXICON_WORDS = 65_536
+#: A word enters the lexicon if it makes up this share of all characters. At
+#: most 1 / share words can, so the lexicon is bounded whatever the corpus.
+LEXICON_SHARE = 1e-5
 #: Longest lexicon word in characters; longer ones are hardly ever repeated.
 LEXICON_WORD_CHARS = 64
-#: Pieces of text remembered with their ids in each Python worker.
-MEMO_PIECES = 300_000
+#: Pieces of text remembered with their ids in each Python worker (about 170 bytes each).
+MEMO_PIECES = 900_000
 #: Words of more symbols than this are merged with a queue instead of by scanning.
 QUEUE_FROM = 200
 ID_BITS = 32
@@ -199,13 +200,13 @@ class Lexicon:
 class _Pieces(dict):
     """Ids by piece of text; pieces not remembered are worked out."""
 
-    def __init__(self, work):
+    def __init__(self, work, limit: int):
         super().__init__()
-        self.work = work
+        self.work, self.limit = work, limit
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.work(piece)
-        if len(self) >= MEMO_PIECES:
+        if len(self) >= self.limit:
             self.clear()
         self[piece] = ids
         return ids
@@ -216,15 +217,21 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.words = _Pieces(lambda w: np.asarray(vocabulary.merge(w.encode()), "<u4").tobytes())
-        self.pieces = _Pieces(self._piece)
-        self.spaced = _Pieces(lambda p: self._piece(" " + p))
+        self.token_bytes = np.array(vocabulary.token_bytes, object)
+        self.words = _Pieces(self._word, MEMO_PIECES // 8)
+        self.pieces = _Pieces(self._piece, MEMO_PIECES // 8)
+        self.spaced = _Pieces(lambda p: self._piece(" " + p), MEMO_PIECES)
         self.specials = re.compile("(" + "|".join(map(re.escape, vocabulary.added)) + ")") if vocabulary.added else None
 
     def _piece(self, piece: str) -> bytes:
         if len(piece) <= LEXICON_WORD_CHARS and self.lexicon and (ids := self.lexicon.find(piece.encode())) is not None:
             return ids
-        return b"".join(map(self.words.__getitem__, WORDS.findall(piece)))
+        words = WORDS.findall(piece)
+        return self._word(piece) if len(words) == 1 else b"".join(map(self.words.__getitem__, words))
+
+    def _word(self, word: str) -> bytes:
+        ids = self.vocabulary.merge(word.encode())
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _plain(self, text: str) -> bytes:
         """A space before a visible character always starts a word, so such pieces stand alone."""
@@ -242,15 +249,16 @@ class Codec:
         )
 
     def decode(self, ids: bytes) -> str:
-        tokens = map(self.vocabulary.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())
-        return b"".join(tokens).decode("utf-8", "replace")
+        return b"".join(self.token_bytes[np.frombuffer(ids, "<u4")].tolist()).decode("utf-8", "replace")
 
 
-def frequent_words(texts: DataFrame, limit: int) -> list[str]:
-    """The most frequent space-separated words of all texts, ties in text order."""
+def frequent_words(texts: DataFrame, share: float) -> list[str]:
+    """Space-separated words that make up at least ``share`` of all characters."""
+    total = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
     words = texts.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").count()
-    short = words.where(F.length("word").between(1, LEXICON_WORD_CHARS - 1))
-    return [r.word for r in short.orderBy(F.desc("count"), "word").limit(limit).collect()]
+    spent = F.col("count") * (F.length("word") + 1)
+    common = words.where(F.length("word").between(1, LEXICON_WORD_CHARS - 1) & (spent >= share * total))
+    return [r.word for r in common.select("word").collect()]
 
 
 def _publish(spark: SparkSession, block: bytes) -> str:
@@ -282,7 +290,7 @@ def encode_documents(
     tokenizer_path: str,
     id_col: str = "doc_id",
     text_col: str = "text",
-    lexicon_words: int = LEXICON_WORDS,
+    lexicon_share: float = LEXICON_SHARE,
 ) -> DataFrame:
     """Encode every whole text and decode it again.
 
@@ -296,7 +304,7 @@ def encode_documents(
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()
     exact = Codec(Vocabulary(tokenizer_json))
-    words = frequent_words(texts, lexicon_words)
+    words = frequent_words(texts, lexicon_share)
     entries = {f" {w}".encode(): np.frombuffer(exact.encode(f" {w}"), "<u4").tolist() for w in words}
     entries = {w: ids for w, ids in entries.items() if not WIDE_SPACE.match(w.decode())}
     name, shared = _publish(spark, compile_lexicon(entries)), spark.sparkContext.broadcast(tokenizer_json)

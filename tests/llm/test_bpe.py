@@ -36,7 +36,7 @@ def test_whole_job_equals_the_library_on_odd_texts(spark, documents, library):
     letters = " \n\t'sabé1.,!　tl"
     texts = [*ODD, *ODD, *("".join(rng.choices(letters, k=rng.randint(1, 90))) for _ in range(300))]
     docs = documents(texts).withColumnRenamed("lang", "ids").withColumnRenamed("source", "decoded")
-    got = {r.doc_id: r for r in bpe.encode_documents(docs, bpe.tokenizer_file(), lexicon_words=50).collect()}
+    got = {r.doc_id: r for r in bpe.encode_documents(docs, bpe.tokenizer_file(), lexicon_share=0.002).collect()}
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
         want = library.encode(text or "", add_special_tokens=False).ids
