@@ -62,4 +62,4 @@ def int_stddev_samp(c: Column | str) -> Column:
     s1 = F.sum(x).cast("decimal(38,0)")
     s2 = F.sum(x * x).cast("decimal(38,0)")
     spread = n.cast("decimal(38,0)") * s2 - s1 * s1
-    return F.when(n >= 2, F.sqrt(spread.cast("double") / (n * (n - 1)).cast("double")))
+    return F.when(n >= 2, F.sqrt(spread.cast("double") / (n.cast("double") * (n - 1))))

@@ -14,20 +14,35 @@ distinguishable (``"true"`` the string is 0, ``true`` the boolean is 1).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Text that counts as a number inside a JSON string: optional sign, digits with
 # an optional decimal point (or a leading point), optional exponent.
-NUMERIC_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 PAYLOAD_FEATURES_TYPE = "map<string,variant>"
 
 
+# Closes the array that a body is parsed in; see ``payload_document``.
+END_MARK = "end of body"
+
+
 def payload_document(body: Column | str) -> Column:
-    """The body parsed as VARIANT; NULL when it is not valid JSON."""
+    """The body parsed as VARIANT; NULL when it is not valid JSON.
+
+    The parser stops after the first value and ignores what follows. Parsed as
+    the first of two array members, a body counts only if nothing follows it.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+    pair = F.try_parse_json(F.concat(F.lit("["), b, F.lit(f', "{END_MARK}"]')))
+    alone = F.try_variant_get(pair, "$[1]", "string") == END_MARK
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let JSON objects name a member twice; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def payload_problem(doc: Column) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 EVENT_TIME_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
     r"([T ]\d{2}:\d{2}:\d{2}(\.\d+)?)?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 

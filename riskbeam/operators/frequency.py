@@ -26,9 +26,6 @@ log = logging.getLogger(__name__)
 
 FREQUENCY_COLUMNS = ["ProductId", "ProviderId"]
 
-# Largest lookup (distinct values) that is broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def value_frequency(tx: DataFrame, columns: list[str] = FREQUENCY_COLUMNS) -> DataFrame:
     """(column, value, rows) for each listed column and non-null value.
@@ -56,13 +53,6 @@ class ValueCounts:
     table: DataFrame
     sizes: dict[str, int]
 
-    def values(self, column: str, limit: int) -> list[str] | None:
-        """Distinct values of ``column`` when there are at most ``limit``, else None."""
-        if self.sizes.get(column, 0) > limit:
-            return None
-        rows = self.table.where(F.col("column") == column).select("value").limit(limit + 1).collect()
-        return [r["value"] for r in rows]
-
 
 def count_values(tx: DataFrame, columns: list[str]) -> ValueCounts:
     """Count the values of several columns in one pass and checkpoint the result."""
@@ -75,7 +65,6 @@ def count_values(tx: DataFrame, columns: list[str]) -> ValueCounts:
 def attach_frequencies(
     tx: DataFrame,
     columns: list[str] = FREQUENCY_COLUMNS,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     source: DataFrame | None = None,
     counts: ValueCounts | None = None,
 ) -> DataFrame:
@@ -83,8 +72,7 @@ def attach_frequencies(
 
     Counts come from ``counts`` when given, else from ``source`` (default:
     ``tx`` itself), so a subset of the transactions can be encoded with
-    whole-table frequencies. Each lookup is broadcast only when its number of
-    values is within ``max_broadcast_rows``, otherwise the join shuffles.
+    whole-table frequencies. Spark picks each join by the lookup's size at run time.
     """
     present = [c for c in columns if c in tx.columns]
     if not present:
@@ -96,9 +84,5 @@ def attach_frequencies(
         part = counts.table.where(F.col("column") == column).select(
             F.col("value").alias(column), F.col("rows").alias(f"{column}_freq")
         )
-        if counts.sizes.get(column, 0) <= max_broadcast_rows:
-            part = F.broadcast(part)
-        else:
-            log.info("frequency lookup of %s has %d values: shuffle join", column, counts.sizes[column])
         out = out.join(part, on=column, how="left")
     return out

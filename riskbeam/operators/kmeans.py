@@ -23,7 +23,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskbeam.operators.segments import RFM, RfmScaling, fit_scaling, nearest_center, segmentable
+from riskbeam.operators.segments import RFM, RfmScaling, fit_scaling, nearest_center, with_clusters, segmentable
 from riskbeam.session import ensure_checkpoint_dir, materialize
 
 log = logging.getLogger(__name__)
@@ -42,12 +42,9 @@ class RfmSegmentation:
     def centers_rfm(self) -> Centers:
         return [(cid, self.scaling.unscale_point(p)) for cid, p in self.centers_scaled]
 
-    def assign(self, rfm: DataFrame) -> DataFrame:
-        """CustomerId, cluster, distance (scaled units) for segmentable customers."""
-        nearest = nearest_center([self.scaling.scaled(c) for c in RFM], self.centers_scaled)
-        return segmentable(rfm).select(
-            "CustomerId", nearest["cluster"].alias("cluster"), nearest["distance"].alias("distance")
-        )
+    def with_clusters(self, rfm: DataFrame) -> DataFrame:
+        """``rfm`` with cluster and distance (scaled units), NULL without a latest time."""
+        return with_clusters(rfm, self.centers_scaled, self.scaling, centers_in_rfm_units=False)
 
 
 def _scaled_points(rfm: DataFrame, scaling: RfmScaling) -> DataFrame:
@@ -81,16 +78,17 @@ def _cost(points: DataFrame, centers: Centers) -> float:
     return float(points.agg(F.sum(d * d)).first()[0] or 0.0)
 
 
-def polish(points: DataFrame, centers: Centers, max_steps: int = 100) -> Centers:
-    """Exact Lloyd steps until assignments stop changing; returns member means."""
+def polish(points: DataFrame, centers: Centers) -> Centers:
+    """Exact Lloyd steps until assignments stop changing; returns member means.
+
+    Every step lowers the cost or keeps the assignment, so it always ends.
+    """
     current = centers
-    for _ in range(max_steps):
+    while True:
         means, _sizes = _means(points, current)
         if _moved(points, current, means) == 0:
             return means
         current = means
-    log.warning("k-means polishing stopped after %d steps", max_steps)
-    return _means(points, current)[0]
 
 
 def renumber(points: DataFrame, centers: Centers) -> Centers:
@@ -115,7 +113,7 @@ def fit_rfm_kmeans(
         data = VectorAssembler(inputCols=[f"z_{c}" for c in RFM], outputCol="features").transform(points)
 
         def run(i: int) -> tuple[float, Centers]:
-            model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(data)
+            model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-4, initMode="k-means||").fit(data)
             centers = [(cid, tuple(float(x) for x in c)) for cid, c in enumerate(model.clusterCenters())]
             return float(model.summary.trainingCost), centers
 

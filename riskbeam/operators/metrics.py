@@ -22,9 +22,8 @@ PROB = "risk_probability"
 # Tie-break order of model families in a leaderboard (others follow by name).
 FAMILY_ORDER = ["logistic", "random_forest", "xgboost"]
 
-# Score resolution of the binned (approximate) AUC: scores in [0, 1] fall in
-# this many equal-width bins.
-AUC_BINS = 1 << 20
+# Cells of each factor of two between a score and the nearer of 0 and 1.
+AUC_CELLS = 1 << 10
 
 
 def scored_rows(preds: DataFrame, group: list[str] = GROUP) -> DataFrame:
@@ -83,7 +82,7 @@ def _auc_from_counts(counts: DataFrame, group: list[str]) -> DataFrame:
         F.sum("neg").alias("_n"),
     ).select(
         *group,
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_num") / (F.col("_p") * F.col("_n"))).alias("roc_auc"),
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_num") / (F.col("_p").cast("double") * F.col("_n"))).alias("roc_auc"),
     )
 
 
@@ -93,15 +92,23 @@ def roc_auc(preds: DataFrame, group: list[str] = GROUP) -> DataFrame:
     return _auc_from_counts(_score_counts(s, group, F.col(PROB)), group)
 
 
-def approx_roc_auc(preds: DataFrame, group: list[str] = GROUP, bins: int = AUC_BINS) -> DataFrame:
-    """ROC AUC from scores binned to ``bins`` equal-width cells of [0, 1].
+def _score_cell(p: Column, cells: int) -> Column:
+    """Order-preserving cell number whose width follows the distance to 0 or 1."""
+    rest = F.least(p, 1 - p)
+    octave = F.floor(F.log2(rest))
+    cell = octave * cells + F.floor((rest / F.pow(F.lit(2.0), octave) - 1) * cells)
+    cell = F.when(rest > 0, cell).otherwise(F.lit(-(1 << 40)))
+    return F.when(p <= 0.5, cell).otherwise(-cell).cast("long")
 
-    State is bounded by ``bins`` per group whatever the number of rows; scores
-    sharing a cell count as ties.
+
+def approx_roc_auc(preds: DataFrame, group: list[str] = GROUP, cells: int = AUC_CELLS) -> DataFrame:
+    """ROC AUC from scores binned to cells that get finer towards 0 and 1.
+
+    State is bounded per group whatever the number of rows; scores sharing a
+    cell count as ties, and very small scores keep apart as well as others.
     """
     s = scored_rows(preds, group)
-    cell = F.least(F.greatest(F.floor(F.col(PROB) * bins), F.lit(0)), F.lit(bins - 1)).cast("long")
-    return _auc_from_counts(_score_counts(s, group, cell), group)
+    return _auc_from_counts(_score_counts(s, group, _score_cell(F.col(PROB), cells)), group)
 
 
 def roc_curve(preds: DataFrame, group: list[str] = GROUP) -> DataFrame:

@@ -150,9 +150,9 @@ def fit_scaling(train: DataFrame, columns: list[str]) -> FeatureScaling:
     )
 
 
-def _partitions_for(n_rows: int, spark) -> int:
-    cap = max(1, spark.sparkContext.defaultParallelism)
-    return max(1, min(cap, -(-n_rows // ROWS_PER_PARTITION)))
+def _partitions_for(n_rows: int) -> int:
+    """Follows the rows, never the cluster, since tree fits depend on the partitions."""
+    return max(1, -(-n_rows // ROWS_PER_PARTITION))
 
 
 @dataclass
@@ -190,8 +190,8 @@ def prepare_model_data(labeled: DataFrame, split: DataFrame, features: list[str]
     staged = joined.select(KEY, F.col(LABEL).cast("double").alias(LABEL), "split", "fold", *scaling.scaled())
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(staged)
     n = assembled.count()
-    parts = _partitions_for(n, labeled.sparkSession)
-    rows = materialize(assembled.repartition(parts, KEY)).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = _partitions_for(n)
+    rows = materialize(assembled.repartition(parts, KEY).sortWithinPartitions(KEY)).persist(StorageLevel.MEMORY_AND_DISK)
     n_train = rows.where(F.col("split") == "train").count()
     return ModelData(rows=rows, features=features, scaling=scaling, n_train=n_train)
 

@@ -80,7 +80,7 @@ def prepare_transactions(raw: DataFrame) -> DataFrame:
 
 
 def _time_text_missing(text: Column) -> Column:
-    return text.isNull() | (F.trim(text) == "")
+    return text.isNull() | text.rlike(r"^\s*\z")
 
 
 def rejected_time_rows(raw: DataFrame) -> DataFrame:

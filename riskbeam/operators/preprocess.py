@@ -28,10 +28,6 @@ KEY = "CustomerId"
 # Features whose sample variance is at or below this are dropped.
 VARIANCE_THRESHOLD = 0.02
 
-# Largest vocabulary accepted for one dummy-encoded column (dummies are
-# literal comparisons, so the bound also keeps generated code compact).
-MAX_CATEGORIES = 1_000
-
 
 def numeric_columns(df: DataFrame, key: str = KEY) -> list[str]:
     """Numeric columns other than the key (integer-coded categories included)."""
@@ -49,11 +45,11 @@ def _cells(features: dict[str, Column], name_col: str = "feature") -> Column:
     )
 
 
-def to_long(df: DataFrame, features: dict[str, Column], key: str = KEY) -> DataFrame:
-    """(key, feature, value) rows from named feature expressions."""
+def to_long(df: DataFrame, features: dict[str, Column], key: str = KEY, also: list[str] = ()) -> DataFrame:
+    """(key, feature, value) rows from named feature expressions, with the columns ``also``."""
     if not features:
         raise ValueError("no features to report")
-    return df.select(key, F.inline(_cells(features)))
+    return df.select(key, *also, F.inline(_cells(features)))
 
 
 def _ident(name: str) -> str:
@@ -131,12 +127,16 @@ class Standardizer:
 
 
 def fit_standardizer(df: DataFrame, columns: list[str], medians: dict[str, float | None] | None = None) -> Standardizer:
-    """One aggregation: mean and population deviation of every column."""
+    """One aggregation: mean and population deviation of every column, missing values filled first."""
     if not columns:
         return Standardizer((), (), ())
+    filled = []
+    for c in columns:
+        x, median = F.col(c).cast("double"), (medians or {}).get(c)
+        filled.append(x if median is None else F.coalesce(x, F.lit(median)))
     row = df.agg(
-        *[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)],
-        *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(columns)],
+        *[F.avg(x).alias(f"m{i}") for i, x in enumerate(filled)],
+        *[F.stddev_pop(x).alias(f"s{i}") for i, x in enumerate(filled)],
     ).first()
     means = tuple(float(row[f"m{i}"] or 0.0) for i in range(len(columns)))
     stds = tuple(float(row[f"s{i}"] or 0.0) for i in range(len(columns)))
@@ -147,12 +147,47 @@ def fit_standardizer(df: DataFrame, columns: list[str], medians: dict[str, float
 # ---------------------------------------------------------------- one-hot
 
 
+def _dummy_of(x: Column):
+    """Turns a (name, value) struct into the cell of the dummy that ``x`` equals the value."""
+    return lambda k: F.struct(
+        k["name"].alias("feature"), F.coalesce((x == k["value"]).cast("double"), F.lit(0.0)).alias("value")
+    )
+
+
 @dataclass(frozen=True)
 class OneHot:
-    """Sorted categories per text column; the first of each is dropped."""
+    """Sorted categories per text column; the first of each is dropped.
+
+    ``rows`` counts the fitted rows of every category, missing values included
+    in the one that fills them.
+    """
 
     vocab: dict[str, tuple[str, ...]]
     fill: dict[str, str | None]
+    rows: dict[str, tuple[int, ...]]
+
+    def cells(self, keep: set[str] | None = None, prefix: str = "cat__") -> Column:
+        """All dummies of a row as one array, from one array of names and values a column.
+
+        Its plan has the same size for any number of categories.
+        """
+        parts = [F.array().cast("array<struct<feature: string, value: double>>")]
+        for c, values in self.vocab.items():
+            x = F.coalesce(F.col(c), F.lit(self.fill[c])) if self.fill.get(c) is not None else F.col(c)
+            named = [(f"{prefix}{c}_{v}", v) for v in values[1:] if keep is None or f"{prefix}{c}_{v}" in keep]
+            if named:
+                known = F.array(*(F.struct(F.lit(n).alias("name"), F.lit(v).alias("value")) for n, v in named))
+                parts.append(F.transform(known, _dummy_of(x)))
+        return F.concat(*parts)
+
+    def variances(self, prefix: str = "cat__") -> dict[str, float | None]:
+        """Sample variance of every dummy over the fitted rows, from the category counts."""
+        out = {}
+        for c, values in self.vocab.items():
+            n = sum(self.rows[c])
+            for v, k in list(zip(values, self.rows[c]))[1:]:
+                out[f"{prefix}{c}_{v}"] = k * (n - k) / (n * (n - 1)) if n > 1 else None
+        return out
 
     def expressions(self, prefix: str = "cat__") -> dict[str, Column]:
         out = {}
@@ -165,28 +200,31 @@ class OneHot:
         return out
 
 
-def fit_one_hot(df: DataFrame, columns: list[str], max_categories: int = MAX_CATEGORIES) -> OneHot:
-    """Distinct values of every text column (one distributed job), size-checked.
+def fit_one_hot(df: DataFrame, columns: list[str]) -> OneHot:
+    """Distinct values of every text column with their counts, in one distributed job.
 
     Also fits the most-frequent-value imputation (ties to the smallest value).
+    The categories are the feature names of the fitted preparation, and reach
+    the driver as such.
     """
     if not columns:
-        return OneHot({}, {})
+        return OneHot({}, {}, {})
     pairs = df.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
-    ).where(F.col("value").isNotNull())
-    counted = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    rows = counted.limit(max_categories * len(columns) + 1).collect()
-    counts: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
-    for r in rows:
-        counts[r["column"]].append((int(r["n"]), r["value"]))
+    )
+    counts: dict[str, dict[str | None, int]] = {c: {} for c in columns}
+    for r in pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts[r["column"]][r["value"]] = int(r["n"])
+    vocab, fill, rows = {}, {}, {}
     for c, found in counts.items():
-        if len(found) > max_categories:
-            raise ValueError(f"column {c} has more than {max_categories} categories")
-    # Python orders text by code point, as Spark orders UTF-8 strings.
-    vocab = {c: tuple(sorted(v for _, v in found)) for c, found in counts.items()}
-    fill = {c: (min(found, key=lambda nv: (-nv[0], nv[1]))[1] if found else None) for c, found in counts.items()}
-    return OneHot(vocab, fill)
+        missing = found.pop(None, 0)
+        # Python orders text by code point, as Spark orders UTF-8 strings.
+        vocab[c] = tuple(sorted(found))
+        fill[c] = min(found, key=lambda v: (-found[v], v)) if found else None
+        if found:
+            found[fill[c]] += missing
+        rows[c] = tuple(found[v] for v in vocab[c])
+    return OneHot(vocab, fill, rows)
 
 
 # -------------------------------------------------------- full preprocess
@@ -205,8 +243,19 @@ class Preprocessor:
     def feature_names(self) -> list[str]:
         return list(self.expressions().keys())
 
-    def transform_long(self, df: DataFrame, key: str = KEY) -> DataFrame:
-        return to_long(df, self.expressions(), key)
+    def transform_long(self, df: DataFrame, key: str = KEY, also: list[str] = (), keep: list[str] | None = None) -> DataFrame:
+        """(key, feature, value) of the features ``keep`` (default: all), with the columns ``also``."""
+        names = None if keep is None else set(keep)
+        numeric = {n: e for n, e in self.standardizer.expressions().items() if names is None or n in names}
+        dummies = self.one_hot.cells(names)
+        return df.select(key, *also, F.inline(F.concat(_cells(numeric), dummies) if numeric else dummies))
+
+    def variances(self, df: DataFrame, threshold: float = VARIANCE_THRESHOLD) -> list[tuple[str, float | None, bool]]:
+        """(feature, sample variance, kept) over the rows that the preparation was fitted on."""
+        numeric = self.standardizer.expressions()
+        found = {r["feature"]: r["variance"] for r in feature_variances(df, numeric).collect()} if numeric else {}
+        found.update(self.one_hot.variances())
+        return [(n, v, v is not None and v > threshold) for n, v in found.items()]
 
     def sql_stage(self, keep: list[str] | None = None) -> SQLTransformer:
         """The fitted preparation as a pipeline stage (saved with a model).
@@ -270,9 +319,3 @@ def feature_variances(
             F.array(*[F.struct(F.lit(n).alias("feature"), F.col(f"v{i}").alias("variance")) for i, n in enumerate(names)])
         )
     ).withColumn("kept", F.coalesce(F.col("variance") > threshold, F.lit(False)))
-
-
-def select_by_variance(df: DataFrame, features: dict[str, Column], threshold: float = VARIANCE_THRESHOLD) -> list[str]:
-    """Names of features whose sample variance is strictly above the threshold."""
-    rows = feature_variances(df, features).collect()
-    return [r["feature"] for r in rows if r["variance"] is not None and r["variance"] > threshold]

@@ -25,9 +25,6 @@ from riskbeam.operators.ordering import ordered_scan
 KEY = "CustomerId"
 LABEL = "is_high_risk"
 
-# Largest number of classes whose quotas are computed on the driver.
-MAX_CLASSES = 10_000
-
 
 def class_quotas(class_sizes: dict[int, int], test_share: float) -> dict[int, int]:
     """Test places per class by largest remainder (exact rational arithmetic)."""
@@ -64,9 +61,7 @@ def stratified_split(
     labeled: DataFrame, test_share: float = 0.2, seed: int = 42, key: str = KEY, label: str = LABEL
 ) -> DataFrame:
     """key, label, split ('train' / 'test'), fold (0-2 for training rows, else NULL)."""
-    sizes_rows = labeled.groupBy(label).agg(F.count(F.lit(1)).alias("n")).limit(MAX_CLASSES + 1).collect()
-    if len(sizes_rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
+    sizes_rows = labeled.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()
     quotas = class_quotas({r[label]: int(r["n"]) for r in sizes_rows}, test_share)
     pos = _positions(labeled, key, label, seed)
     quota = _quota_column(quotas, label)
@@ -77,8 +72,3 @@ def stratified_split(
         F.when(is_test, F.lit("test")).otherwise(F.lit("train")).alias("split"),
         F.when(~is_test, F.pmod(F.col("_pos") - quota, F.lit(3))).cast("int").alias("fold"),
     )
-
-
-def stratified_folds(split: DataFrame, key: str = KEY, label: str = LABEL) -> DataFrame:
-    """key, label, fold of the training rows of a split."""
-    return split.where(F.col("split") == "train").select(key, label, "fold")

@@ -4,9 +4,10 @@ A scorecard version is a set of rows (term, center, scale, weight): the
 log-odds are the weight of term '(intercept)' plus, for every other term,
 weight * (x - center) / scale, where x is the customer's value of the column
 named by the term (NULL counts as 0). The latest version (largest
-model_version) is loaded once per job - it is a handful of rows, size-checked
-and applied as literal expressions, so scoring is a narrow projection with no
-join and no shuffle, identical in batch and streaming.
+model_version) is loaded once per job: it is the model, one row a term, and its
+size follows the number of features, not of customers. It is applied as
+literals, so scoring is a narrow projection with no join and no shuffle,
+identical in batch and streaming.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskbeam.functions.payload import (
+    allow_repeated_members,
     coerce_feature_value,
     payload_document,
     payload_features,
@@ -25,9 +27,7 @@ from riskbeam.functions.payload import (
 from riskbeam.functions.scoring import credit_score, logistic, risk_category, round_probability
 
 INTERCEPT = "(intercept)"
-
-# Largest number of terms a stored scorecard may have (applied as literals).
-MAX_TERMS = 1_000
+SCORECARD_TYPE = "array<struct<term: string, center: double, scale: double, weight: double>>"
 
 
 class NoStoredModel(LookupError):
@@ -58,9 +58,7 @@ def load_latest_scorecard(weights: DataFrame) -> Scorecard:
     latest = weights.agg(F.max("model_version").alias("v")).first()["v"]
     if latest is None:
         raise NoStoredModel("no stored scorecard: the model weight table is empty")
-    rows = weights.where(F.col("model_version") == latest).limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"scorecard version {latest} has more than {MAX_TERMS} terms")
+    rows = weights.where(F.col("model_version") == latest).collect()
     intercept = sum(float(r["weight"]) for r in rows if r["term"] == INTERCEPT)
     terms = tuple(
         sorted(
@@ -91,6 +89,7 @@ def parsed_payloads(requests: DataFrame, body: str = "body") -> DataFrame:
     Parsing is its own projection, so later stages read the parsed map
     instead of re-parsing the body per feature.
     """
+    allow_repeated_members(requests.sparkSession)
     staged = requests.withColumn("_doc", payload_document(body))
     return staged.withColumn("_problem", payload_problem(F.col("_doc"))).withColumn(
         "_features", F.when(F.col("_problem").isNull(), payload_features(F.col("_doc")))
@@ -114,44 +113,40 @@ def score_payloads(requests: DataFrame, card: Scorecard, body: str = "body") ->
 
     Feature keys must equal the scorecard's terms exactly (case-sensitive);
     a missing or extra key, or a value that cannot be coerced, is an error.
-    Work is staged in projections (parse, look up, coerce, combine) so each
-    stage compiles to compact generated code.
+    The map of values is coerced once, and the scorecard is an array that one
+    ``aggregate`` sums over, so the generated code has one size for any number
+    of terms.
     """
-    terms = sorted(card.feature_names)
     parsed = parsed_payloads(requests, body)
-    expected = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
-    keys = F.map_keys("_features")
-    looked_up = parsed.select(
+    terms = [
+        F.struct(F.lit(t).alias("term"), F.lit(m).alias("center"), F.lit(s).alias("scale"), F.lit(w).alias("weight"))
+        for t, m, s, w in sorted(card.terms)
+    ]
+    scorecard = F.array(*terms) if terms else F.array().cast(SCORECARD_TYPE)
+    coerced = parsed.select(
         "request_id",
         "CustomerId",
         "_problem",
-        F.array_sort(F.array_except(expected, keys)).alias("_missing"),
-        F.array_sort(F.array_except(keys, expected)).alias("_extra"),
-        *[F.element_at("_features", F.lit(t)).alias(f"_raw{i}") for i, t in enumerate(terms)],
+        F.transform_values("_features", lambda _, v: F.struct(*(c.alias(n) for n, c in coerce_feature_value(v).items()))).alias("_x"),
+        scorecard.alias("_card"),
     )
-    coerced_cols = []
-    for i in range(len(terms)):
-        c = coerce_feature_value(F.col(f"_raw{i}"))
-        coerced_cols += [c["value"].alias(f"_x{i}"), c["problem"].alias(f"_bad{i}")]
-    coerced = looked_up.select("request_id", "CustomerId", "_problem", "_missing", "_extra", *coerced_cols)
-    value_problem = F.lit(None).cast("string")
-    for i, t in reversed(list(enumerate(terms))):
-        value_problem = F.when(
-            F.col(f"_bad{i}").isNotNull(), F.concat(F.lit(f"feature '{t}': "), F.col(f"_bad{i}"))
-        ).otherwise(value_problem)
+    expected, keys = F.transform("_card", lambda t: t["term"]), F.map_keys("_x")
+    missing, extra = F.array_sort(F.array_except(expected, keys)), F.array_sort(F.array_except(keys, expected))
+    bad = F.filter("_card", lambda t: F.element_at("_x", t["term"])["problem"].isNotNull())
+    bad_term = F.get(bad, 0)["term"]
     error = F.coalesce(
         F.col("_problem"),
-        F.when(F.size("_missing") > 0, F.concat(F.lit("missing features: "), F.array_join("_missing", ", "))),
-        F.when(F.size("_extra") > 0, F.concat(F.lit("unexpected features: "), F.array_join("_extra", ", "))),
-        value_problem,
-    )
-    index = {t: i for i, t in enumerate(terms)}
-    staged = coerced.select(
-        "request_id",
-        "CustomerId",
-        error.alias("error"),
-        logistic(card.log_odds(lambda t: F.col(f"_x{index[t]}"))).alias("_p"),
+        F.when(F.size(missing) > 0, F.concat(F.lit("missing features: "), F.array_join(missing, ", "))),
+        F.when(F.size(extra) > 0, F.concat(F.lit("unexpected features: "), F.array_join(extra, ", "))),
+        F.concat(F.lit("feature '"), bad_term, F.lit("': "), F.element_at("_x", bad_term)["problem"]),
     )
+
+    def add(total: Column, t: Column) -> Column:
+        x = F.coalesce(F.element_at("_x", t["term"])["value"], F.lit(0.0))
+        return total + t["weight"] * (x - t["center"]) / t["scale"]
+
+    log_odds = F.aggregate("_card", F.lit(card.intercept), add)
+    staged = coerced.select("request_id", "CustomerId", error.alias("error"), logistic(log_odds).alias("_p"))
     ok = F.col("error").isNull()
     return staged.select(
         "request_id",

@@ -2,9 +2,9 @@
 
 Customers are placed in RFM space standardised by the mean and population
 standard deviation over the customers being segmented (a zero deviation
-counts as 1). Centres are a handful of rows: they are collected to the driver
-after a size check and applied as literal expressions, so assigning customers
-is a narrow projection with no join and no shuffle.
+counts as 1). Centres are the model: one row a segment, held as one array
+literal, so assigning customers is a narrow projection with no join and no
+shuffle.
 
 The disengaged (high-risk) segment is the centre ranked best on high recency
 and, separately, on low frequency + monetary value.
@@ -22,10 +22,6 @@ log = logging.getLogger(__name__)
 
 RFM = ["recency", "frequency", "monetary"]
 
-# Largest number of centres accepted: they are applied as literal distance
-# expressions, which must stay small enough for compact generated code.
-MAX_CENTERS = 64
-
 
 @dataclass(frozen=True)
 class RfmScaling:
@@ -61,10 +57,8 @@ def fit_scaling(rfm: DataFrame) -> RfmScaling:
 
 
 def collect_centers(centers: DataFrame) -> list[tuple[int, tuple[float, float, float]]]:
-    """(cluster, (recency, frequency, monetary)) of every centre, size-checked."""
-    rows = centers.select("cluster", *RFM).limit(MAX_CENTERS + 1).collect()
-    if len(rows) > MAX_CENTERS:
-        raise ValueError(f"more than {MAX_CENTERS} cluster centres")
+    """(cluster, (recency, frequency, monetary)) of every centre: the model, not customer data."""
+    rows = centers.select("cluster", *RFM).collect()
     return sorted((int(r["cluster"]), (float(r["recency"]), float(r["frequency"]), float(r["monetary"]))) for r in rows)
 
 
@@ -74,37 +68,53 @@ def nearest_center(scaled: list[Column], centers_scaled: list[tuple[int, tuple[f
     A missing coordinate sits at the mean (0 in scaled units).
     """
     coords = [F.coalesce(c, F.lit(0.0)) for c in scaled]
-    candidates = []
-    for cid, point in centers_scaled:
-        sq = sum(((coords[i] - F.lit(point[i])) ** 2 for i in range(3)), F.lit(0.0))
-        candidates.append(F.struct(F.sqrt(sq).alias("distance"), F.lit(cid).cast("int").alias("cluster")))
-    return F.array_min(F.array(*candidates))
+    points = F.array(*(
+        F.struct(F.lit(cid).cast("int").alias("cluster"), *(F.lit(float(x)).alias(f"x{i}") for i, x in enumerate(point)))
+        for cid, point in centers_scaled
+    ))
+
+    def candidate(point: Column) -> Column:
+        square = sum(((coords[i] - point[f"x{i}"]) ** 2 for i in range(3)), F.lit(0.0))
+        return F.struct(F.sqrt(square).alias("distance"), point["cluster"].alias("cluster"))
 
+    return F.array_min(F.transform(points, candidate))
 
-def assign_clusters(
+
+def with_clusters(
     rfm: DataFrame,
     centers: list[tuple[int, tuple[float, float, float]]],
     scaling: RfmScaling,
     centers_in_rfm_units: bool = True,
 ) -> DataFrame:
-    """CustomerId, cluster, distance for every segmentable customer."""
+    """``rfm`` with ``cluster`` and ``distance``, NULL for customers that take no part."""
     pts = [(cid, scaling.scale_point(p) if centers_in_rfm_units else p) for cid, p in centers]
-    nearest = nearest_center([scaling.scaled(c) for c in RFM], pts)
-    return segmentable(rfm).select(
-        "CustomerId", nearest["cluster"].alias("cluster"), nearest["distance"].alias("distance")
+    nearest = F.when(F.col("recency").isNotNull(), nearest_center([scaling.scaled(c) for c in RFM], pts))
+    return rfm.withColumn("_nearest", nearest).select(
+        *rfm.columns, F.col("_nearest.cluster").alias("cluster"), F.col("_nearest.distance").alias("distance")
     )
 
 
+def assigned(clustered: DataFrame) -> DataFrame:
+    """CustomerId, cluster, distance for every segmentable customer."""
+    return segmentable(clustered).select("CustomerId", "cluster", "distance")
+
+
 def high_risk_cluster(centers: DataFrame) -> DataFrame:
     """One row: the disengaged cluster of a centre table.
 
     Rank by recency descending and by frequency + monetary ascending (equal
     values share the lower rank); lowest rank sum wins, then higher recency,
-    then lower id. The centres are collected under the size bound (they are a
-    few rows) and ranked with ``pick_high_risk``.
+    then lower id.
     """
-    spark = centers.sparkSession
-    return spark.createDataFrame([(pick_high_risk(collect_centers(centers)),)], "cluster int")
+    volume = (F.col("frequency") + F.col("monetary")).alias("volume")
+    table = centers.agg(F.collect_list(F.struct(F.col("cluster").cast("int").alias("cluster"), "recency", volume)).alias("all"))
+
+    def rated(c: Column) -> Column:
+        ahead = F.filter("all", lambda d: d["recency"] > c["recency"])
+        below = F.filter("all", lambda d: d["volume"] < c["volume"])
+        return F.struct((F.size(ahead) + F.size(below)).alias("ranks"), (-c["recency"]).alias("recency"), c["cluster"].alias("cluster"))
+
+    return table.select(F.array_min(F.transform("all", rated))["cluster"].alias("cluster")).where("cluster is not null")
 
 
 def pick_high_risk(centers: list[tuple[int, tuple[float, float, float]]]) -> int:
@@ -119,29 +129,25 @@ def pick_high_risk(centers: list[tuple[int, tuple[float, float, float]]]) -> int
     return centers[best][0]
 
 
-def label_customers(rfm: DataFrame, assignment: DataFrame, high_risk: int) -> DataFrame:
-    """CustomerId, cluster, is_high_risk for every customer of ``rfm``.
+def label_customers(clustered: DataFrame, high_risk: int) -> DataFrame:
+    """``clustered`` with ``is_high_risk``; customers without a cluster have no label."""
+    return clustered.withColumn("is_high_risk", (F.col("cluster") == high_risk).cast("int"))
 
-    Customers left out of the assignment keep NULL cluster and label.
-    """
-    return rfm.select("CustomerId").join(assignment.select("CustomerId", "cluster"), "CustomerId", "left").select(
-        "CustomerId",
-        "cluster",
-        F.when(F.col("cluster").isNotNull(), (F.col("cluster") == high_risk).cast("int")).alias("is_high_risk"),
-    )
+
+def labeled_rfm(rfm: DataFrame, centers: DataFrame) -> DataFrame:
+    """``rfm`` with cluster, distance and proxy label from given centres in RFM units."""
+    pts = collect_centers(centers)
+    return label_customers(with_clusters(rfm, pts, fit_scaling(rfm)), pick_high_risk(pts))
 
 
 def proxy_labels(rfm: DataFrame, centers: DataFrame) -> DataFrame:
-    """Proxy label of every customer from given centres in RFM units."""
-    pts = collect_centers(centers)
-    scaling = fit_scaling(rfm)
-    assignment = assign_clusters(rfm, pts, scaling)
-    return label_customers(rfm, assignment, pick_high_risk(pts))
+    """CustomerId, cluster, is_high_risk of every customer."""
+    return labeled_rfm(rfm, centers).select("CustomerId", "cluster", "is_high_risk")
 
 
-def cluster_profile(rfm: DataFrame, assignment: DataFrame, centers: DataFrame) -> DataFrame:
+def cluster_profile(clustered: DataFrame, centers: DataFrame) -> DataFrame:
     """Per centre: customers assigned and their mean RFM (NULL when none)."""
-    members = assignment.join(rfm, "CustomerId").groupBy("cluster").agg(
+    members = segmentable(clustered).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("customers"), *[F.avg(c).alias(c) for c in RFM]
     )
     return centers.select(F.col("cluster").cast("int").alias("cluster")).join(members, "cluster", "left").select(
@@ -171,11 +177,10 @@ def label_distribution(labels: DataFrame) -> DataFrame:
     ).orderBy(F.desc("share"), F.asc("is_high_risk"))
 
 
-def rfm_by_risk(labels: DataFrame, rfm: DataFrame) -> DataFrame:
+def rfm_by_risk(labeled: DataFrame) -> DataFrame:
     """Mean recency, frequency and monetary per label value."""
     return (
-        labels.where(F.col("is_high_risk").isNotNull())
-        .join(rfm, "CustomerId")
+        labeled.where(F.col("is_high_risk").isNotNull())
         .groupBy("is_high_risk")
         .agg(*[F.avg(c).alias(c) for c in RFM])
     )

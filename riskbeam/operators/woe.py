@@ -34,9 +34,6 @@ BINS = 10
 IV_THRESHOLD = 0.02
 SMOOTHING = 0.5
 
-# Largest bin table of kept features applied to customers as literal maps.
-MAX_BIN_ROWS = 20_000
-
 
 @dataclass(frozen=True)
 class WoeBinning:
@@ -167,18 +164,25 @@ class WoeEncoder:
         return out
 
 
+def fit_woe_tables(labeled: DataFrame, binning: WoeBinning, label: str = LABEL) -> tuple[DataFrame, DataFrame]:
+    """The WoE table and the information value of each feature."""
+    woe = materialize(woe_table(binned_long(labeled, binning, label=label), label))
+    return woe, information_value(woe)
+
+
+def woe_values(labeled: DataFrame, binning: WoeBinning, woe: DataFrame, iv: DataFrame, key: str = KEY) -> DataFrame:
+    """(key, feature, woe) of the features that information value keeps, by a join on the bin."""
+    kept = woe.join(iv.where("kept").select("feature"), "feature").select("feature", "bin", "woe")
+    return binned_long(labeled, binning, key).join(kept, ["feature", "bin"]).select(key, "feature", "woe")
+
+
 def fit_woe_encoder(labeled: DataFrame, binning: WoeBinning, label: str = LABEL) -> tuple[WoeEncoder, DataFrame, DataFrame]:
     """Fit bins, WoE and IV; return the encoder with the WoE and IV tables.
 
-    The WoE rows of kept features reach the driver after a size check.
+    The encoder is part of a model: it holds one number for each bin of the kept features.
     """
-    woe = materialize(woe_table(binned_long(labeled, binning, label=label), label))
-    iv = information_value(woe)
-    kept = woe.join(iv.where("kept").select("feature"), "feature")
-    rows = kept.limit(MAX_BIN_ROWS + 1).collect()
-    if len(rows) > MAX_BIN_ROWS:
-        raise ValueError(f"WoE table of kept features exceeds {MAX_BIN_ROWS} rows")
+    woe, iv = fit_woe_tables(labeled, binning, label)
     lookup: dict[str, dict[str, float]] = {}
-    for r in rows:
+    for r in woe.join(iv.where("kept").select("feature"), "feature").collect():
         lookup.setdefault(r["feature"], {})[r["bin"]] = float(r["woe"])
     return WoeEncoder(binning, lookup), woe, iv

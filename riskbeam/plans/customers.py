@@ -8,6 +8,7 @@ results in DuckDB SQL over the raw tables; the test suite compares both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskbeam.operators import aggregates as agg
 from riskbeam.operators.frequency import value_frequency as count_values
@@ -21,8 +22,8 @@ from riskbeam.operators.prepare import (
 from riskbeam.operators.rfm import customer_rfm as rfm_of, snapshot_table
 from riskbeam.plans.common import PREPARED_TRANSACTIONS_SQL, prepared_transactions, raw_transactions
 from riskbeam.session import job_output
-from riskbeam.sources.sinks import overwrite_table
-from riskbeam.sources.tables import check_input
+from riskbeam.sources.sinks import overwrite_csv, overwrite_table
+from riskbeam.sources.tables import CSV_NULL_TOKENS, check_input, read_csv_table, read_table
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,3 +309,23 @@ CUSTOMER_AGGREGATES_CTE = CATEGORY_MODES_CTE + MEAN_FREQUENCY_CTE + """
 CUSTOMER_AGGREGATES_SQL = PREPARED_TRANSACTIONS_SQL + CUSTOMER_AGGREGATES_CTE + """
 SELECT * FROM customer_aggregates
 """
+
+
+def csv_transactions_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the transaction table as CSV, load it back and check that nothing changed.
+
+    Text that stands for a missing value, and NaN, count as missing on both sides.
+    """
+    table = read_table(spark, data_dir, "transactions")
+    path = f"{job_output(spark, 'csv_transactions_roundtrip')}/transactions"
+    overwrite_csv(table, path, null_token="NA")
+    loaded = read_csv_table(spark, path, "transactions")
+    kinds = dict(table.dtypes)
+    missing = {c: F.col(c).isin(CSV_NULL_TOKENS) if kinds[c] == "string" else F.isnan(c) for c in kinds if kinds[c] in ("string", "double")}
+    expected = table.withColumns({c: F.when(~gone, F.col(c)) for c, gone in missing.items()})
+    loaded = loaded.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in kinds if kinds[c] == "double"})
+    signed = expected.withColumn("_side", F.lit(1)).union(loaded.withColumn("_side", F.lit(-1)))
+    differing = signed.groupBy(*table.columns).agg(F.sum("_side").alias("_side")).where("_side <> 0").limit(1).count()
+    if differing:
+        raise ValueError(f"the CSV export at {path} differs from the transaction table")
+    return loaded

@@ -20,7 +20,7 @@ from riskbeam.operators.rfm import aggregates_with_rfm
 from riskbeam.plans.common import PREPARED_TRANSACTIONS_SQL, prepared_transactions
 from riskbeam.plans.customers import CUSTOMER_AGGREGATES_CTE
 from riskbeam.plans.segments import ASSIGNMENT_CTE
-from riskbeam.session import job_output
+from riskbeam.session import job_output, materialize
 from riskbeam.sources.sinks import overwrite_table, preview
 from riskbeam.sources.tables import read_table
 
@@ -127,7 +127,7 @@ SELECT CustomerId, feature, value FROM standardized
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dummies of the most frequent category and channel, first category dropped."""
     agg = _aggregates(customer_table(spark, data_dir))
-    return P.to_long(agg, P.fit_one_hot(agg, P.text_columns(agg)).expressions())
+    return agg.select("CustomerId", F.inline(P.fit_one_hot(agg, P.text_columns(agg)).cells()))
 
 
 ONE_HOT_CATEGORIES_SQL = _BASE + """
@@ -149,7 +149,8 @@ SELECT CustomerId, feature, value FROM preprocessed
 def variance_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample variance of every prepared feature and whether it is kept."""
     agg = _aggregates(customer_table(spark, data_dir))
-    return P.feature_variances(agg, P.fit_preprocessor(agg).expressions())
+    rows = P.fit_preprocessor(agg).variances(agg)
+    return spark.createDataFrame(rows, "feature string, variance double, kept boolean")
 
 
 VARIANCE_SELECTION_SQL = _BASE + """
@@ -161,19 +162,16 @@ def fit_selected_features(customers: DataFrame) -> tuple[P.Preprocessor, list[st
     """The fitted preparation and the names of the features that clear the variance bar."""
     agg = _aggregates(customers)
     prep = P.fit_preprocessor(agg)
-    return prep, P.select_by_variance(agg, prep.expressions())
+    return prep, [name for name, _, kept in prep.variances(agg) if kept]
 
 
-def selected_feature_expressions(customers: DataFrame) -> dict:
-    """Fitted expressions of the prepared features that clear the variance bar."""
-    prep, keep = fit_selected_features(customers)
-    exprs = prep.expressions()
-    return {k: exprs[k] for k in keep}
-
+def selected_features(customers: DataFrame, also: list[str] = ()) -> DataFrame:
+    """(CustomerId, feature, value) of the prepared features that clear the variance bar.
 
-def selected_features(customers: DataFrame) -> DataFrame:
-    """(CustomerId, feature, value) of the prepared features that clear the variance bar."""
-    return P.to_long(_aggregates(customers), selected_feature_expressions(customers))
+    The customer's columns ``also`` stand beside every feature.
+    """
+    prep, keep = fit_selected_features(customers)
+    return prep.transform_long(customers, also=also, keep=keep)
 
 
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,14 +190,9 @@ SELECT CustomerId, feature, value FROM customer_features
 def labeled_features_given_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected features with RFM and the proxy label of the stored centres; written."""
     customers = customer_table(spark, data_dir)
-    labels = _labels(spark, data_dir, customers).select("CustomerId", "is_high_risk")
-    rfm = customers.select("CustomerId", "recency", "frequency", "monetary")
-    out = (
-        selected_features(customers)
-        .join(rfm, "CustomerId", "left")
-        .join(labels, "CustomerId", "left")
-        .select("CustomerId", "feature", "value", "recency", "frequency", "monetary", "is_high_risk")
-    )
+    labeled = S.labeled_rfm(customers, read_table(spark, data_dir, "cluster_centers"))
+    features = selected_features(labeled, ["recency", "frequency", "monetary", "is_high_risk"])
+    out = features.select("CustomerId", "feature", "value", "recency", "frequency", "monetary", "is_high_risk")
     return overwrite_table(out, f"{job_output(spark, 'labeled_features_given_centers')}/labeled")
 
 
@@ -211,6 +204,55 @@ LEFT JOIN proxy_labels l USING (CustomerId)
 """
 
 
+# ----------------------------------------------------------------- drift
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and deviation of each prepared feature against those stored at the latest training."""
+    snapshots = read_table(spark, data_dir, "training_snapshots")
+    latest = snapshots.agg(F.max("snapshot_id").alias("snapshot_id"))
+    stored = snapshots.join(F.broadcast(latest), "snapshot_id").select(
+        "feature", F.col("mean").alias("training_mean"), F.col("deviation").alias("training_std")
+    )
+    agg = materialize(_aggregates(customer_table(spark, data_dir)))
+    numeric, text = P.numeric_columns(agg), P.text_columns(agg)
+    moments = [
+        F.struct(F.lit(f"num__{c}").alias("feature"), F.avg(c).cast("double").alias("mean"), F.stddev_pop(c).alias("std"))
+        for c in numeric
+    ]
+    total = agg.count()
+    values = agg.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in text])))
+    shares = (
+        values.where("value is not null")
+        .groupBy("column", "value")
+        .agg((F.count(F.lit(1)) / F.lit(max(total, 1))).alias("mean"))
+        .withColumn("feature", F.concat(F.lit("cat__"), "column", F.lit("_"), "value"))
+    )
+    first = shares.groupBy("column").agg(F.min("value").alias("value")).withColumn("dropped", F.lit(True))
+    categories = shares.join(first, ["column", "value"], "left").select(
+        "feature", "mean", F.sqrt(F.col("mean") * (1 - F.col("mean"))).alias("std"), F.coalesce("dropped", F.lit(False)).alias("dropped")
+    )
+    current = agg.agg(F.array(*moments).alias("m")).select(F.inline("m")).withColumn("dropped", F.lit(False)).union(categories)
+    of_column = F.lit(False)
+    for c in text:
+        of_column = of_column | F.col("feature").startswith(f"cat__{c}_")
+    # A stored category that no customer has now is a feature of zeros.
+    absent = F.when(of_column & F.lit(total > 0), F.lit(0.0))
+    joined = stored.withColumn("stored", F.lit(True)).join(current, "feature", "full").where("stored or not dropped")
+    unit = F.when(F.col("training_std") == 0, F.lit(1.0)).otherwise(F.col("training_std"))
+    return joined.select(
+        "feature",
+        "training_mean",
+        "training_std",
+        F.coalesce("mean", absent).alias("current_mean"),
+        F.coalesce("std", absent).alias("current_std"),
+    ).select(
+        "*",
+        ((F.col("current_mean") - F.col("training_mean")) / unit).alias("scaled_mean"),
+        (F.col("current_std") / unit).alias("scaled_std"),
+    )
+
+
 # ------------------------------------------------------------------- WoE
 
 
@@ -218,38 +260,35 @@ def _woe_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labeled(spark, data_dir, customer_table(spark, data_dir))
 
 
-def _fit(labeled: DataFrame, approx: bool = False):
-    numeric = [c for c in NUMERIC_AGGREGATES]
-    text = list(TEXT_AGGREGATES)
-    binning = (W.fit_approx_binning if approx else W.fit_exact_binning)(labeled, numeric, text)
-    return W.fit_woe_encoder(labeled, binning)
+def _binning(labeled: DataFrame, approx: bool = False) -> W.WoeBinning:
+    fit = W.fit_approx_binning if approx else W.fit_exact_binning
+    return fit(labeled, list(NUMERIC_AGGREGATES), list(TEXT_AGGREGATES))
 
 
 def woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decile / category bins of each customer feature with their weight of evidence."""
-    _, woe, _ = _fit(_woe_inputs(spark, data_dir))
-    return woe
+    labeled = _woe_inputs(spark, data_dir)
+    return W.fit_woe_tables(labeled, _binning(labeled))[0]
 
 
 def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Information value of each customer feature; kept above 0.02."""
-    _, _, iv = _fit(_woe_inputs(spark, data_dir))
-    return iv
+    labeled = _woe_inputs(spark, data_dir)
+    return W.fit_woe_tables(labeled, _binning(labeled))[1]
 
 
 def approx_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Information value with decile edges from quantile sketches (large tables)."""
-    _, _, iv = _fit(_woe_inputs(spark, data_dir), approx=True)
-    return iv
+    labeled = _woe_inputs(spark, data_dir)
+    return W.fit_woe_tables(labeled, _binning(labeled, approx=True))[1]
 
 
 def woe_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labeled customer's WoE value for every feature information value keeps."""
     labeled = _woe_inputs(spark, data_dir)
-    encoder, _, _ = _fit(labeled)
-    return P.to_long(labeled, encoder.expressions()) if encoder.features else labeled.select(
-        "CustomerId", F.lit(None).cast("string").alias("feature"), F.lit(None).cast("double").alias("value")
-    ).limit(0)
+    binning = _binning(labeled)
+    values = W.woe_values(labeled, binning, *W.fit_woe_tables(labeled, binning))
+    return values.withColumnRenamed("woe", "value")
 
 
 _WOE_NUMERIC = "\n  UNION ALL ".join(

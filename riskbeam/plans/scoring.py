@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbeam.functions.scoring import round_probability_sql
+from riskbeam.functions.scoring import risk_category, round_probability_sql
+from riskbeam.operators import models as ML
 from riskbeam.operators import scoring as R
 from riskbeam.operators.rfm import aggregates_with_rfm
 from riskbeam.plans.common import PREPARED_TRANSACTIONS_SQL, prepared_transactions
 from riskbeam.plans.customers import CUSTOMER_AGGREGATES_CTE, CUSTOMER_RFM_CTE
+from riskbeam.plans.training import model_registry, train_risk_models
 from riskbeam.session import job_output
 from riskbeam.sources.sinks import overwrite_table
 from riskbeam.sources.tables import read_table
@@ -28,6 +32,31 @@ def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return overwrite_table(scores, f"{job_output(spark, 'score_all_customers')}/scores")
 
 
+def check_inputs(customers: DataFrame, expected: dict[str, str]) -> None:
+    """Fail clearly unless the table has the model's input columns with their types."""
+    have = {f.name: f.dataType.simpleString() for f in customers.schema.fields}
+    wrong = {c: (kind, have.get(c, "missing")) for c, kind in expected.items() if have.get(c) != kind}
+    if wrong:
+        raise ValueError(f"model inputs that don't fit, as (expected, found): {wrong}")
+
+
+def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every customer with the latest model trained on this table; train one if there is none."""
+    registry = model_registry(spark, data_dir)
+    if not ML.saved_versions(spark, registry):
+        train_risk_models(spark, data_dir)
+    version = max(ML.saved_versions(spark, registry))
+    model = ML.load_model(spark, registry, version)
+    signature = json.loads(spark.read.text(f"{registry}/version={version}/signature").first()[0])
+    customers = aggregates_with_rfm(prepared_transactions(spark, data_dir))
+    check_inputs(customers, signature["inputs"])
+    p = F.col("risk_probability")
+    scores = ML.score_with_model(model, customers).select(
+        "CustomerId", p, F.floor(F.lit(100.0) * p).cast("int").alias("credit_score"), risk_category(p).alias("risk_category")
+    )
+    return overwrite_table(scores, f"{job_output(spark, 'score_with_saved_model')}/scores")
+
+
 # Latest scorecard terms and each customer's log-odds over aggregates + RFM.
 SCORECARD_CTE = CUSTOMER_RFM_CTE + """
 , card AS (SELECT * FROM model_weights WHERE model_version = (SELECT max(model_version) FROM model_weights))

@@ -23,17 +23,14 @@ def _centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cluster_centers")
 
 
-def given_center_assignment(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(rfm, assignment, centers) for the stored cluster centres."""
-    rfm = _rfm(spark, data_dir)
-    centers = _centers(spark, data_dir)
-    assignment = S.assign_clusters(rfm, S.collect_centers(centers), S.fit_scaling(rfm))
-    return rfm, assignment, centers
+def _labeled_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM with cluster, distance and proxy label of the stored cluster centres."""
+    return S.labeled_rfm(_rfm(spark, data_dir), _centers(spark, data_dir))
 
 
 def assign_rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest stored RFM centre of every customer, in standardised units."""
-    return given_center_assignment(spark, data_dir)[1]
+    return S.assigned(_labeled_rfm(spark, data_dir))
 
 
 # Standardisation over customers with a valid latest time, and the nearest
@@ -79,8 +76,7 @@ SELECT CustomerId, cluster, distance FROM assignment
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and mean RFM of the customers assigned to each stored centre."""
-    rfm, assignment, centers = given_center_assignment(spark, data_dir)
-    return S.cluster_profile(rfm, assignment, centers)
+    return S.cluster_profile(_labeled_rfm(spark, data_dir), _centers(spark, data_dir))
 
 
 CLUSTER_PROFILE_SQL = PREPARED_TRANSACTIONS_SQL + ASSIGNMENT_CTE + """
@@ -108,15 +104,9 @@ SELECT cluster FROM ranked_centers ORDER BY rank_sum, recency DESC, cluster LIMI
 """
 
 
-def proxy_labels_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(rfm, labels) from the stored centres."""
-    rfm = _rfm(spark, data_dir)
-    return rfm, S.proxy_labels(rfm, _centers(spark, data_dir))
-
-
 def proxy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-risk proxy label of every customer from the stored centres."""
-    return proxy_labels_frame(spark, data_dir)[1]
+    return S.proxy_labels(_rfm(spark, data_dir), _centers(spark, data_dir))
 
 
 PROXY_LABELS_SQL = PREPARED_TRANSACTIONS_SQL + ASSIGNMENT_CTE + """
@@ -150,8 +140,7 @@ ORDER BY share DESC, is_high_risk
 
 def rfm_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean RFM per proxy label value."""
-    rfm, labels = proxy_labels_frame(spark, data_dir)
-    return S.rfm_by_risk(labels, rfm)
+    return S.rfm_by_risk(_labeled_rfm(spark, data_dir))
 
 
 RFM_BY_RISK_SQL = PREPARED_TRANSACTIONS_SQL + ASSIGNMENT_CTE + """
@@ -166,14 +155,14 @@ def rfm_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three RFM segments fitted with k-means (10 seeded starts, seed 42)."""
     rfm = _rfm(spark, data_dir)
     seg = fit_rfm_kmeans(rfm)
-    return seg.assign(rfm).select("CustomerId", "cluster")
+    return S.assigned(seg.with_clusters(rfm)).select("CustomerId", "cluster")
 
 
 def rfm_kmeans_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted RFM centres in original units with their sizes."""
     rfm = _rfm(spark, data_dir)
     seg = fit_rfm_kmeans(rfm)
-    members = seg.assign(rfm).join(rfm, "CustomerId")
+    members = S.segmentable(seg.with_clusters(rfm))
     return members.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("customers"),
         *[F.avg(F.col(c).cast("double")).alias(c) for c in S.RFM],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import logging
 import uuid
@@ -22,7 +23,7 @@ from riskbeam.operators.sampling import stratified_split as split_customers
 from riskbeam.plans.features import customer_table, fit_selected_features, selected_features
 from riskbeam.session import job_output
 from riskbeam.sources.sinks import append_table, overwrite_table
-from riskbeam.sources.tables import read_table
+from riskbeam.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -41,15 +42,12 @@ def given_center_labels(spark: SparkSession, data_dir: str, customers: DataFrame
 
 
 def kmeans_labels(customers: DataFrame):
-    """(labels, segmentation) from k-means segments fitted on the customers' RFM.
+    """(customers with cluster and label, segmentation) from k-means on their RFM.
 
     The high-risk segment is picked from the segments' mean RFM.
     """
-    rfm = customers.select(KEY, *RFM)
-    seg = fit_rfm_kmeans(rfm)
-    assignment = seg.assign(rfm)
-    labels = S.label_customers(rfm, assignment, S.pick_high_risk(seg.centers_rfm()))
-    return labels, seg, assignment
+    seg = fit_rfm_kmeans(customers.select(KEY, *RFM))
+    return S.label_customers(seg.with_clusters(customers), S.pick_high_risk(seg.centers_rfm())), seg
 
 
 def _split_of(labels: DataFrame) -> DataFrame:
@@ -144,29 +142,30 @@ def build_labeled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     label and the segment centroids in RFM units.
     """
     customers = customer_table(spark, data_dir)
-    labels, seg, assignment = kmeans_labels(customers)
-    rfm = customers.select(KEY, *RFM)
+    labels, seg = kmeans_labels(customers)
     out = job_output(spark, "build_labeled_features")
-    labeled = (
-        selected_features(customers)
-        .join(rfm, KEY, "left")
-        .join(labels.select(KEY, LABEL), KEY, "left")
-    )
+    labeled = selected_features(labels, [*RFM, LABEL])
     overwrite_table(labeled, f"{out}/labeled_features")
     overwrite_table(S.label_summary(labels), f"{out}/report_label_summary")
     overwrite_table(S.label_distribution(labels), f"{out}/report_label_distribution")
-    overwrite_table(S.rfm_by_risk(labels, rfm), f"{out}/report_rfm_by_risk")
+    overwrite_table(S.rfm_by_risk(labels), f"{out}/report_rfm_by_risk")
     centroids = spark.createDataFrame(
         [(cid, *p) for cid, p in seg.centers_rfm()], "cluster int, recency double, frequency double, monetary double"
     )
     overwrite_table(centroids, f"{out}/report_centroids")
-    result = rfm.join(labels.select(KEY, LABEL), KEY, "left").select(KEY, "recency", "frequency", "monetary", LABEL)
+    result = labels.select(KEY, "recency", "frequency", "monetary", LABEL)
     return overwrite_table(result, f"{out}/labels")
 
 
 # ------------------------------------------------------------ full training
 
 
+def model_registry(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the model versions trained on one transaction table."""
+    source = hashlib.sha1(table_path(data_dir, "transactions").encode()).hexdigest()[:12]
+    return f"{job_output(spark, 'train_risk_models')}/models/source-{source}"
+
+
 def train_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label, split, tune three families, evaluate, log, and keep the best model.
 
@@ -177,7 +176,7 @@ def train_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
     parameters, CV AUC and test metrics.
     """
     customers = customer_table(spark, data_dir)
-    labels, _, _ = kmeans_labels(customers)
+    labels, _ = kmeans_labels(customers)
     labels = labels.where(F.col(LABEL).isNotNull())
     prep, keep = fit_selected_features(customers)
     prepared_exprs = prep.expressions()
@@ -230,17 +229,18 @@ def train_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
     roc = M.roc_curve(preds.withColumn("run_id", F.lit(0).cast("long"))).drop("run_id").withColumn("run", F.lit(run_id))
     overwrite_table(roc, f"{out}/roc/run={run_id}")
     if best_family is not None:
-        registry = f"{out}/models"
+        registry = model_registry(spark, data_dir)
         version = max(ML.saved_versions(spark, registry), default=0) + 1
         target = f"{registry}/version={version}"
         pipeline = ML.scoring_pipeline(
             data, results[best_family].model, internal_names, before=[prep.sql_stage(keep=list(keep))]
         )
         ML.save_model(pipeline, registry, version)
+        model_inputs = {*AGGREGATE_COLUMNS, *RFM} - {KEY}
         signature = {
             "family": best_family,
             "params": results[best_family].best.label,
-            "inputs": [c for c in AGGREGATE_COLUMNS if c != KEY] + RFM,
+            "inputs": {f.name: f.dataType.simpleString() for f in customers.schema.fields if f.name in model_inputs},
             "features": [internal_names[c] for c in data.features],
             "input_columns": data.features,
             "scaling": {"means": data.scaling.means, "stds": data.scaling.stds},

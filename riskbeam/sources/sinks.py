@@ -19,7 +19,7 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def overwrite_csv(df: DataFrame, path: str) -> None:
+def overwrite_csv(df: DataFrame, path: str, null_token: str = "") -> None:
     """Write ``df`` as headered CSV, replacing earlier output (for spreadsheet users).
 
     Leading and trailing spaces are kept, so padded identifiers survive.
@@ -27,8 +27,11 @@ def overwrite_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("nullValue", null_token)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("quote", '"')
+        .option("escape", '"')
         .csv(path)
     )
 

@@ -32,6 +32,7 @@ SCHEMAS: dict[str, str] = {
         "model_version bigint, term string, center double, scale double, weight double, "
         "created_at timestamp_ntz"
     ),
+    "training_snapshots": "snapshot_id bigint, taken_at timestamp_ntz, feature string, mean double, deviation double",
     "cluster_centers": "cluster int, recency double, frequency double, monetary double",
     "holdout_predictions": (
         "run_id bigint, model_family string, CustomerId bigint, is_high_risk int, "
@@ -40,7 +41,10 @@ SCHEMAS: dict[str, str] = {
 }
 
 # Text a CSV export uses for a missing value (read as NULL before casting).
-CSV_NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "<NA>", "n/a"]
+CSV_NULL_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+]
 
 # Below this many rows a load is flagged as small.
 SMALL_INPUT_ROWS = 1_000_000
@@ -76,7 +80,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     if not _path_exists(spark, path):
         raise FileNotFoundError(f"input table '{name}' not found at {path}")
     schema = StructType.fromDDL(SCHEMAS[name])
-    raw = spark.read.option("header", True).csv(path)
+    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     cols = []
     for field in schema.fields:
         if field.name in raw.columns:

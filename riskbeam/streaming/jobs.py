@@ -71,9 +71,13 @@ def stream_paths(spark: SparkSession, job: str, source: str) -> StreamPaths:
 def read_table_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None):
     """Stream the Parquet files of table ``name`` inside ``source_dir``.
 
-    ``source_dir`` may hold the table as ``<name>.parquet`` (file or folder)
-    beside other tables; only that table's files are picked up.
+    A table stored as a folder of part files is streamed as that folder; a
+    single file ``<name>.parquet`` is picked out of the tables beside it.
     """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return read_folder_stream(spark, table_path(source_dir, name), name, max_files_per_trigger)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -371,7 +375,7 @@ def aggregates_from_state(state: DataFrame) -> DataFrame:
         .agg(
             *[
                 (
-                    F.sum(F.when(F.col("kind") == c, F.col("n") * F.col("value_rows")))
+                    F.sum(F.when(F.col("kind") == c, F.col("n").cast("double") * F.col("value_rows")))
                     / F.sum(F.when(F.col("kind") == c, F.col("n")))
                 ).alias(f"{c}_mean_freq")
                 for c in ("ProductId", "ProviderId")

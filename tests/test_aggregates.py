@@ -86,9 +86,14 @@ def test_recency_can_be_negative(spark, edge):
     assert got[1]["recency"] == -2
 
 
-def test_frequency_shuffle_path_matches_broadcast(edge):
+def test_frequency_shuffle_path_matches_broadcast(spark, edge):
     broadcast = sorted(mean_frequency(edge).collect())
-    shuffled = sorted(mean_frequency(edge, max_broadcast_rows=0).collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sorted(mean_frequency(edge).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert broadcast == shuffled
 
 

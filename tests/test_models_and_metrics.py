@@ -62,8 +62,7 @@ def test_median_and_standardize_example(spark):
     )
     med = P.exact_medians(df, ["a"]).first()["median"]
     assert med == 2.5
-    filled = df.select("CustomerId", F.coalesce("a", F.lit(med)).alias("a"))
-    scaler = P.fit_standardizer(filled, ["a"])
+    scaler = P.fit_standardizer(df, ["a"], {"a": med})
     assert scaler.means[0] == pytest.approx(3.7)
     assert scaler.stds[0] == pytest.approx(3.218695, abs=1e-6)
 
@@ -120,7 +119,7 @@ def test_kmeans_is_a_fixed_point(spark):
                      centre[2] + rng.gauss(0, 0.5)))
     rfm = spark.createDataFrame(rows, "CustomerId long, recency long, frequency long, monetary double")
     seg = fit_rfm_kmeans(rfm, starts=3)
-    assignment = {r["CustomerId"]: r["cluster"] for r in seg.assign(rfm).collect()}
+    assignment = {r["CustomerId"]: r["cluster"] for r in seg.with_clusters(rfm).collect()}
     assert set(assignment.values()) == {0, 1, 2}
     scaled = {r[0]: seg.scaling.scale_point((r[1], r[2], r[3])) for r in rows}
     means = {}
