@@ -7,7 +7,7 @@ passages have equal anchors wherever they stand, and about one position in
 fourteen is one. Tasks turn batches of documents into sorted arrays, cut by
 hash range. For each range, a family of levels takes up batch after batch:
 two levels of equal size merge into one of twice the size, so every entry is
-merged a logarithmic number of times. Scanning a batch against the levels
+merged a logarithmic number of times. Scanning the batches against the levels
 tells which stretches an earlier document holds in full, and which ones only
 share their anchor and need their 50-byte strings compared one by one.
 """
@@ -30,7 +30,7 @@ RUNS_PER_PASSAGE = PASSAGE - RUN + 1
 #: Text bytes whose anchors make up one hash range, and the fewest ranges.
 RANGE_BYTES, RANGES = 1 << 25, 32
 #: Text bytes of one batch.
-BATCH_BYTES = 1 << 24
+BATCH_BYTES = 1 << 23
 BASE = 0x5851F42D4C957F2D
 
 #: An anchor: hash of its run, hash of all passages it stands for, document (by
@@ -110,16 +110,22 @@ class Levels:
             batch = _first_ids(np.concatenate([self.levels.pop(), batch]))
         self.levels.append(batch)
 
-    def scan(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each entry's stretch is in an earlier document, and whether other stretches share its run."""
-        earlier, shared = np.zeros(len(batch), bool), np.zeros(len(batch), bool)
-        for level in self.levels:
-            low, high = (np.searchsorted(level["run"], batch["run"], side) for side in ("left", "right"))
-            at = _find_stretch(level, batch, low, high)
-            hit = at >= 0
-            earlier[hit] |= level["id"][at[hit]] < batch["id"][hit]
-            shared |= high - low > hit
-        return earlier, shared & ~earlier
+    def closed(self) -> np.ndarray:
+        """All levels as one, once the last batch is in."""
+        return _first_ids(np.concatenate(self.levels))
+
+
+def scan(level: np.ndarray, batch: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether an earlier document has each entry's stretch, and whether only others' stretches share its run.
+
+    ``changes`` counts the changes of id along the level: they tell whether a
+    run has entries of several documents.
+    """
+    low, high = (np.searchsorted(level["run"], batch["run"], side) for side in ("left", "right"))
+    at = _find_stretch(level, batch, low, high)
+    earlier = (at >= 0) & (level["id"][at] < batch["id"])
+    shared = (level["id"][low] != batch["id"]) | (changes[low] != changes[high - 1])
+    return earlier, shared & ~earlier
 
 
 def _find_stretch(level: np.ndarray, batch: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -137,6 +143,13 @@ def _find_stretch(level: np.ndarray, batch: np.ndarray, low: np.ndarray, high: n
     return found
 
 
+def _slices(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, so that a task holds few texts at once."""
+    for batch in rows:
+        for at in range(0, batch.num_rows, 256):
+            yield batch.slice(at, 256)
+
+
 def _batches(rows: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
     """Sorted anchor arrays of batches of documents, one row for each hash range.
 
@@ -181,9 +194,12 @@ def _settle(group: pd.DataFrame, ranges: int) -> pd.DataFrame:
         batches.append((keys, entries, own))
         if not settled:
             levels.add(own)
+    if not settled:
+        level = levels.closed()
+        changes = np.cumsum(np.append(0, level["id"][1:] != level["id"][:-1]))
     out = []
     for keys, entries, own in batches:
-        known, open_ = (np.ones(len(own), bool), np.zeros(len(own), bool)) if settled else levels.scan(own)
+        known, open_ = (np.ones(len(own), bool), np.zeros(len(own), bool)) if settled else scan(level, own, changes)
         order = np.flatnonzero(known | open_)
         order = order[np.argsort(entries["doc"][order], kind="stable")]
         docs, firsts = np.unique(entries["doc"][order], return_index=True)
@@ -205,7 +221,7 @@ def _starts(stretches: bytes) -> np.ndarray:
 
 
 def _passage_hashes(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in rows:
+    for batch in _slices(rows):
         for i in range(batch.num_rows):
             starts = _starts(b"".join(batch.column(3)[i].as_py()))
             hashes = Hashes(batch.column(2)[i].as_buffer().to_pybytes()).of(starts, starts + PASSAGE)
@@ -214,7 +230,7 @@ def _passage_hashes(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _removed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in rows:
+    for batch in _slices(rows):
         spans = []
         for text, known, starts in zip(batch.column(2), batch.column(3).to_pylist(), batch.column(4).to_pylist()):
             length = len(text.as_buffer())
