@@ -126,14 +126,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     groups = prints.groupBy(*key).agg(F.count("*").alias("n"), F.min(F.struct("id", "row")).alias("first"))
     members = prints.join(groups.where("n > 1"), key).select("id", "row", *key, "first").distinct()
-    at = F.posexplode(F.transform(F.sequence(F.lit(0), F.floor(F.length("squeezed") / COMPARE_CHARS).cast("int")),
-                                  lambda i: F.substring(F.col("squeezed"), i * COMPARE_CHARS + 1, F.lit(COMPARE_CHARS))))
+    steps = F.sequence(F.lit(0), F.floor(F.length("squeezed") / COMPARE_CHARS).cast("int"))
+    chunk = F.transform(steps, lambda i: F.substring("squeezed", i * COMPARE_CHARS + 1, F.lit(COMPARE_CHARS)))
     known = members.withColumnsRenamed({"id": "member_id", "row": "member_row"})
     same_row = rows["id"].eqNullSafe(known["member_id"]) & (rows["row"] == known["member_row"])
-    chunks = (
-        known.join(rows.dropDuplicates(["id", "row"]), same_row)
-        .select(*key, "member_id", "member_row", "first", _squeezed(F.col("text")).alias("squeezed"))
-        .select(*key, "member_id", "member_row", "first", at.alias("step", "chunk"))
+    texts = known.join(rows, same_row).dropDuplicates(["member_id", "member_row"])
+    chunks = saved(
+        texts.select(*key, "member_id", "member_row", "first", _squeezed(F.col("text")).alias("squeezed")).select(
+            *key, "member_id", "member_row", "first", F.posexplode(chunk).alias("step", "chunk")
+        ),
+        "compared-texts",
     )
     is_first = F.struct("member_id", "member_row").eqNullSafe(F.struct("first.id", "first.row"))
     model = chunks.where(is_first).select(*key, "step", F.col("chunk").alias("model"))
