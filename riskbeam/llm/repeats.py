@@ -9,7 +9,8 @@ hash range. For each range, a family of levels takes up batch after batch:
 two levels of equal size merge into one of twice the size, so every entry is
 merged a logarithmic number of times. Scanning the batches against the levels
 tells which stretches an earlier document holds in full, and which ones only
-share their anchor and need their 50-byte strings compared one by one.
+share their anchor. The 50-byte strings of the latter are hashed one by one and
+go through levels of their own.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +27,15 @@ from riskbeam.llm.common import corpus_table, id_and_text, portions, saved
 PASSAGE = 50
 RUN = 24
 RUNS_PER_PASSAGE = PASSAGE - RUN + 1
-#: Text bytes whose anchors make up one hash range, and the fewest ranges.
-RANGE_BYTES, RANGES = 1 << 25, 32
-#: Text bytes of one batch.
-BATCH_BYTES = 1 << 23
+#: Entries of one hash range, about, and the fewest ranges.
+RANGE_ENTRIES, RANGES = 1 << 21, 32
+#: Text bytes of one batch, and of one step when texts are hashed.
+BATCH_BYTES, STEP_BYTES = 1 << 23, 1 << 16
 BASE = 0x5851F42D4C957F2D
 
 #: An anchor: hash of its run, hash of all passages it stands for, document (by
-#: place in the batch), start of the first such passage and their number.
+#: place in the batch), start of the first such passage and their number. Passages
+#: that are compared one by one have their own hash in both places.
 ENTRY = np.dtype([("run", "<u8"), ("stretch", "<u8"), ("doc", "<u4"), ("start", "<u4"), ("n", "<u1")])
 #: Passages that begin at ``start`` and the ``n - 1`` bytes after.
 STRETCH = np.dtype([("start", "<u4"), ("n", "<u1")])
@@ -71,25 +72,54 @@ class Hashes:
         return _mixed((self.sums[end] - self.sums[start]) * self.down[start])
 
 
-def anchors(data: bytes) -> np.ndarray:
-    """The anchors of all passages of one text, in order."""
-    count = len(data) - PASSAGE + 1
-    if count < 1:
+def _least_of_windows(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest value of each ``width`` neighbours, from windows of doubled width."""
+    least, reach = values, 1
+    while reach < width:
+        step = min(reach, width - reach)
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    return least
+
+
+def anchors(texts: list[bytes]) -> np.ndarray:
+    """The anchors of all passages of some texts, in order."""
+    data = b"".join(texts)
+    ends = np.cumsum([len(t) for t in texts])
+    if len(data) < PASSAGE:
         return np.zeros(0, ENTRY)
     hashes = Hashes(data)
     places = np.arange(len(data) - RUN + 1)
     runs = hashes.of(places, places + RUN)
-    at = np.arange(count) + np.lib.stride_tricks.sliding_window_view(runs, RUNS_PER_PASSAGE).argmin(axis=1)
-    first = np.flatnonzero(np.diff(at, prepend=-1))
-    n = np.diff(np.append(first, count))
+    least = _least_of_windows(runs, RUNS_PER_PASSAGE)
+    # A passage has a new anchor if its smallest hash differs or the one before began with its anchor.
+    new = np.ones(len(least), bool)
+    new[1:] = (least[1:] != least[:-1]) | (runs[: len(least) - 1] == least[:-1])
+    # Passages end where their text does, and the next ones begin with the next text.
+    for end in ends[:-1].tolist():
+        new[max(0, end - PASSAGE + 1) : end + 1] = True
+    first = np.flatnonzero(new)
+    n = np.diff(np.append(first, len(least)))
+    doc = np.searchsorted(ends, first, "right")
+    inside = first + PASSAGE <= ends[doc]
+    first, n, doc = first[inside], n[inside], doc[inside]
+    at = first + np.lib.stride_tricks.sliding_window_view(runs, RUNS_PER_PASSAGE)[first].argmin(axis=1)
     found = np.empty(len(first), ENTRY)
-    found["run"], found["start"], found["n"] = runs[at[first]], first, n
+    found["run"], found["doc"], found["n"] = runs[at], doc, n
+    found["start"] = first - (ends[doc] - np.array([len(t) for t in texts])[doc])
     # Equal runs with equal text around them, at the same distance, stand for equal passages.
-    shift = ((at[first] - first) * 64 + n).astype(np.uint64)
+    shift = ((at - first) * 64 + n).astype(np.uint64)
     found["stretch"] = _mixed(hashes.of(first, first + n + PASSAGE - 1) + shift)
     return found
 
 
+def passages(text: bytes, starts: np.ndarray) -> np.ndarray:
+    """Entries for the single passages of a text that begin at ``starts``."""
+    found = np.zeros(len(starts), ENTRY)
+    found["run"] = found["stretch"] = Hashes(text).of(starts, starts + PASSAGE)
+    found["start"], found["n"] = starts, 1
+    return found
+
+
 def _first_ids(entries: np.ndarray) -> np.ndarray:
     """Sorted entries with one row for each stretch, of the smallest id."""
     entries = entries[np.lexsort((entries["id"], entries["stretch"], entries["run"]))]
@@ -143,29 +173,28 @@ def _find_stretch(level: np.ndarray, batch: np.ndarray, low: np.ndarray, high: n
     return found
 
 
-def _slices(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Few rows at a time, so that a task holds few texts at once."""
-    for batch in rows:
-        for at in range(0, batch.num_rows, 256):
-            yield batch.slice(at, 256)
-
-
 def _batches(rows: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
-    """Sorted anchor arrays of batches of documents, one row for each hash range.
+    """Sorted arrays of the entries of batches of documents, one row for each hash range.
 
-    Stretches that an earlier document of the same batch has are settled here
-    and go to ranges of their own, so a passage in very many documents reaches
-    the range of its anchor once for each batch.
+    ``rows`` have an id, a row hash, a text, and the stretches to compare one by
+    one if it isn't the anchors that are wanted. What an earlier document of the
+    same batch has is settled here and goes to ranges of its own, so a passage in
+    very many documents reaches its hash range once for each batch.
     """
     names = ["hash_range", "ids", "entries"]
     for batch in rows:
         texts = [t.as_buffer().to_pybytes() for t in batch.column(2)]
         keys = np.stack([np.asarray(batch.column(i), np.int64) for i in (0, 1)], axis=1)
-        for a, b in portions(texts, BATCH_BYTES):
-            found = [anchors(t) for t in texts[a:b]]
-            for i, own in enumerate(found):
-                own["doc"] = i
-            entries = np.concatenate(found)
+        single = batch.num_columns > 3
+        # Single passages are many times the anchors.
+        for a, b in portions(texts, BATCH_BYTES // 8 if single else BATCH_BYTES):
+            if single:
+                steps = [(i, passages(texts[i], _starts(b"".join(batch.column(3)[i].as_py())))) for i in range(a, b)]
+            else:
+                steps = [(a + i, anchors(texts[a + i : a + j])) for i, j in portions(texts[a:b], STEP_BYTES)]
+            for first, own in steps:
+                own["doc"] += first - a
+            entries = np.concatenate([own for _, own in steps])
             ids = keys[a:b, 0][entries["doc"]]
             order = np.lexsort((ids, entries["stretch"]))
             entries, ids = entries[order], ids[order]
@@ -173,22 +202,26 @@ def _batches(rows: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordB
             least = np.repeat(ids[group], np.diff(np.append(group, len(ids))))
             known, entries = entries[least < ids], entries[least == ids]
             number = (entries["run"] % np.uint64(ranges)).astype(np.int64)
-            parts = [(r, entries[number == r]) for r in np.unique(number)]
-            parts.append((ranges + int(keys[a, 1] % ranges), known))
+            entries = entries[np.argsort(number, kind="stable")]
+            counts = np.bincount(number, minlength=ranges)
+            parts = [*enumerate(np.split(entries, np.cumsum(counts)[:-1])), (ranges + int(keys[a, 1] % ranges), known)]
             for r, part in parts:
                 if len(part):
                     docs, part["doc"] = np.unique(part["doc"], return_inverse=True)
-                    columns = [pa.array([x]) for x in (int(r), keys[a:b][docs].tobytes(), part.tobytes())]
+                    columns = [pa.array([x]) for x in (r, keys[a:b][docs].tobytes(), part.tobytes())]
                     yield pa.RecordBatch.from_arrays(columns, names)
 
 
-def _settle(group: pd.DataFrame, ranges: int) -> pd.DataFrame:
-    """Per document: stretches an earlier one has, and stretches still to compare."""
-    settled = group["hash_range"].iloc[0] >= ranges
+SETTLED = pa.schema([("id", pa.int64()), ("row", pa.int64()), ("known", pa.bool_()), ("stretches", pa.binary())])
+
+
+def _settle(group: pa.Table, ranges: int) -> pa.Table:
+    """Per document: stretches an earlier one has, and (``known`` is false) stretches still to compare."""
+    settled = group["hash_range"][0].as_py() >= ranges
     batches = []
     levels = Levels()
     for ids, entries in zip(group["ids"], group["entries"]):
-        keys, entries = np.frombuffer(ids, "<i8").reshape(-1, 2), np.frombuffer(entries, ENTRY)
+        keys, entries = np.frombuffer(ids.as_buffer(), "<i8").reshape(-1, 2), np.frombuffer(entries.as_buffer(), ENTRY)
         own = np.empty(len(entries), LEVEL)
         own["run"], own["stretch"], own["id"] = entries["run"], entries["stretch"], keys[entries["doc"], 0]
         batches.append((keys, entries, own))
@@ -200,17 +233,22 @@ def _settle(group: pd.DataFrame, ranges: int) -> pd.DataFrame:
     out = []
     for keys, entries, own in batches:
         known, open_ = (np.ones(len(own), bool), np.zeros(len(own), bool)) if settled else scan(level, own, changes)
-        order = np.flatnonzero(known | open_)
-        order = order[np.argsort(entries["doc"][order], kind="stable")]
-        docs, firsts = np.unique(entries["doc"][order], return_index=True)
-        for doc, rows in zip(docs, np.split(order, firsts[1:])):
-            parts = []
-            for chosen in (rows[known[rows]], rows[open_[rows]]):
-                part = np.empty(len(chosen), STRETCH)
-                part["start"], part["n"] = entries["start"][chosen], entries["n"][chosen]
-                parts.append(part.tobytes())
-            out.append((*map(int, keys[doc]), *parts))
-    return pd.DataFrame(out, columns=["id", "row", "known", "open"])
+        open_ &= own["run"] != own["stretch"]  # single passages leave nothing to compare
+        for flag, chosen in ((True, entries[known]), (False, entries[open_])):
+            out.append(_by_document(keys, chosen, flag))
+    return pa.Table.from_batches(out, SETTLED)
+
+
+def _by_document(keys: np.ndarray, entries: np.ndarray, known: bool) -> pa.RecordBatch:
+    """The entries' stretches, one row for each document."""
+    entries = entries[np.argsort(entries["doc"], kind="stable")]
+    docs, firsts = np.unique(entries["doc"], return_index=True)
+    part = np.empty(len(entries), STRETCH)
+    part["start"], part["n"] = entries["start"], entries["n"]
+    ends = (np.append(firsts, len(entries)) * STRETCH.itemsize).astype(np.int32)
+    stretches = pa.Array.from_buffers(pa.binary(), len(docs), [None, pa.py_buffer(ends), pa.py_buffer(part.tobytes())])
+    columns = [pa.array(keys[docs, 0]), pa.array(keys[docs, 1]), pa.array(np.full(len(docs), known)), stretches]
+    return pa.RecordBatch.from_arrays(columns, schema=SETTLED)
 
 
 def _starts(stretches: bytes) -> np.ndarray:
@@ -220,36 +258,41 @@ def _starts(stretches: bytes) -> np.ndarray:
     return np.repeat(found["start"].astype(np.int64) - np.cumsum(n) + n, n) + np.arange(n.sum())
 
 
-def _passage_hashes(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _slices(rows):
-        for i in range(batch.num_rows):
-            starts = _starts(b"".join(batch.column(3)[i].as_py()))
-            hashes = Hashes(batch.column(2)[i].as_buffer().to_pybytes()).of(starts, starts + PASSAGE)
-            same = [pa.array(np.full(len(starts), batch.column(k)[i].as_py())) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*same, pa.array(hashes.view(np.int64)), pa.array(starts)], ["id", "row", "hash", "start"])
+def covered(stretches: bytes) -> list[tuple[int, int]]:
+    """Start and end of the maximal runs of bytes that the stretches' passages cover."""
+    found = np.sort(np.frombuffer(stretches, STRETCH), order="start")
+    if not len(found):
+        return []
+    starts = found["start"].astype(np.int64)
+    reach = np.maximum.accumulate(starts + found["n"] + PASSAGE - 1)
+    gaps = np.flatnonzero(starts[1:] > reach[:-1])
+    return list(zip(starts[np.append(0, gaps + 1)].tolist(), reach[np.append(gaps, len(found) - 1)].tolist()))
 
 
 def _removed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _slices(rows):
-        spans = []
-        for text, known, starts in zip(batch.column(2), batch.column(3).to_pylist(), batch.column(4).to_pylist()):
-            length = len(text.as_buffer())
-            edges = np.zeros(length + 1, np.int32)
-            all_starts = np.concatenate([_starts(b"".join(known or [])), np.array(starts or [], np.int64)])
-            np.add.at(edges, all_starts, 1)
-            np.add.at(edges, all_starts + PASSAGE, -1)
-            covered = np.diff((np.cumsum(edges) > 0).astype(np.int8), prepend=0, append=0)
-            begins, ends = np.flatnonzero(covered == 1), np.flatnonzero(covered == -1)
-            spans.append([{"start": int(a), "end": int(b)} for a, b in zip(begins, ends)])
-        kept = []
-        for text, own in zip(batch.column(2), spans):
-            data, at, parts = text.as_buffer().to_pybytes(), 0, []
-            for span in own:
-                parts.append(data[at : span["start"]])
-                at = span["end"]
-            kept.append(b"".join([*parts, data[at:]]))
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind), pa.array(kept, pa.binary())], ["id", "removed", "kept"])
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    for whole in rows:
+        for first in range(0, whole.num_rows, 256):  # few rows at a time, so that a task holds few texts at once
+            batch = whole.slice(first, 256)
+            spans, kept = [], []
+            for text, known in zip(batch.column(2), batch.column(3).to_pylist()):
+                data, at, parts = text.as_buffer().to_pybytes(), 0, []
+                own = covered(b"".join(known or []))
+                for start, end in own:
+                    parts.append(data[at:start])
+                    at = end
+                spans.append([{"start": a, "end": b} for a, b in own])
+                kept.append(b"".join([*parts, data[at:]]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind), pa.array(kept, pa.binary())], ["id", "removed", "kept"])
+
+
+def _settled(rows: DataFrame, entries: int) -> DataFrame:
+    """Compare the rows' anchors or single passages, of which there are about ``entries``."""
+    ranges = max(RANGES, -(-entries // RANGE_ENTRIES))
+    arrays = rows.mapInArrow(lambda it: _batches(it, ranges), "hash_range bigint, ids binary, entries binary")
+    return arrays.groupBy("hash_range").applyInArrow(
+        lambda group: _settle(group, ranges), "id bigint, row bigint, known boolean, stretches binary"
+    )
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -265,22 +308,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = texts.select(F.col("id").cast("long").alias("id"), F.xxhash64("text").alias("row"), F.col("text").cast("binary").alias("text"))
     named = rows.where("id is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(RANGES, -(-size // RANGE_BYTES))
-
-    arrays = named.mapInArrow(lambda it: _batches(it, ranges), "hash_range bigint, ids binary, entries binary")
-    settled = arrays.groupBy("hash_range").applyInPandas(
-        lambda group: _settle(group, ranges), "id bigint, row bigint, known binary, open binary"
-    )
-    by_doc = saved(settled.groupBy("id", "row").agg(F.collect_list("known").alias("known"), F.collect_list("open").alias("open")), "stretches")
+    of = lambda known: F.collect_list(F.when(F.col("known") == known, F.col("stretches")))
+    by_anchor = _settled(named, 2 * size // (RUNS_PER_PASSAGE + 1))
+    by_doc = saved(by_anchor.groupBy("id", "row").agg(of(True).alias("known"), of(False).alias("open")), "stretches")
 
-    unsure = by_doc.where(F.exists("open", lambda b: F.octet_length(b) > 0)).select("id", "row", "open")
+    unsure = by_doc.where(F.size("open") > 0).select("id", "row", "open")
+    n_open = F.aggregate("open", F.lit(0).cast("long"), lambda n, b: n + F.octet_length(b)) / STRETCH.itemsize
+    most = int(unsure.agg(F.sum(n_open)).first()[0] or 0) * RUNS_PER_PASSAGE
     distinct = named.join(unsure, ["id", "row"]).dropDuplicates(["id", "row"]).select("id", "row", "text", "open")
-    passages = saved(distinct.mapInArrow(_passage_hashes, "id bigint, row bigint, hash bigint, start bigint"), "passages")
-    first = passages.groupBy("hash").agg(F.min("id").alias("first"))
-    repeated = passages.join(first, "hash").where("first < id").groupBy("id", "row").agg(F.collect_list("start").alias("starts"))
+    one_by_one = _settled(distinct, most).select("id", "row", "stretches")
 
-    covers = by_doc.select("id", "row", "known").join(repeated, ["id", "row"], "left")
-    whole = rows.join(covers, ["id", "row"], "left").select("id", "row", "text", "known", "starts")
+    known = by_doc.select("id", "row", F.explode("known").alias("stretches")).union(one_by_one)
+    covers = known.groupBy("id", "row").agg(F.collect_list("stretches").alias("known"))
+    whole = rows.join(covers, ["id", "row"], "left").select("id", "row", "text", "known")
     spans = "array<struct<start: bigint, end: bigint>>"
     return whole.mapInArrow(_removed, f"id bigint, removed {spans}, kept binary").withColumnRenamed("id", id_col)
 
