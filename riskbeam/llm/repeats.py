@@ -304,8 +304,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     documents. Rows of equal id don't affect each other. Rows without an id lose
     nothing and count as no one's earlier document; missing texts are empty.
     """
-    texts = id_and_text(docs, id_col, text_col)
-    rows = texts.select(F.col("id").cast("long").alias("id"), F.xxhash64("text").alias("row"), F.col("text").cast("binary").alias("text"))
+    texts = id_and_text(docs.withColumn(id_col, F.col(f"`{id_col}`").cast("long")), id_col, text_col)
+    rows = texts.select("id", F.xxhash64("text").alias("row"), F.col("text").cast("binary").alias("text"))
     named = rows.where("id is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     of = lambda known: F.collect_list(F.when(F.col("known") == known, F.col("stretches")))
@@ -320,7 +320,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     known = by_doc.select("id", "row", F.explode("known").alias("stretches")).union(one_by_one)
     covers = known.groupBy("id", "row").agg(F.collect_list("stretches").alias("known"))
-    whole = rows.join(covers, ["id", "row"], "left").select("id", "row", "text", "known")
+    # Both joins read ``named`` alike, so the texts are shuffled once.
+    whole = named.join(covers, ["id", "row"], "left").select("id", "row", "text", "known")
+    whole = whole.union(rows.where("id is null").withColumn("known", F.lit(None).cast("array<binary>")))
     spans = "array<struct<start: bigint, end: bigint>>"
     return whole.mapInArrow(_removed, f"id bigint, removed {spans}, kept binary").withColumnRenamed("id", id_col)
 
