@@ -122,7 +122,12 @@ def passages(text: bytes, starts: np.ndarray) -> np.ndarray:
 
 def _first_ids(entries: np.ndarray) -> np.ndarray:
     """Sorted entries with one row for each stretch, of the smallest id."""
-    entries = entries[np.lexsort((entries["id"], entries["stretch"], entries["run"]))]
+    # A stable sort merges arrays that are sorted by run; only equal runs need more keys.
+    entries = entries[np.argsort(entries["run"], kind="stable")]
+    same = entries["run"][1:] == entries["run"][:-1]
+    tied = np.flatnonzero(np.append(same, False) | np.append(False, same)) if len(entries) else []
+    part = entries[tied]
+    entries[tied] = part[np.lexsort((part["id"], part["stretch"], part["run"]))]
     new = np.ones(len(entries), bool)
     new[1:] = (entries["run"][1:] != entries["run"][:-1]) | (entries["stretch"][1:] != entries["stretch"][:-1])
     return entries[new]
@@ -160,15 +165,15 @@ def scan(level: np.ndarray, batch: np.ndarray, changes: np.ndarray) -> tuple[np.
 
 def _find_stretch(level: np.ndarray, batch: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Row of each entry's stretch between ``low`` and ``high`` (a binary search of all at once), or -1."""
-    end = high.copy()
-    while (open_ := low < end).any():
-        middle = (low + end) // 2
-        below = np.zeros(len(batch), bool)
-        below[open_] = level["stretch"][middle[open_]] < batch["stretch"][open_]
-        low, end = np.where(open_ & below, middle + 1, low), np.where(open_ & ~below, middle, end)
+    low, end, todo = low.copy(), high.copy(), np.flatnonzero(low < high)
+    while len(todo):
+        middle = (low[todo] + end[todo]) // 2
+        below = level["stretch"][middle] < batch["stretch"][todo]
+        low[todo[below]], end[todo[~below]] = middle[below] + 1, middle[~below]
+        todo = todo[low[todo] < end[todo]]
+    inside = np.flatnonzero(low < high)
+    inside = inside[level["stretch"][low[inside]] == batch["stretch"][inside]]
     found = np.full(len(batch), -1)
-    inside = low < high
-    inside[inside] = level["stretch"][low[inside]] == batch["stretch"][inside]
     found[inside] = low[inside]
     return found
 
@@ -201,7 +206,8 @@ def _batches(rows: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordB
             group = np.flatnonzero(np.append(True, entries["stretch"][1:] != entries["stretch"][:-1])) if len(entries) else order
             least = np.repeat(ids[group], np.diff(np.append(group, len(ids))))
             known, entries = entries[least < ids], entries[least == ids]
-            number = (entries["run"] % np.uint64(ranges)).astype(np.int64)
+            entries = entries[np.argsort(entries["run"])]
+            number = (entries["run"] % np.uint64(ranges)).astype(np.uint16 if ranges < 1 << 16 else np.int64)
             entries = entries[np.argsort(number, kind="stable")]
             counts = np.bincount(number, minlength=ranges)
             parts = [*enumerate(np.split(entries, np.cumsum(counts)[:-1])), (ranges + int(keys[a, 1] % ranges), known)]
@@ -242,7 +248,8 @@ def _settle(group: pa.Table, ranges: int) -> pa.Table:
 def _by_document(keys: np.ndarray, entries: np.ndarray, known: bool) -> pa.RecordBatch:
     """The entries' stretches, one row for each document."""
     entries = entries[np.argsort(entries["doc"], kind="stable")]
-    docs, firsts = np.unique(entries["doc"], return_index=True)
+    firsts = np.flatnonzero(np.diff(entries["doc"].astype(np.int64), prepend=-1))
+    docs = entries["doc"][firsts]
     part = np.empty(len(entries), STRETCH)
     part["start"], part["n"] = entries["start"], entries["n"]
     ends = (np.append(firsts, len(entries)) * STRETCH.itemsize).astype(np.int32)
