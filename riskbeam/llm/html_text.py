@@ -4,7 +4,9 @@ Text that plays one role in a page sits at the same path of tags. For every
 path the text length and punctuation are added up and set against the number
 of text nodes; long, punctuated text marks content. Ratios are smoothed over
 neighbouring paths in page order and fused with those of the enclosing
-element, so that short paragraphs and headings of an article stay with it.
+element and of the enclosing article, so that short paragraphs, headings and
+lists of an article stay with it. An article of little text has a low ratio
+itself and lifts nothing.
 """
 
 from __future__ import annotations
@@ -125,11 +127,17 @@ def _close_open(stack: list[tuple[str, str, bool]], name: str) -> None:
             break
 
 
+def _enclosing(path: tuple[str, ...]) -> set[tuple[str, ...]]:
+    """Keys of the enclosing element and of the innermost article around a path."""
+    inner = max((i for i, step in enumerate(path, 1) if step.split(".")[0] in CONTENT_TAGS), default=len(path) - 1)
+    return {("*", *path[:-1]), ("*", *path[: max(0, inner)])}
+
+
 def content_paths(found: list[Block]) -> set[tuple[str, ...]]:
     """Paths whose fused ratio reaches the threshold."""
     totals: dict[tuple[str, ...], list[float]] = {}
     for block in found:
-        for path in (block.path, ("*", *block.path[:-1])):  # the path itself, and its enclosing element
+        for path in (block.path, *_enclosing(block.path)):
             total = totals.setdefault(path, [0, 0, 0])
             for i, x in enumerate((len(block.text), len(PUNCTUATION.findall(block.text)), 1)):
                 total[i] += x
@@ -138,11 +146,9 @@ def content_paths(found: list[Block]) -> set[tuple[str, ...]]:
     smooth = {
         p: (ratio[p] * 2 + sum(ratio[q] for q in order[max(0, i - 1) : i + 2] if q[:-1] == p[:-1])) / 3 for i, p in enumerate(order)
     }
-    fused = {p: max(smooth[p], ratio["*", *p[:-1]]) for p in order}
-    named = {p for p in order if any(s.split(".")[0] in CONTENT_TAGS for s in p)}
+    fused = {p: max(smooth[p], *(ratio[q] for q in _enclosing(p))) for p in order}
     limit = THRESHOLD * max(fused.values(), default=0)
-    # An article says itself where the content is; its ratios only matter without one.
-    return named or {p for p in order if fused[p] >= limit}
+    return {p for p in order if fused[p] >= limit}
 
 
 def main_text(page: str) -> str:

@@ -24,6 +24,13 @@ def test_page_without_an_article_goes_by_its_ratios():
     assert main_text(page) == f"Title\n{LONG}\nShort.\n{LONG}"
 
 
+def test_teasers_in_articles_do_not_replace_the_text():
+    teasers = "".join(f"<article class=card><h3>Story {i}</h3><p>Read on</p></article>" for i in range(6))
+    page = f"<body><div class=text><h1>Title</h1><p>{LONG} {LONG}</p><p>Short.</p><p>{LONG}</p></div><div>{teasers}</div></body>"
+    assert main_text(page) == f"Title\n{LONG} {LONG}\nShort.\n{LONG}"
+    assert main_text(page.replace("<body>", "<body><main>")).startswith(f"Title\n{LONG} {LONG}\nShort.\n{LONG}")
+
+
 def test_odd_pages(spark):
     assert [main_text(p) for p in ("", " ", "<p>", "<nav>x</nav>", "<", "plain < text")] == ["", "", "", "", "<", "plain < text"]
     rows = [(1, None, 0), (2, "", 0), (2, "<article>a</article>", 0), (None, "<article>b" + "<p>c" * 20_000, 0)]
