@@ -18,7 +18,7 @@ from riskbeam.llm.common import corpus_table, saved
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Share of a host's rank that flows on over its links.
 DAMPING = 0.85
-#: Propagation ends when the ranks, which sum to 1 at most, change by less in total.
+#: Propagation ends when no host is new and every host's own rank grows by a smaller share.
 TOLERANCE = 1e-3
 #: A host is blocked when distrust makes up more than this share of its rank.
 DISTRUST_SHARE = 0.5
@@ -60,11 +60,10 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         )
         now = saved(start.union(flow).groupBy("host").agg(F.sum("rank").alias("rank")), "host-ranks")
         before = ranks.withColumnRenamed("rank", "before")
-        change = now.join(before, "host", "full").agg(
-            F.sum(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("before", F.lit(0.0))))
-        )
+        # Ranks only grow. A total over all hosts would hide the few that links reach among many seeds.
+        moving = now.join(before, "host", "left").where(F.col("before").isNull() | (F.col("rank") - F.col("before") > TOLERANCE * F.col("rank")))
         ranks = now
-        if (change.first()[0] or 0.0) < TOLERANCE:
+        if moving.isEmpty():
             return ranks
 
 

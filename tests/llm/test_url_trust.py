@@ -51,6 +51,14 @@ def test_distrust_flows_back_and_trust_forward(spark):
     )
 
 
+def test_distrust_reaches_far_hosts_among_many_blocked_ones(spark):
+    chain = ["bad0.test", "one.test", "two.test", "three.test"]
+    rows = [(f"http://bad{i}.test/spam", None) for i in range(400)]
+    rows += [(f"http://{host}/", link(to)) for to, host in zip(chain, chain[1:])]
+    got = judge(spark, rows, rules={"test/spam": "block"})
+    assert {r.verdict for r in got} == {"block"}
+
+
 def test_ranks_equal_power_iteration(spark):
     links = {("a", "b"): 0.5, ("a", "c"): 0.5, ("b", "c"): 1.0, ("c", "a"): 1.0}
     edges = spark.createDataFrame([(*k, v) for k, v in links.items()], "source string, target string, share double")
