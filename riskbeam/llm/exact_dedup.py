@@ -87,7 +87,7 @@ def _joined_parts(parts: pd.DataFrame) -> pd.DataFrame:
 
 
 def _fingerprints(rows: DataFrame) -> DataFrame:
-    """One fingerprint a row; texts above SPREAD_CHARS are spread over tasks."""
+    """One fingerprint a row; texts above SPREAD_CHARS are spread over tasks, repeated rows only once."""
     kind = rows.schema["id"].dataType.simpleString()
     keys = f"id {kind}, row bigint, n_chars int"
     short = _hash_texts(rows.where(F.col("n_chars") <= SPREAD_CHARS), keys, True)
@@ -96,11 +96,11 @@ def _fingerprints(rows: DataFrame) -> DataFrame:
     parts = (
         long.select("id", "row", "n_chars", starts, "text")
         .withColumn("text", F.substring("text", F.col("part") * SPREAD_CHARS + 1, F.lit(SPREAD_CHARS)))
-        .repartition("id", "row", "part")
+        .dropDuplicates(["id", "row", "part"])
     )
     hashed = _hash_texts(parts.select("id", "row", "n_chars", "part", "text"), f"{keys}, part int", False)
     whole = hashed.groupBy("id", "row").applyInPandas(_joined_parts, f"{keys}, h1 bigint, h2 bigint, n_bytes bigint")
-    digests = long.select("id", "row", F.sha2(_squeezed(F.col("text")), 256).alias("text_sha256")).distinct()
+    digests = long.select("id", "row", F.sha2(_squeezed(F.col("text")), 256).alias("text_sha256"))
     same = whole["id"].eqNullSafe(digests["id"]) & (whole["row"] == digests["row"])
     return short.unionByName(whole.join(digests, same).select(whole["*"], digests["text_sha256"]))
 

@@ -46,6 +46,11 @@ def test_spread_texts_hash_alike(spark, documents, monkeypatch):
     monkeypatch.setattr(exact_dedup, "SPREAD_CHARS", 1000)
     rows = list(enumerate(ROWS))
     assert result(exact_dedup.exact_duplicates(documents(rows))) == expected(rows)
+    rows += [rows[10], rows[10], (50, rows[10][1]), (51, rows[12][1])]
+    assert result(exact_dedup.exact_duplicates(documents(rows))) == expected(rows)
+    repeated = [(None, "y" * 2500), (None, "y" * 2500), (1, "y" * 2500)]
+    got = exact_dedup.exact_duplicates(documents(rows + repeated)).collect()
+    assert len(got) == len(rows) + 3 and [r.group_size for r in got if r.doc_id is None] == [3, 3]
 
 
 def test_repeated_rows_and_missing_ids(documents):
