@@ -3,7 +3,9 @@
 A seed hashes the words at fixed positions of a short window and ignores the
 positions between them, so a replaced word there doesn't hide a passage.
 Where a document and a benchmark item share a seed, the whole item is laid
-over the document at that place and the equal words are counted.
+over the document at that place and the equal words are counted. Short items
+have seeds of fewer words, so that every item keeps a seed wherever its
+replaced words stand. In scripts without spaces, every character is a word.
 """
 
 from __future__ import annotations
@@ -13,32 +15,46 @@ from pyspark.sql import functions as F
 
 from riskbeam.llm.common import corpus_table
 
-#: Word positions of each mask: five words count, the gaps between are ignored.
-MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 5, 6), (0, 2, 3, 4, 6))
-SPAN = 1 + max(max(m) for m in MASKS)
+#: Word positions that count in each mask, and the fewest and most words of the items it serves. Whichever
+#: fifth of an item's words is replaced, one of its masks fits between them; up to four words must all be equal.
+MASKS = {
+    (0,): (1, 1),
+    (0, 1): (2, 2),
+    (0, 1, 2): (3, 3),
+    (0, 1, 2, 3): (4, 12),
+    (0, 1, 3, 4): (5, 12),
+    (0, 1, 2, 4): (5, 5),
+    (0, 2, 3, 4): (5, 5),
+    (0, 1, 2, 4, 5): (13, None),
+    (0, 1, 3, 5, 6): (13, None),
+    (0, 2, 3, 4, 6): (13, None),
+}
 #: Share of an item's words that must be equal in place.
 SIMILARITY = 0.8
 #: Seeds of one broadcast (about 100 MB); more are searched for in several passes.
 BROADCAST_SEEDS = 1_000_000
-SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
+UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")) + "ー"
+WORD = rf"[{UNSPACED}]\p{{M}}*|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
 
 
 def word_hashes(text: Column) -> Column:
     """Hashes of a text's lower-case words."""
-    words = F.filter(F.split(F.lower(text), SEPARATORS), lambda w: w != "")
-    return F.transform(words, lambda w: F.xxhash64(w))
+    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
 
 
-def _seeds(words: str, at: str) -> Column:
-    """One (mask, hash) for each mask laid at a word position (from 0)."""
+def _seed(words: str, at: str, mask: tuple[int, ...]) -> Column:
+    """Hash of the mask laid at a word position (from 0), or null where it doesn't fit."""
     word = lambda offset: F.get(F.col(words), F.col(at) + offset)
-    return F.array(*(F.xxhash64(F.lit(i), *map(word, mask)) for i, mask in enumerate(MASKS)))
+    return F.when(F.col(at) + mask[-1] < F.size(words), F.xxhash64(F.lit(str(mask)), *map(word, mask)))
+
+
+def _serves(mask: tuple[int, ...], words: str) -> Column:
+    least, most = MASKS[mask]
+    return (F.size(words) >= least) & (F.size(words) <= most if most else F.lit(True))
 
 
 def _positions(words: str) -> Column:
-    """Every position where all masks fit."""
-    last = F.size(words) - SPAN
-    return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
+    return F.explode(F.when(F.size(words) > 0, F.sequence(F.lit(0), F.size(words) - 1)))
 
 
 def find_leaks(
@@ -54,20 +70,25 @@ def find_leaks(
     Returns one row per document id and item: the two id columns,
     ``similarity`` (the highest share of the item's words found in place) and
     ``position`` (word of the document where that copy of the item begins).
-    Case and punctuation don't matter. Items of fewer than seven words are too
-    short to tell from common phrases and never match; missing texts hold
-    nothing; documents without an id are not reported.
+    Case and punctuation don't matter. Items without words never match; missing
+    texts hold nothing; documents without an id are not reported. Below a
+    ``similarity`` of 0.8, items may have no seed left and be missed.
     """
     text = F.col(f"`{text_col}`")
     items = benchmark.select(F.col(f"`{item_col}`").alias("item"), word_hashes(text).alias("item_words")).distinct()
+    own = (F.when(_serves(mask, "item_words"), _seed("item_words", "item_at", mask)) for mask in MASKS)
     seeds = (
         items.select("item", "item_words", _positions("item_words").alias("item_at"))
-        .select("item", "item_words", "item_at", F.explode(_seeds("item_words", "item_at")).alias("seed"))
+        .select("item", "item_words", "item_at", F.explode(F.array(*own)).alias("seed"))
+        .where("seed is not null")
     )
+    # Documents are only searched with the masks that the items' lengths call for.
+    flags = items.agg(*(F.max(_serves(mask, "item_words")) for mask in MASKS)).first()
+    used = [mask for mask, flag in zip(MASKS, flags) if flag] or list(MASKS)
     words = docs.select(F.col(f"`{id_col}`").alias("id"), word_hashes(text).alias("words")).where("id is not null")
     probes = (
         words.select("id", "words", _positions("words").alias("at"))
-        .select("id", "words", "at", F.explode(_seeds("words", "at")).alias("seed"))
+        .select("id", "words", "at", F.explode(F.array(*(_seed("words", "at", mask) for mask in used))).alias("seed"))
     )
     passes = max(1, -(-seeds.count() // BROADCAST_SEEDS))
     found = None

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
 
 from riskbeam.llm import decontaminate
 
@@ -46,6 +47,28 @@ def test_replaced_words_and_odd_rows(spark, documents):
     assert decontaminate.find_leaks(documents(docs), table.limit(0)).count() == 0
 
 
+def test_every_pattern_of_replaced_words_is_found(spark, documents):
+    items = [(n, [f"w{n}x{k}" for k in range(n)]) for n in range(1, 16)]
+    docs, want = [], set()
+    for n, words in items:
+        for gone in (g for size in range(n // 5 + 1) for g in combinations(range(n), size)):
+            text = " ".join("other" if k in gone else w for k, w in enumerate(words))
+            want.add((len(docs), n, 1 - len(gone) / n))
+            docs.append(text if len(docs) % 2 else f"before {text} after")
+    docs += [" ".join(items[9][1][2:]), " ".join(items[4][1][:-1])]  # cut off at the start and at the end
+    want |= {(len(docs) - 2, 10, 0.8), (len(docs) - 1, 5, 0.8)}
+    table = spark.createDataFrame([(n, " ".join(w) + "?", "en") for n, w in items], ITEMS)
+    got = {(r.doc_id, r.item_id, round(r.similarity, 9)) for r in decontaminate.find_leaks(documents(docs), table).collect()}
+    assert got == {(d, i, round(s, 9)) for d, i, s in want}
+
+
+def test_scripts_without_spaces(spark, documents):
+    table = spark.createDataFrame([(1, "日本の首都はどこですか。", "ja"), (2, "เมืองหลวงของไทยคืออะไร", "th")], ITEMS)
+    docs = ["次の問題です日本の首都はどこですか答えは東京です", "日本の首都は何処ですか", "日本の山はどこまで高い", "คำถามเมืองหลวงของไทยคืออะไรตอบ"]
+    got = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(documents(docs), table).collect()}
+    assert got == {(0, 1), (1, 1), (3, 2)}
+
+
 def test_several_passes_find_the_same(spark, documents, monkeypatch):
     item = " ".join(f"w{i}" for i in range(30))
     table = spark.createDataFrame([(1, item, "en")], ITEMS)
