@@ -10,7 +10,9 @@ two levels of equal size merge into one of twice the size, so every entry is
 merged a logarithmic number of times. Scanning the batches against the levels
 tells which stretches an earlier document holds in full, and which ones only
 share their anchor. The 50-byte strings of the latter are hashed one by one and
-go through levels of their own.
+go through levels of their own. So are those of anchors that are frequent in a
+batch, such as a common phrase with other words around it each time: only a mark
+of theirs goes to the hash range, which would otherwise fill with them.
 """
 
 from __future__ import annotations
@@ -173,13 +175,28 @@ def _find_stretch(level: np.ndarray, batch: np.ndarray, low: np.ndarray, high: n
     return found
 
 
-def _batches(rows: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+def _set_frequent_apart(entries: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray]:
+    """Entries with a mark (``n`` is 0) in place of each run that more than ``most`` have, and the entries of those runs."""
+    most = max(1, int(most))
+    runs = np.sort(entries["run"])
+    runs = np.unique(runs[most:][runs[most:] == runs[:-most]])
+    if not len(runs):
+        return entries, entries[:0]
+    frequent = np.isin(entries["run"], runs)
+    marks = np.zeros(len(runs), ENTRY)
+    marks["run"], marks["doc"] = runs, entries["doc"][0]
+    return np.concatenate([entries[~frequent], marks]), entries[frequent]
+
+
+def _batches(rows: Iterator[pa.RecordBatch], ranges: int, per_byte: float) -> Iterator[pa.RecordBatch]:
     """Sorted arrays of the entries of batches of documents, one row for each hash range.
 
     ``rows`` have an id, a row hash, a text, and the stretches to compare one by
     one if it isn't the anchors that are wanted. What an earlier document of the
     same batch has is settled here and goes to ranges of its own, so a passage in
-    very many documents reaches its hash range once for each batch.
+    very many documents reaches its hash range once for each batch. Anchors of a
+    run with more than ``per_byte`` entries for each byte of the batch go to
+    further ranges, to be compared one by one.
     """
     names = ["hash_range", "ids", "entries"]
     for batch in rows:
@@ -201,10 +218,14 @@ def _batches(rows: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordB
             group = np.flatnonzero(np.append(True, entries["stretch"][1:] != entries["stretch"][:-1])) if len(entries) else order
             least = np.repeat(ids[group], np.diff(np.append(group, len(ids))))
             known, entries = entries[least < ids], entries[least == ids]
+            frequent = entries[:0]
+            if not single:
+                entries, frequent = _set_frequent_apart(entries, per_byte * sum(map(len, texts[a:b])))
             number = (entries["run"] % np.uint64(ranges)).astype(np.int64)
             entries = entries[np.argsort(number, kind="stable")]
             counts = np.bincount(number, minlength=ranges)
-            parts = [*enumerate(np.split(entries, np.cumsum(counts)[:-1])), (ranges + int(keys[a, 1] % ranges), known)]
+            spread = int(keys[a, 1] % ranges)
+            parts = [*enumerate(np.split(entries, np.cumsum(counts)[:-1])), (ranges + spread, known), (2 * ranges + spread, frequent)]
             for r, part in parts:
                 if len(part):
                     docs, part["doc"] = np.unique(part["doc"], return_inverse=True)
@@ -217,22 +238,30 @@ SETTLED = pa.schema([("id", pa.int64()), ("row", pa.int64()), ("known", pa.bool_
 
 def _settle(group: pa.Table, ranges: int) -> pa.Table:
     """Per document: stretches an earlier one has, and (``known`` is false) stretches still to compare."""
-    settled = group["hash_range"][0].as_py() >= ranges
-    batches = []
+    kind = group["hash_range"][0].as_py() // ranges  # 0: to compare here, 1: known, 2: to compare one by one
+    batches, marks = [], []
     levels = Levels()
     for ids, entries in zip(group["ids"], group["entries"]):
         keys, entries = np.frombuffer(ids.as_buffer(), "<i8").reshape(-1, 2), np.frombuffer(entries.as_buffer(), ENTRY)
+        marks.append(entries["run"][entries["n"] == 0])
+        entries = entries[entries["n"] > 0]
         own = np.empty(len(entries), LEVEL)
         own["run"], own["stretch"], own["id"] = entries["run"], entries["stretch"], keys[entries["doc"], 0]
         batches.append((keys, entries, own))
-        if not settled:
+        if not kind and len(own):
             levels.add(own)
-    if not settled:
+    marked = np.unique(np.concatenate(marks))
+    if levels.levels:
         level = levels.closed()
         changes = np.cumsum(np.append(0, level["id"][1:] != level["id"][:-1]))
     out = []
     for keys, entries, own in batches:
-        known, open_ = (np.ones(len(own), bool), np.zeros(len(own), bool)) if settled else scan(level, own, changes)
+        if kind or not len(own):
+            known, open_ = np.full(len(own), kind == 1), np.full(len(own), kind == 2)
+        else:
+            known, open_ = scan(level, own, changes)
+            if len(marked):
+                open_ |= np.isin(own["run"], marked) & ~known
         open_ &= own["run"] != own["stretch"]  # single passages leave nothing to compare
         for flag, chosen in ((True, entries[known]), (False, entries[open_])):
             out.append(_by_document(keys, chosen, flag))
@@ -286,10 +315,11 @@ def _removed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind), pa.array(kept, pa.binary())], ["id", "removed", "kept"])
 
 
-def _settled(rows: DataFrame, entries: int) -> DataFrame:
-    """Compare the rows' anchors or single passages, of which there are about ``entries``."""
+def _settled(rows: DataFrame, entries: int, size: int) -> DataFrame:
+    """Compare the rows' anchors or single passages, of which there are about ``entries`` in ``size`` bytes of text."""
     ranges = max(RANGES, -(-entries // RANGE_ENTRIES))
-    arrays = rows.mapInArrow(lambda it: _batches(it, ranges), "hash_range bigint, ids binary, entries binary")
+    per_byte = RANGE_ENTRIES / max(1, size)  # so all batches together leave no run more than a range's entries
+    arrays = rows.mapInArrow(lambda it: _batches(it, ranges, per_byte), "hash_range bigint, ids binary, entries binary")
     return arrays.groupBy("hash_range").applyInArrow(
         lambda group: _settle(group, ranges), "id bigint, row bigint, known boolean, stretches binary"
     )
@@ -309,14 +339,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     named = rows.where("id is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     of = lambda known: F.collect_list(F.when(F.col("known") == known, F.col("stretches")))
-    by_anchor = _settled(named, 2 * size // (RUNS_PER_PASSAGE + 1))
+    by_anchor = _settled(named, 2 * size // (RUNS_PER_PASSAGE + 1), size)
     by_doc = saved(by_anchor.groupBy("id", "row").agg(of(True).alias("known"), of(False).alias("open")), "stretches")
 
     unsure = by_doc.where(F.size("open") > 0).select("id", "row", "open")
     n_open = F.aggregate("open", F.lit(0).cast("long"), lambda n, b: n + F.octet_length(b)) / STRETCH.itemsize
     most = int(unsure.agg(F.sum(n_open)).first()[0] or 0) * RUNS_PER_PASSAGE
     distinct = named.join(unsure, ["id", "row"]).dropDuplicates(["id", "row"]).select("id", "row", "text", "open")
-    one_by_one = _settled(distinct, most).select("id", "row", "stretches")
+    one_by_one = _settled(distinct, most, size).select("id", "row", "stretches")
 
     known = by_doc.select("id", "row", F.explode("known").alias("stretches")).union(one_by_one)
     covers = known.groupBy("id", "row").agg(F.collect_list("stretches").alias("known"))

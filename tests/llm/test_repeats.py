@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from riskbeam.llm import repeats
 
@@ -50,6 +51,37 @@ def test_planted_passages_of_all_lengths(documents):
     assert repeats.remove_repeats(documents([])).count() == 0
 
 
+def common_phrase():
+    """Documents with one 49-byte phrase in different words; every fourth pair of neighbours also shares those."""
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    phrase, rows = text(49), []
+    for i in range(400):
+        around = (text(60), text(60)) if i % 4 != 1 else around
+        rows.append((i, around[0][-rng.randint(20, 60) :] + phrase + around[1][: rng.randint(20, 60)]))
+    return rows
+
+
+def test_common_phrase_in_different_words(documents, monkeypatch):
+    rows = common_phrase()
+    for most in (20, 200, 1000):
+        monkeypatch.setattr(repeats, "RANGE_ENTRIES", most)
+        check(documents, rows)
+
+
+def test_common_phrase_does_not_fill_a_hash_range():
+    rows = common_phrase()
+    size = sum(len(t) for _, t in rows)
+    columns = [pa.array([i for i, _ in rows]), pa.array([i for i, _ in rows]), pa.array([t.encode() for _, t in rows])]
+    whole = pa.RecordBatch.from_arrays(columns, ["id", "row", "text"])
+    largest = {}
+    for part in repeats._batches((whole.slice(at, 100) for at in range(0, 400, 100)), 32, 40 / size):
+        r, entries = part.column(0)[0].as_py(), np.frombuffer(part.column(2)[0].as_buffer(), repeats.ENTRY)
+        for run in entries["run"].tolist() if r < 32 else ():
+            largest[run] = largest.get(run, 0) + 1
+    assert 0 < max(largest.values()) <= 40 + 4
+
+
 def test_levels_double_in_size():
     rng = np.random.default_rng(0)
     levels = repeats.Levels()
