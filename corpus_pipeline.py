@@ -14,6 +14,11 @@ from riskbeam.llm import bpe, decontaminate, exact_dedup, simhash, toxicity
 from riskbeam.llm.common import corpus_table, saved
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Give every document a key of its own, since ids may be missing or shared; missing ids come last."""
+    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64("text").alias("same_text")))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold."""
     scored = toxicity.score_toxicity(docs, corpus_table(spark, sf_dir, "labels"), with_row=True)
@@ -22,22 +27,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts; fully repeated rows stay once."""
-    copies = exact_dedup.exact_duplicates(docs).where(~F.col("kept")).select("doc_id", "keep_id")
-    rest = docs.join(copies.where("not doc_id <=> keep_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    return rest.withColumn("same_text", F.xxhash64("text")).dropDuplicates(["doc_id", "same_text"]).drop("same_text")
+    docs = keyed(docs)
+    copies = exact_dedup.exact_duplicates(docs, "row_key").where(~F.col("kept")).select("row_key").distinct()
+    return docs.join(copies, "row_key", "left_anti").dropDuplicates(["row_key"]).drop("row_key")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document of smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    docs = keyed(docs)
+    groups = simhash.near_duplicates(docs, "row_key")
+    copies = groups.where("row_key <> component_id").select("row_key").distinct()
+    return docs.join(copies, "row_key", "left_anti").drop("row_key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontaminate.find_leaks(docs, corpus_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    docs = keyed(docs)
+    leaks = decontaminate.find_leaks(docs, corpus_table(spark, sf_dir, "benchmark"), "row_key")
+    return docs.join(leaks.select("row_key").distinct(), "row_key", "left_anti").drop("row_key")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from riskbeam.llm import exact_dedup
 
 LABELS = "doc_id bigint, quality int, toxic int"
 
@@ -37,3 +38,18 @@ def test_each_stage_takes_its_share(spark, documents, tmp_path):
     assert 1010 in kept[2] and 1011 not in kept[2]
     assert set(kept[2]) - set(kept[3]) == {1001}
     assert kept[4] == kept[3]
+
+
+def test_missing_and_shared_ids(spark, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "SPREAD_CHARS", 1000)
+    rng = random.Random(3)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    item, clean, long = text(20), text(50), text(3000)
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = lambda stage, rows: sorted(((r.doc_id, r.text) for r in stage(spark, documents(rows), str(tmp_path)).collect()), key=str)
+    leaks = [(None, f"a {item}"), (None, clean), (7, f"b {item}"), (7, clean)]
+    assert kept(corpus_pipeline.drop_benchmark_leaks, leaks) == [(7, clean), (None, clean)]
+    copies = [(1, long), (None, long + " "), (2, long), (2, clean)]
+    assert kept(corpus_pipeline.drop_exact_copies, copies) == [(None, long + " "), (2, clean)][::-1]
+    near = [(1, long), (None, long + " end"), (2, long + " end"), (2, clean)]
+    assert kept(corpus_pipeline.drop_near_copies, near) == [(1, long), (2, clean)]
