@@ -1,6 +1,6 @@
-"""Removal of passages that an earlier document already has, by suffix arrays.
+"""Removal of passages that an earlier document already has, by hashed anchors.
 
-Sorting every suffix of a large corpus is out of reach, so only suffixes at
+Sorting every suffix of a large corpus is out of reach, so only the hashes of
 anchors are sorted. Of any passage of 50 bytes, the 24-byte run of smallest
 hash is its anchor. The anchor depends on those 50 bytes alone, so equal
 passages have equal anchors wherever they stand, and about one position in
