@@ -59,7 +59,10 @@ def weak_spans(text: str) -> list[Span]:
             if scheme and (address := VALUE.match(text, at.start())):
                 found.append((at.start() - len(scheme[0]), address.end(), "endpoint"))
             continue
-        before = max(0, at.start() - NAME_CHARS)
+        end = at.start()
+        while end and text[end - 1] == " ":  # aligned settings have many blanks before the sign
+            end -= 1
+        before = max(0, end - NAME_CHARS)
         name = NAMED.search(text[before : at.start()])
         if name and (value := VALUE.match(text, at.end())):
             found.append((before + name.start(), value.end(), name.lastgroup))

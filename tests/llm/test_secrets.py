@@ -43,6 +43,12 @@ def test_weak_parts_need_company():
     assert kinds("login = maria pwd = tulip7 at https://db.example.org/x") == ["identifier", "key", "endpoint"]
 
 
+def test_names_of_aligned_settings():
+    text = "client_id" + " " * 40 + "= maria\n'pwd'" + " " * 30 + ": tulip7"
+    assert kinds(text) == ["identifier", "key"]
+    assert secrets.weak_spans(text)[0] == (0, text.index("\n"), "identifier")
+
+
 def test_whole_job(spark, documents, tmp_path):
     texts = [None, "", "token = abcdefgh12", "é AKIAABCDEFGHIJKL12 pwd: rose99", "token = abcdefgh12"]
     docs = documents(texts).withColumnRenamed("lang", "strong").withColumnRenamed("source", "linked")
