@@ -144,10 +144,8 @@ def category_modes(prepared: DataFrame) -> DataFrame:
     return aggregate_customers(prepared, mode_aggs())
 
 
-def mean_frequency(prepared: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
-    kwargs = {} if max_broadcast_rows is None else {"max_broadcast_rows": max_broadcast_rows}
-    tx = attach_frequencies(prepared, FREQUENCY_COLUMNS, **kwargs)
-    return aggregate_customers(tx, frequency_aggs())
+def mean_frequency(prepared: DataFrame) -> DataFrame:
+    return aggregate_customers(attach_frequencies(prepared, FREQUENCY_COLUMNS), frequency_aggs())
 
 
 def all_aggs() -> list[Column]:
@@ -164,7 +162,6 @@ def fill_aggregates(df: DataFrame) -> DataFrame:
 
 def customer_profile(
     prepared: DataFrame,
-    max_broadcast_rows: int | None = None,
     customers: DataFrame | None = None,
     keep_null_customer: bool = False,
 ) -> DataFrame:
@@ -176,17 +173,20 @@ def customer_profile(
     (a semi join ahead of the shuffle), while frequency encodings still count
     the whole table.
     """
-    kwargs = {} if max_broadcast_rows is None else {"max_broadcast_rows": max_broadcast_rows}
     rows = prepared if customers is None else prepared.join(customers.select(KEY), KEY, "left_semi")
-    tx = attach_frequencies(rows, FREQUENCY_COLUMNS, source=prepared, **kwargs)
+    tx = attach_frequencies(rows, FREQUENCY_COLUMNS, source=prepared)
     return aggregate_customers(tx, all_aggs() + rfm_inputs(), keep_null_customer=keep_null_customer)
 
 
-def customer_aggregates(prepared: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+def customer_aggregates(prepared: DataFrame) -> DataFrame:
     """The 21-column customer aggregate table, NULLs filled."""
-    kwargs = {} if max_broadcast_rows is None else {"max_broadcast_rows": max_broadcast_rows}
-    tx = attach_frequencies(prepared, FREQUENCY_COLUMNS, **kwargs)
-    return fill_aggregates(aggregate_customers(tx, all_aggs()).select(*AGGREGATE_COLUMNS))
+    return fill_aggregates(gapped_aggregates(prepared))
+
+
+def gapped_aggregates(prepared: DataFrame) -> DataFrame:
+    """The 21 columns with their gaps: what a customer's rows can't tell stays NULL."""
+    tx = attach_frequencies(prepared, FREQUENCY_COLUMNS)
+    return aggregate_customers(tx, all_aggs()).select(*AGGREGATE_COLUMNS)
 
 
 def aggregates_from_profile(profile: DataFrame) -> DataFrame:

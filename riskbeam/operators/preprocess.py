@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from riskbeam.operators.medians import narrowed_medians
 from riskbeam.operators.ordering import ordered_scan
 
 KEY = "CustomerId"
@@ -294,13 +295,15 @@ class Preprocessor:
 def fit_preprocessor(df: DataFrame, key: str = KEY, impute_medians: bool = False) -> Preprocessor:
     """Fit standardisation of numeric columns and dummies of text columns.
 
-    ``impute_medians`` fits exact medians for NULL imputation; the customer
+    ``impute_medians`` fits exact medians that fill missing numbers before
+    scaling, and leaves out columns without any number; the filled customer
     aggregate table has no NULLs, so it is off by default.
     """
     num = numeric_columns(df, key)
     medians = None
-    if impute_medians and num:
-        medians = {r["column"]: r["median"] for r in exact_medians(df, num).collect()}
+    if impute_medians:
+        medians = {c: m for c, m in narrowed_medians(df, num).items() if m is not None}
+        num = list(medians)
     return Preprocessor(fit_standardizer(df, num, medians), fit_one_hot(df, text_columns(df, key)))
 
 

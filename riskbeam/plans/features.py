@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskbeam.operators import preprocess as P
 from riskbeam.operators import segments as S
 from riskbeam.operators import woe as W
-from riskbeam.operators.aggregates import AGGREGATE_COLUMNS, NUMERIC_AGGREGATES, TEXT_AGGREGATES
+from riskbeam.operators.aggregates import AGGREGATE_COLUMNS, NUMERIC_AGGREGATES, TEXT_AGGREGATES, gapped_aggregates
 from riskbeam.operators.rfm import aggregates_with_rfm
 from riskbeam.plans.common import PREPARED_TRANSACTIONS_SQL, prepared_transactions
 from riskbeam.plans.customers import CUSTOMER_AGGREGATES_CTE
@@ -187,6 +187,50 @@ SELECT CustomerId, feature, value FROM customer_features
 """
 
 
+def build_median_filled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature table of customers whose gaps are filled with medians and most frequent values; written.
+
+    A customer without, say, a spread of amounts then counts as a typical one,
+    not as one whose amounts never differ.
+    """
+    customers = materialize(gapped_aggregates(prepared_transactions(spark, data_dir)))
+    prep = P.fit_preprocessor(customers, impute_medians=True)
+    keep = [name for name, _, kept in prep.variances(customers) if kept]
+    return overwrite_table(prep.transform_long(customers, keep=keep), f"{job_output(spark, 'build_median_filled_features')}/features")
+
+
+_GAPPED_NUMERIC = "\n  UNION ALL ".join(f"SELECT CustomerId, '{c}' AS col, {c}::DOUBLE AS value FROM gapped" for c in NUMERIC_AGGREGATES)
+_GAPPED_TEXT = "\n  UNION ALL ".join(f"SELECT CustomerId, '{c}' AS col, {c} AS value FROM gapped" for c in TEXT_AGGREGATES)
+
+BUILD_MEDIAN_FILLED_FEATURES_SQL = PREPARED_TRANSACTIONS_SQL + CUSTOMER_AGGREGATES_CTE + f"""
+, gapped AS (
+  SELECT * FROM numeric_aggs JOIN mean_frequency USING (CustomerId) JOIN category_modes USING (CustomerId)
+)
+, gapped_numbers AS (
+  {_GAPPED_NUMERIC}
+)
+, gapped_texts AS (
+  {_GAPPED_TEXT}
+)
+, filled_numbers AS (
+  SELECT CustomerId, col, coalesce(value, median(value) OVER (PARTITION BY col)) AS value FROM gapped_numbers
+)
+, text_counts AS (SELECT col, value, count(*) AS n FROM gapped_texts WHERE value IS NOT NULL GROUP BY col, value)
+, text_fill AS (SELECT col, arg_min(value, (-n, value)) AS fill, min(value) AS first FROM text_counts GROUP BY col)
+, filled_features AS (
+  SELECT CustomerId, 'num__' || col AS feature,
+         CASE WHEN stddev_pop(value) OVER (PARTITION BY col) = 0 THEN 0.0
+              ELSE (value - avg(value) OVER (PARTITION BY col)) / stddev_pop(value) OVER (PARTITION BY col) END AS value
+  FROM filled_numbers WHERE value IS NOT NULL
+  UNION ALL
+  SELECT t.CustomerId, 'cat__' || t.col || '_' || k.value, (coalesce(t.value, f.fill) = k.value)::INT::DOUBLE
+  FROM gapped_texts t JOIN text_fill f USING (col) JOIN text_counts k ON k.col = t.col AND k.value > f.first
+)
+SELECT CustomerId, feature, value FROM filled_features
+WHERE feature IN (SELECT feature FROM filled_features GROUP BY feature HAVING var_samp(value) > 0.02)
+"""
+
+
 def labeled_features_given_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected features with RFM and the proxy label of the stored centres; written."""
     customers = customer_table(spark, data_dir)

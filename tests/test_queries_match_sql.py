@@ -30,6 +30,10 @@ JOBS = {
     "preprocess_aggregates": (features.preprocess_aggregates, features.PREPROCESS_AGGREGATES_SQL),
     "variance_selection": (features.variance_selection, features.VARIANCE_SELECTION_SQL),
     "build_customer_features": (features.build_customer_features, features.BUILD_CUSTOMER_FEATURES_SQL),
+    "build_median_filled_features": (
+        features.build_median_filled_features,
+        features.BUILD_MEDIAN_FILLED_FEATURES_SQL,
+    ),
     "labeled_features_given_centers": (
         features.labeled_features_given_centers,
         features.LABELED_FEATURES_GIVEN_CENTERS_SQL,
