@@ -70,11 +70,29 @@ def load_latest_scorecard(weights: DataFrame) -> Scorecard:
     return Scorecard(version=int(latest), intercept=intercept, terms=terms)
 
 
-def score_table(customers: DataFrame, card: Scorecard, key: str = "CustomerId") -> DataFrame:
-    """key, risk_probability, credit_score, risk_category for every row."""
+def _check_terms(customers: DataFrame, card: Scorecard) -> None:
     missing = [t for t in card.feature_names if t not in customers.columns]
     if missing:
         raise ValueError(f"scorecard terms without a customer column: {missing}")
+
+
+def explain_scores(customers: DataFrame, card: Scorecard, key: str = "CustomerId") -> DataFrame:
+    """(key, term, value, contribution): what each term adds to a customer's log-odds.
+
+    The intercept has no value; a missing input counts as 0. A customer's
+    contributions add up to the log-odds that ``score_table`` scores.
+    """
+    _check_terms(customers, card)
+    parts = [F.struct(F.lit(INTERCEPT).alias("term"), F.lit(None).cast("double").alias("value"), F.lit(card.intercept).alias("contribution"))]
+    for term, center, scale, weight in card.terms:
+        x = F.coalesce(F.col(term).cast("double"), F.lit(0.0))
+        parts.append(F.struct(F.lit(term).alias("term"), x.alias("value"), (F.lit(weight) * (x - F.lit(center)) / F.lit(scale)).alias("contribution")))
+    return customers.select(key, F.inline(F.array(*parts)))
+
+
+def score_table(customers: DataFrame, card: Scorecard, key: str = "CustomerId") -> DataFrame:
+    """key, risk_probability, credit_score, risk_category for every row."""
+    _check_terms(customers, card)
     p = logistic(card.log_odds(lambda t: F.col(t)))
     scored = customers.select(key, p.alias("risk_probability"))
     return scored.select(

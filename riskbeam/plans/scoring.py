@@ -107,6 +107,20 @@ FROM customer_scores
 """
 
 
+def explain_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each term of the latest scorecard adds to every customer's log-odds of high risk."""
+    card = latest_scorecard(spark, data_dir)
+    return R.explain_scores(aggregates_with_rfm(prepared_transactions(spark, data_dir)), card)
+
+
+EXPLAIN_CUSTOMER_SCORES_SQL = PREPARED_TRANSACTIONS_SQL + CUSTOMER_AGGREGATES_CTE + SCORECARD_CTE + """
+SELECT k.CustomerId, w.term, CASE WHEN w.term <> '(intercept)' THEN coalesce(c.x, 0) END AS value,
+       CASE WHEN w.term = '(intercept)' THEN w.weight ELSE w.weight * (coalesce(c.x, 0) - w.center) / w.scale END AS contribution
+FROM (SELECT DISTINCT CustomerId FROM customer_rfm) k CROSS JOIN card w
+LEFT JOIN customer_cells c ON c.CustomerId = k.CustomerId AND c.term = w.term
+"""
+
+
 def score_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and share per credit-score decile band and risk category (latest scorecard)."""
     card = latest_scorecard(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskbeam.operators import segments as S
 from riskbeam.operators.kmeans import fit_rfm_kmeans
+from riskbeam.operators.migration import risk_migration
 from riskbeam.operators.rfm import customer_rfm
 from riskbeam.plans.common import PREPARED_TRANSACTIONS_SQL, prepared_transactions
 from riskbeam.plans.customers import CUSTOMER_RFM_CTE
@@ -167,3 +168,51 @@ def rfm_kmeans_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         *[F.avg(F.col(c).cast("double")).alias(c) for c in S.RFM],
     )
+
+
+def monthly_risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers enter, stay in or leave the high-risk segment each month, by the stored centres.
+
+    A label that many customers lose again a month later is no stable ground
+    for a credit decision.
+    """
+    return risk_migration(prepared_transactions(spark, data_dir), _centers(spark, data_dir))
+
+
+MONTHLY_RISK_MIGRATION_SQL = PREPARED_TRANSACTIONS_SQL + """
+, timed_rows AS (
+  SELECT CustomerId, TransactionStartTime AS t, Value, date_trunc('month', TransactionStartTime)::DATE AS month
+  FROM prepared WHERE CustomerId IS NOT NULL AND TransactionStartTime IS NOT NULL
+)
+, months AS (SELECT DISTINCT month, month + INTERVAL 1 MONTH AS month_end FROM timed_rows)
+, month_rfm AS (
+  SELECT m.month, r.CustomerId, count(*) AS frequency,
+         floor(epoch_us(m.month_end - max(r.t)) / 86400000000.0) AS recency,
+         CASE WHEN coalesce(sum(r.Value), 0) > -1 THEN ln(1 + coalesce(sum(r.Value), 0)) ELSE 0 END AS monetary
+  FROM months m JOIN timed_rows r ON r.t < m.month_end GROUP BY m.month, m.month_end, r.CustomerId
+)
+, month_scales AS (
+  SELECT month, coalesce(nullif(stddev_pop(recency), 0), 1) AS sr, coalesce(nullif(stddev_pop(frequency), 0), 1) AS sf,
+         coalesce(nullif(stddev_pop(monetary), 0), 1) AS sm
+  FROM month_rfm GROUP BY month
+)
+, month_clusters AS (
+  SELECT month, CustomerId, arg_min(c.cluster, (round(pow((r.recency - c.recency) / sr, 2)
+         + pow((r.frequency - c.frequency) / sf, 2) + pow((r.monetary - c.monetary) / sm, 2), 12), c.cluster)) AS cluster
+  FROM month_rfm r JOIN month_scales USING (month) CROSS JOIN cluster_centers c GROUP BY month, CustomerId
+)
+, disengaged AS (
+  SELECT cluster FROM (
+    SELECT cluster, recency, rank() OVER (ORDER BY recency DESC) + rank() OVER (ORDER BY frequency + monetary) AS ranks
+    FROM cluster_centers
+  ) ORDER BY ranks, recency DESC, cluster LIMIT 1
+)
+, month_labels AS (
+  SELECT month, CustomerId, CASE WHEN cluster = (SELECT cluster FROM disengaged) THEN 'High' ELSE 'Low' END AS risk
+  FROM month_clusters
+)
+, moves AS (
+  SELECT *, coalesce(lag(risk) OVER (PARTITION BY CustomerId ORDER BY month), 'New') AS previous_risk FROM month_labels
+)
+SELECT month, previous_risk, risk, count(*)::BIGINT AS customers FROM moves GROUP BY ALL
+"""

@@ -48,6 +48,8 @@ def norm(v, digits: int = 9):
         return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):  # pandas has no dates of its own
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 

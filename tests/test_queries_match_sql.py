@@ -56,6 +56,8 @@ JOBS = {
     "run_metrics_log": (evaluation.run_metrics_log, evaluation.RUN_METRICS_LOG_SQL),
     "risk_bands": (evaluation.risk_bands, evaluation.RISK_BANDS_SQL),
     "score_all_customers": (scoring.score_all_customers, scoring.SCORE_ALL_CUSTOMERS_SQL),
+    "monthly_risk_migration": (segments.monthly_risk_migration, segments.MONTHLY_RISK_MIGRATION_SQL),
+    "explain_customer_scores": (scoring.explain_customer_scores, scoring.EXPLAIN_CUSTOMER_SCORES_SQL),
     "score_customer_ids": (scoring.score_customer_ids, scoring.SCORE_CUSTOMER_IDS_SQL),
     "score_band_distribution": (scoring.score_band_distribution, scoring.SCORE_BAND_DISTRIBUTION_SQL),
     "coerce_request_features": (scoring.coerce_request_features, scoring.COERCE_REQUEST_FEATURES_SQL),
