@@ -13,26 +13,31 @@ Families and grids (each fitted with seed 42):
 
 Candidates are scored by the mean ROC AUC over stratified folds (fit on two
 folds, evaluate on the third), the best per family (earliest on ties) is
-refitted on all training rows. Every fit is a set of distributed jobs; several
-candidates are submitted concurrently from a small thread pool, like
+refitted on all training rows. The logistic candidates of all folds are fitted
+together in shared passes; every tree fit is a set of distributed jobs, several
+of which are submitted concurrently from a small thread pool, like
 CrossValidator's ``parallelism``.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskbeam.operators.logistic import MAX_FEATURES, fit_logistics, logistic_probabilities
+from riskbeam.operators.metrics import PROB, roc_auc
 from riskbeam.session import ensure_checkpoint_dir, materialize
 
 log = logging.getLogger(__name__)
@@ -218,18 +223,33 @@ class FamilyResult:
     test_predictions: DataFrame
 
 
+def logistic_fold_aucs(data: ModelData, candidates: list[Candidate], folds: int = 3) -> list[float]:
+    """Mean held-out-fold ROC AUC of every logistic candidate, from fits and scores that share their passes."""
+    fits = [(c.param("C"), k) for c in candidates for k in range(folds)]
+    weights = fit_logistics(data.train, LABEL, fits)
+    numbered = [F.struct(F.lit(i).alias("candidate"), F.get("p", F.lit(i * folds) + F.col("fold").cast("int")).alias(PROB)) for i in range(len(candidates))]
+    held_out = data.train.select(F.col(LABEL).cast("int").alias(LABEL), "fold", logistic_probabilities(data.train, weights).alias("p"))
+    aucs = roc_auc(held_out.select(LABEL, "fold", F.inline(F.array(*numbered))), ["candidate", "fold"])
+    means = {r["candidate"]: r["auc"] for r in aucs.groupBy("candidate").agg(F.avg("roc_auc").alias("auc")).collect()}
+    return [float(means.get(i) or 0.0) for i in range(len(candidates))]
+
+
 def grid_search(
     data: ModelData, grid: list[Candidate], parallelism: int = 8, folds: int = 3
 ) -> list[tuple[Candidate, float]]:
     """(candidate, mean CV AUC) for every candidate, in grid order.
 
-    Every (candidate, fold) fit is an independent set of distributed jobs;
-    ``parallelism`` of them are submitted at a time.
+    Logistic candidates share their passes unless the inputs are very wide.
+    Every other (candidate, fold) fit is an independent set of distributed
+    jobs; ``parallelism`` of them are submitted at a time.
     """
-    tasks = [(c, k) for c in grid for k in range(folds)]
+    together = [c for c in grid if c.family == "logistic" and len(data.features) <= MAX_FEATURES]
+    tasks = [(c, k) for c in grid if c not in together for k in range(folds)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        aucs = list(pool.map(lambda t: fold_auc(data, t[0], t[1]), tasks))
-    return [(c, sum(aucs[i * folds:(i + 1) * folds]) / folds) for i, c in enumerate(grid)]
+        shared = pool.submit(logistic_fold_aucs, data, together, folds) if together else None
+        aucs = dict(zip(tasks, pool.map(lambda t: fold_auc(data, t[0], t[1]), tasks)))
+        scores = dict(zip(together, shared.result())) if shared else {}
+    return [(c, scores[c] if c in scores else sum(aucs[c, k] for k in range(folds)) / folds) for c in grid]
 
 
 def choose_best(results: list[tuple[Candidate, float]]) -> dict[str, tuple[Candidate, float]]:
@@ -294,11 +314,37 @@ def scoring_pipeline(
     return PipelineModel(stages=stages)
 
 
-def save_model(model: PipelineModel, root: str, version: int) -> str:
-    """Save a scoring pipeline as ``<root>/version=<n>/model``; returns the path."""
-    path = f"{root}/version={version}/model"
-    model.write().overwrite().save(path)
-    return path
+def publish_version(spark, staged: str, root: str) -> int:
+    """Make the finished folder ``staged`` the next version under ``root``; returns its number.
+
+    One rename claims the number, which fails if it is taken: a version is there
+    as a whole or not at all, and two jobs that save at once get two numbers.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    source = hadoop.Path(staged)
+    files = hadoop.FileContext.getFileContext(source.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    plainly = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    while True:
+        version = max(saved_versions(spark, root), default=0) + 1
+        try:
+            files.rename(source, hadoop.Path(f"{root}/version={version}"), plainly)
+            return version
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+                raise
+
+
+def save_model(model: PipelineModel, root: str, signature: str) -> int:
+    """Save a scoring pipeline with a text that describes its inputs, as the next version under ``root``.
+
+    Everything is written to a hidden folder first, so a save that is cut off
+    leaves no version behind.
+    """
+    spark = SparkSession.active()
+    staged = f"{root}/.saving-{uuid.uuid4().hex}"
+    model.write().save(f"{staged}/model")
+    spark.createDataFrame([(signature,)], "signature string").coalesce(1).write.text(f"{staged}/signature")
+    return publish_version(spark, staged, root)
 
 
 def load_model(spark, root: str, version: int | None = None, fallback: str | None = None) -> PipelineModel:

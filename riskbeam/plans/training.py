@@ -230,12 +230,9 @@ def train_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
     overwrite_table(roc, f"{out}/roc/run={run_id}")
     if best_family is not None:
         registry = model_registry(spark, data_dir)
-        version = max(ML.saved_versions(spark, registry), default=0) + 1
-        target = f"{registry}/version={version}"
         pipeline = ML.scoring_pipeline(
             data, results[best_family].model, internal_names, before=[prep.sql_stage(keep=list(keep))]
         )
-        ML.save_model(pipeline, registry, version)
         model_inputs = {*AGGREGATE_COLUMNS, *RFM} - {KEY}
         signature = {
             "family": best_family,
@@ -246,9 +243,7 @@ def train_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
             "scaling": {"means": data.scaling.means, "stds": data.scaling.stds},
             "run": run_id,
         }
-        spark.createDataFrame([(json.dumps(signature),)], "signature string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{target}/signature")
+        ML.save_model(pipeline, registry, json.dumps(signature))
     data.rows.unpersist()
     return summary
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from riskbeam.operators import models as ML
+from riskbeam.operators.logistic import fit_logistics, logistic_probabilities
 
 
 def _newton_logistic(x: np.ndarray, y: np.ndarray, c: float) -> np.ndarray:
@@ -67,7 +69,7 @@ def test_saved_model_scores_like_the_fitted_one(spark, tmp_path):
     model, preds = ML.refit_and_predict(data, ML.default_grid()[1])
     pipeline = ML.scoring_pipeline(data, model, {"x0": "spend", "x1": "gap"})
     root = str(tmp_path / "models")
-    ML.save_model(pipeline, root, 1)
+    assert ML.save_model(pipeline, root, "inputs") == 1
     loaded = ML.load_model(spark, root)
     test_rows = df.join(split.where("split = 'test'").select("CustomerId"), "CustomerId")
     again = {r["CustomerId"]: r["risk_probability"] for r in ML.score_with_model(loaded, test_rows).collect()}
@@ -78,6 +80,42 @@ def test_saved_model_scores_like_the_fitted_one(spark, tmp_path):
         ML.load_model(spark, str(tmp_path / "missing"))
 
 
+def test_versions_appear_whole_or_not_at_all(spark, tmp_path, monkeypatch):
+    root = tmp_path / "models"
+    for name in ("a", "b", "c"):
+        (root / f".saving-{name}").mkdir(parents=True)
+        (root / f".saving-{name}" / "model").write_text(name)
+    assert ML.saved_versions(spark, str(root)) == []
+    assert ML.publish_version(spark, str(root / ".saving-a"), str(root)) == 1
+    # Another job takes the next number after this one has looked.
+    seen = iter([[], [1]])
+    with monkeypatch.context() as patch:
+        patch.setattr(ML, "saved_versions", lambda *_: next(seen))
+        assert ML.publish_version(spark, str(root / ".saving-b"), str(root)) == 2
+    assert ML.saved_versions(spark, str(root)) == [1, 2]
+    assert [(root / f"version={v}" / "model").read_text() for v in (1, 2)] == ["a", "b"]
+
+
+def test_logistic_fits_in_shared_passes_match_separate_ones(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(500, 4)) * np.array([1.0, 3.0, 0.2, 1.0])
+    y = (x @ np.array([2.0, -1.0, 4.0, 0.0]) + rng.normal(size=500) > 0.5).astype(int)
+    fold = rng.integers(0, 3, 500)
+    rows = [(int(a), int(k), Vectors.dense(v)) for a, k, v in zip(y, fold, x)]
+    df = spark.createDataFrame(rows, ["is_high_risk", "fold", "features"])
+    fits = [(c, k) for c in (0.1, 1.0, 10.0) for k in (0, 1, 2, None)]
+    for (c, k), found in zip(fits, fit_logistics(df, "is_high_risk", fits)):
+        used = fold != (-1 if k is None else k)
+        assert found == pytest.approx(_newton_logistic(x[used], y[used], c), abs=1e-6)
+
+
+def test_logistic_fit_of_separable_classes_ends(spark):
+    df = spark.createDataFrame([(int(i > 5), 0, Vectors.dense([float(i) * 1e3, 1.0])) for i in range(12)], ["is_high_risk", "fold", "features"])
+    weights = fit_logistics(df, "is_high_risk", [(10.0, None)])
+    chances = [r[0][0] for r in df.select(logistic_probabilities(df, weights)).collect()]
+    assert np.isfinite(weights).all() and [p > 0.5 for p in chances] == [i > 5 for i in range(12)]
+
+
 def test_grid_search_laws_on_built_rows(spark):
     from riskbeam.operators.sampling import stratified_split
 
