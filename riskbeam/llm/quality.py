@@ -114,6 +114,8 @@ def score_quality(
     ids were not learned from) and ``score``. Missing texts score like empty
     ones, equal texts score alike. Where the training labels lack one of the
     classes, the share of label 1 is every text's score (0.5 without labels).
+    About ``sample_docs`` labelled texts are learned from, whole ones of any
+    length (see ``training_sample`` for the bound on their characters).
     """
     texts = id_and_text(docs, id_col, text_col)
     sample = training_sample(docs, labels, label, id_col, text_col, sample_docs)

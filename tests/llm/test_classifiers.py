@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from riskbeam.llm import quality, toxicity
+from riskbeam.llm.labelled import training_sample
 
 LABELS = "doc_id bigint, quality int, toxic int"
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu", "re", "so") for b in ("n", "ra", "vek", "st", "lim", "dor")]
@@ -50,6 +51,24 @@ def test_held_out_accuracy(spark, documents, rows, score, label, threshold):
     assert np.mean([(by_id[row[0]].score >= threshold) == row[label] for row in held]) > 0.9
 
 
+@pytest.mark.parametrize(("score", "label"), [(quality.score_quality, 2), (toxicity.score_toxicity, 3)])
+def test_long_texts_are_learned_from(spark, documents, rows, score, label):
+    long = [(i, " ".join([text] * (1 + 45_000 // len(text))), *marks) for i, text, *marks in rows[:60]]
+    labels = spark.createDataFrame([(i, q, t) for i, _, q, t in long], LABELS)
+    found = {r.doc_id: r.score for r in score(documents([row[:2] for row in long]), labels).collect()}
+    means = [np.mean([found[row[0]] for row in long if row[label] == c]) for c in (0, 1)]
+    assert means[1] - means[0] > 0.5
+
+
+def test_sample_takes_whole_texts_within_its_bound(spark, documents):
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(200)], LABELS)
+    docs = documents([(i, "x" * (100 * (i % 7))) for i in range(200)] + [(3, "x" * 300)] * 20)
+    every, some, least = (training_sample(docs, labels, "quality", "doc_id", "text", 1000, mean) for mean in (1000, 10, 0))
+    assert every["id"].is_unique and set(every["text"].str.len()) == {100 * i for i in range(7)}
+    assert 9_000 < some["text"].str.len().sum() <= 10_000 and set(some["id"]) < set(every["id"])
+    assert len(least) == 1
+
+
 @pytest.mark.parametrize("score", [quality.score_quality, toxicity.score_toxicity])
 def test_without_labels_or_documents(spark, documents, score):
     none = spark.createDataFrame([], LABELS)
