@@ -7,6 +7,7 @@ is computed in one grouping and checkpointed once so the several fits of a job
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,15 @@ from pyspark.sql import functions as F
 from riskbeam.operators import preprocess as P
 from riskbeam.operators import segments as S
 from riskbeam.operators import woe as W
-from riskbeam.operators.aggregates import AGGREGATE_COLUMNS, NUMERIC_AGGREGATES, TEXT_AGGREGATES, gapped_aggregates
+from riskbeam.functions.timeparse import ntz_literal, parse_event_time
+from riskbeam.operators.aggregates import AGGREGATE_COLUMNS, NUMERIC_AGGREGATES, TEXT_AGGREGATES, customer_aggregates, gapped_aggregates
+from riskbeam.operators.preparation import CustomerPreparation, CustomerPreparationModel
+from riskbeam.operators.prepare import prepare_transactions
 from riskbeam.operators.rfm import aggregates_with_rfm
-from riskbeam.plans.common import PREPARED_TRANSACTIONS_SQL, prepared_transactions
+from riskbeam.plans.common import PREPARED_TRANSACTIONS_SQL, prepared_transactions, raw_transactions
 from riskbeam.plans.customers import CUSTOMER_AGGREGATES_CTE
 from riskbeam.plans.segments import ASSIGNMENT_CTE
-from riskbeam.session import job_output, materialize
+from riskbeam.session import fresh_dir, job_output, materialize
 from riskbeam.sources.sinks import overwrite_table, preview
 from riskbeam.sources.tables import read_table
 
@@ -248,6 +252,57 @@ LEFT JOIN proxy_labels l USING (CustomerId)
 """
 
 
+def apply_saved_preparation(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Prepare all customers as learned from the time before ``cutoff``; written.
+
+    By default that is the first instant of the latest month. The preparation is
+    saved and loaded again, as a scoring job on another day would load it.
+    """
+    raw = raw_transactions(spark, data_dir)
+    time = parse_event_time("TransactionStartTime")
+    if cutoff is None:
+        latest = raw.agg(F.max(time)).first()[0]
+        cutoff = latest and dt.datetime(latest.year, latest.month, 1)
+    past = materialize(customer_aggregates(prepare_transactions(raw.where(time < ntz_literal(cutoff)))))
+    saved = f"{fresh_dir(spark, 'apply_saved_preparation')}/preparation"
+    CustomerPreparation().fit(past).save(saved)
+    prepared = CustomerPreparationModel.load(saved).to_long(customer_aggregates(prepare_transactions(raw)))
+    return overwrite_table(prepared, f"{job_output(spark, 'apply_saved_preparation')}/features")
+
+
+_AGGREGATES_SQL = PREPARED_TRANSACTIONS_SQL + CUSTOMER_AGGREGATES_CTE + "SELECT * FROM customer_aggregates"
+
+
+def _cells_sql(table: str, columns: list[str], kind: str) -> str:
+    return " UNION ALL ".join(f"SELECT CustomerId, '{c}' AS col, {c}::{kind} AS value FROM {table}" for c in columns)
+
+
+APPLY_SAVED_PREPARATION_SQL = f"""
+WITH past_transactions AS (
+  {PREPARED_TRANSACTIONS_SQL}
+  SELECT * EXCLUDE (time_ok, tm, event_time) FROM timed
+  WHERE event_time < (SELECT date_trunc('month', max(event_time)) FROM timed)
+)
+, past AS MATERIALIZED ({_AGGREGATES_SQL.replace("FROM transactions", "FROM past_transactions")})
+, today AS MATERIALIZED ({_AGGREGATES_SQL})
+, scales AS (
+  SELECT col, avg(value) AS mean, stddev_pop(value) AS deviation
+  FROM ({_cells_sql("past", NUMERIC_AGGREGATES, "DOUBLE")}) GROUP BY col
+  HAVING stddev_pop(value) > 0
+)
+, shares AS (SELECT col, value, count(*) AS k FROM ({_cells_sql("past", TEXT_AGGREGATES, "VARCHAR")}) GROUP BY col, value)
+, kept AS (
+  SELECT col, value FROM (SELECT *, row_number() OVER (PARTITION BY col ORDER BY value) AS place FROM shares), (SELECT count(*) AS n FROM past)
+  WHERE place > 1 AND k * (n - k) > 0.02 * n * (n - 1)
+)
+SELECT CustomerId, 'num__' || col AS feature, (value - mean) / deviation AS value
+FROM ({_cells_sql("today", NUMERIC_AGGREGATES, "DOUBLE")}) JOIN scales USING (col)
+UNION ALL
+SELECT t.CustomerId, 'cat__' || t.col || '_' || k.value, (t.value = k.value)::INT::DOUBLE
+FROM ({_cells_sql("today", TEXT_AGGREGATES, "VARCHAR")}) t JOIN kept k USING (col)
+"""
+
+
 # ----------------------------------------------------------------- drift
 
 

@@ -34,6 +34,7 @@ JOBS = {
         features.build_median_filled_features,
         features.BUILD_MEDIAN_FILLED_FEATURES_SQL,
     ),
+    "apply_saved_preparation": (features.apply_saved_preparation, features.APPLY_SAVED_PREPARATION_SQL),
     "labeled_features_given_centers": (
         features.labeled_features_given_centers,
         features.LABELED_FEATURES_GIVEN_CENTERS_SQL,
