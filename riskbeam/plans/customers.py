@@ -23,6 +23,7 @@ from riskbeam.operators.rfm import customer_rfm as rfm_of, snapshot_table
 from riskbeam.plans.common import PREPARED_TRANSACTIONS_SQL, prepared_transactions, raw_transactions
 from riskbeam.session import job_output
 from riskbeam.sources.sinks import overwrite_csv, overwrite_table
+from riskbeam.sources.inference import column_kinds, read_text_csv, with_types
 from riskbeam.sources.tables import CSV_NULL_TOKENS, check_input, read_csv_table, read_table
 
 
@@ -329,3 +330,19 @@ def csv_transactions_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     if differing:
         raise ValueError(f"the CSV export at {path} differs from the transaction table")
     return loaded
+
+
+def load_untyped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a transaction CSV without declared types; report what its values are.
+
+    Exports the transactions first, writes the loaded table with the inferred
+    types, and returns one row for each column and kind of value.
+    """
+    out = job_output(spark, "load_untyped_csv")
+    overwrite_csv(read_table(spark, data_dir, "transactions"), f"{out}/export", null_token="NA")
+    text = read_text_csv(spark, f"{out}/export", line_breaks=True)
+    kinds = overwrite_table(column_kinds(text), f"{out}/kinds")
+    # One row a column.
+    types = {r["column"]: r["type"] for r in kinds.select("column", "type").distinct().collect()}
+    overwrite_table(with_types(text, types), f"{out}/transactions")
+    return kinds
