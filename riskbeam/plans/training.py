@@ -7,8 +7,10 @@ import hashlib
 import json
 import logging
 import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskbeam.functions.timeparse import ntz_literal
@@ -166,23 +168,56 @@ def model_registry(spark: SparkSession, data_dir: str) -> str:
     return f"{job_output(spark, 'train_risk_models')}/models/source-{source}"
 
 
-def train_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label, split, tune three families, evaluate, log, and keep the best model.
+SUMMARY = (
+    "model_family string, features array<string>, best_params string, cv_auc double, accuracy double, precision double, "
+    "recall double, f1 double, roc_auc double, is_best boolean"
+)
 
-    Appends one run-log row per family, saves the best model (preparation,
-    scaling, assembler and classifier, so it scores raw customer aggregates
-    and RFM) with its input schema as a new version, writes each family's
-    test ROC points, and returns one row per family with its chosen
-    parameters, CV AUC and test metrics.
-    """
-    customers = customer_table(spark, data_dir)
+#: What the proxy label is made from, directly (RFM) or nearly so.
+LABEL_COLUMNS = (*RFM, "Amount_count")
+
+
+@dataclass
+class TrainedFamilies:
+    """Tuned and tested models of all families, with what is needed to save one."""
+
+    preparation: P.Preprocessor
+    kept: list[str]
+    data: ML.ModelData
+    names: dict[str, str]
+    results: dict[str, ML.FamilyResult]
+    predictions: DataFrame
+    metrics: dict[str, Row]
+
+    @property
+    def families(self) -> list[str]:
+        return [f for f in ML.FAMILIES if f in self.results]
+
+    def best(self, score: Callable[[str], float | None]) -> str | None:
+        """The family of the highest score, the earlier one on ties."""
+        scored = [f for f in self.families if score(f) is not None]
+        return max(scored, key=score, default=None)
+
+    def summary(self, spark: SparkSession, best: str | None) -> DataFrame:
+        rows = []
+        for family in self.families:
+            result, tested = self.results[family], self.metrics[family]
+            figures = [tested[k] for k in ("accuracy", "precision", "recall", "f1", "roc_auc")]
+            rows.append((family, sorted(self.names.values()), result.best.label, float(result.cv_auc), *figures, family == best))
+        return spark.createDataFrame(rows, SUMMARY)
+
+
+def _train_families(customers: DataFrame, excluded: Sequence[str] = ()) -> TrainedFamilies:
+    """Label customers, split them, and tune and test all families without the columns ``excluded``."""
     labels, _ = kmeans_labels(customers)
     labels = labels.where(F.col(LABEL).isNotNull())
     prep, keep = fit_selected_features(customers)
-    prepared_exprs = prep.expressions()
-    named = {k: prepared_exprs[k] for k in sorted(keep)}
-    named.update({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in RFM})
-    internal, internal_names = _safe_features(named)
+    gone = {f"num__{c}" for c in excluded} | {f"cat__{c}_{v}" for c in excluded for v in prep.one_hot.vocab.get(c, ())}
+    keep = [name for name in keep if name not in gone]
+    expressions = prep.expressions()
+    named = {k: expressions[k] for k in sorted(keep)}
+    named.update({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in RFM if c not in excluded})
+    internal, names = _safe_features(named)
     labeled = customers.join(labels.select(KEY, LABEL), KEY).select(
         KEY, LABEL, *[e.cast("double").alias(n) for n, e in internal.items()]
     )
@@ -193,61 +228,65 @@ def train_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
     for fam, res in results.items():
         p = res.test_predictions.withColumn("model_family", F.lit(fam)).withColumn("run_id", F.lit(0).cast("long"))
         preds = p if preds is None else preds.unionByName(p)
-    metrics = M.run_metrics(preds).drop("run_id").collect()
-    by_family = {r["model_family"]: r for r in metrics}
-    order = {f: i for i, f in enumerate(ML.FAMILIES)}
-    families = sorted(results, key=lambda f: order.get(f, len(order)))
-    best_family = None
-    for fam in families:
-        auc = by_family[fam]["roc_auc"]
-        if auc is not None and (best_family is None or auc > by_family[best_family]["roc_auc"]):
-            best_family = fam
-
-    run_id = uuid.uuid4().hex
-    out = job_output(spark, "train_risk_models")
+    metrics = {r["model_family"]: r for r in M.run_metrics(preds).drop("run_id").collect()}
+    return TrainedFamilies(prep, keep, data, names, results, preds, metrics)
+
+
+def _log_run(summary: DataFrame, out: str, run_id: str) -> None:
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [
-        (
-            fam,
-            results[fam].best.label,
-            float(results[fam].cv_auc),
-            *(float(by_family[fam][k]) if by_family[fam][k] is not None else None
-              for k in ("accuracy", "precision", "recall", "f1", "roc_auc")),
-            fam == best_family,
-        )
-        for fam in families
-    ]
-    schema = (
-        "model_family string, best_params string, cv_auc double, accuracy double, precision double, "
-        "recall double, f1 double, roc_auc double, is_best boolean"
-    )
-    summary = spark.createDataFrame(rows, schema)
-    append_table(
-        summary.withColumn("run", F.lit(run_id)).withColumn("logged_at", ntz_literal(now)),
-        f"{out}/run_log",
-    )
-    roc = M.roc_curve(preds.withColumn("run_id", F.lit(0).cast("long"))).drop("run_id").withColumn("run", F.lit(run_id))
+    append_table(summary.withColumn("run", F.lit(run_id)).withColumn("logged_at", ntz_literal(now)), f"{out}/run_log")
+
+
+def train_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label, split, tune three families, evaluate, log, and keep the best model.
+
+    Appends one run-log row per family, saves the best model (preparation,
+    scaling, assembler and classifier, so it scores raw customer aggregates
+    and RFM) with its input schema as a new version, writes each family's
+    test ROC points, and returns one row per family with its chosen
+    parameters, CV AUC and test metrics.
+    """
+    customers = customer_table(spark, data_dir)
+    trained = _train_families(customers)
+    best = trained.best(lambda family: trained.metrics[family]["roc_auc"])
+    summary = trained.summary(spark, best).drop("features")
+    run_id, out = uuid.uuid4().hex, job_output(spark, "train_risk_models")
+    _log_run(summary, out, run_id)
+    roc = M.roc_curve(trained.predictions).drop("run_id").withColumn("run", F.lit(run_id))
     overwrite_table(roc, f"{out}/roc/run={run_id}")
-    if best_family is not None:
-        registry = model_registry(spark, data_dir)
-        pipeline = ML.scoring_pipeline(
-            data, results[best_family].model, internal_names, before=[prep.sql_stage(keep=list(keep))]
-        )
+    data = trained.data
+    if best is not None:
+        stage = trained.preparation.sql_stage(keep=trained.kept)
+        pipeline = ML.scoring_pipeline(data, trained.results[best].model, trained.names, before=[stage])
         model_inputs = {*AGGREGATE_COLUMNS, *RFM} - {KEY}
         signature = {
-            "family": best_family,
-            "params": results[best_family].best.label,
+            "family": best,
+            "params": trained.results[best].best.label,
             "inputs": {f.name: f.dataType.simpleString() for f in customers.schema.fields if f.name in model_inputs},
-            "features": [internal_names[c] for c in data.features],
+            "features": [trained.names[c] for c in data.features],
             "input_columns": data.features,
             "scaling": {"means": data.scaling.means, "stds": data.scaling.stds},
             "run": run_id,
         }
-        ML.save_model(pipeline, registry, json.dumps(signature))
+        ML.save_model(pipeline, model_registry(spark, data_dir), json.dumps(signature))
     data.rows.unpersist()
     return summary
 
 
+def train_without_label_columns(spark: SparkSession, data_dir: str, excluded: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+    """Tune and test the three families without the columns that define the label.
+
+    A model that sees them only repeats the rule behind the label; without them,
+    the figures tell how well risk is really predicted. The winner is chosen by
+    cross-validation, so the test customers don't take part in the choice.
+    """
+    trained = _train_families(customer_table(spark, data_dir), excluded)
+    summary = trained.summary(spark, trained.best(lambda family: trained.results[family].cv_auc))
+    _log_run(summary, job_output(spark, "train_without_label_columns"), uuid.uuid4().hex)
+    trained.data.rows.unpersist()
+    return summary
+
+
 # --------------------------------------------------------- WoE scorecard
 
 
