@@ -50,7 +50,7 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank: ``host`` and ``rank`` of every host that the seeds reach.
 
     ``edges`` has source, target and share (of the source's links); ``seeds``
-    has host and weight, which sum to 1.
+    has host and weight.
     """
     start = seeds.select("host", (F.col("weight") * (1 - DAMPING)).alias("rank"))
     ranks = start
@@ -68,9 +68,11 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def _seeds(hosts: DataFrame, count: str) -> DataFrame:
-    chosen = hosts.where(F.col(count) * 2 > F.col("pages"))
-    total = chosen.agg(F.sum(count)).first()[0] or 1
-    return chosen.select("host", (F.col(count) / total).alias("weight"))
+    """Hosts most of whose pages a rule allows or blocks, weighted by their share of such pages.
+
+    No weight depends on other hosts, so adding hosts without links changes no verdict.
+    """
+    return hosts.where(F.col(count) * 2 > F.col("pages")).select("host", (F.col(count) / F.col("pages")).alias("weight"))
 
 
 def judge_urls(

@@ -59,6 +59,19 @@ def test_distrust_reaches_far_hosts_among_many_blocked_ones(spark):
     assert {r.verdict for r in got} == {"block"}
 
 
+def test_unlinked_hosts_change_no_verdict(spark):
+    rules = {"bad.test/": "block", "good.test/": "allow"}
+    linked = [
+        ("http://x.good.test/", link("torn.test", "liked.test")), ("http://torn.test/", link("x.bad.test", "a.test")),
+        ("http://liked.test/", link("x.bad.test", "a.test", "b.test", "c.test")), ("http://friend.test/", link("x.bad.test")), ("http://x.bad.test/", None),
+    ]
+    alone = judge(spark, linked, rules=rules)
+    assert [r.verdict for r in alone] == ["allow", "allow", "allow", "block", "block"]
+    for more in ("good", "bad"):
+        crowd = [(f"http://n{i}.{more}.test/", None) for i in range(300)]
+        assert judge(spark, linked + crowd, rules=rules)[: len(linked)] == alone
+
+
 def test_ranks_equal_power_iteration(spark):
     links = {("a", "b"): 0.5, ("a", "c"): 0.5, ("b", "c"): 1.0, ("c", "a"): 1.0}
     edges = spark.createDataFrame([(*k, v) for k, v in links.items()], "source string, target string, share double")
