@@ -8,7 +8,9 @@ reported only where complementary parts lie within the same stretch of text.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +29,16 @@ STRONG = ("assign", "access", "hex")
 WEAK = ("identifier", "key", "endpoint")
 #: Parts at most this many characters apart belong together.
 SCOPE_CHARS = 200
-#: Names that assign each weak part, looked for before a colon or equals sign.
+#: Names that assign each weak part, looked for before a colon or equals sign. They begin a word or a part of one.
 NAMED = re.compile(
-    r"""(?:(?P<identifier>client_?id|access_?key_?id|user_?name|user|login)|(?P<key>pwd|pass|key|private_?key|auth|credential)"""
+    r"""(?-i:(?<![A-Za-z0-9])|(?<=[a-z0-9])(?=[A-Z]))(?:(?P<identifier>client_?id|access_?key_?id|user_?name|user|login)|(?P<key>pwd|pass|key|private_?key|auth|credential)"""
     r"""|(?P<endpoint>host|endpoint|server|base_?url))["']?\x20*$""",
     re.ASCII | re.IGNORECASE,
 )
 VALUE = re.compile(r"""\x20*["']?([^\s"',;<>]{4,})""")
 OPAQUE_KEY = re.compile(r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
+#: Named keys hold more than letters, as words in prose do.
+KEY_SIGN = re.compile(r"[0-9+/=_@#$%^&*]")
 NAME_CHARS = 24
 
 Span = tuple[int, int, str]
@@ -64,12 +68,27 @@ def weak_spans(text: str) -> list[Span]:
             end -= 1
         before = max(0, end - NAME_CHARS)
         name = NAMED.search(text[before : at.start()])
-        if name and (value := VALUE.match(text, at.end())):
+        value = VALUE.match(text, at.end()) if name else None
+        if value and (name.lastgroup != "key" or KEY_SIGN.search(value[1])):
             found.append((before + name.start(), value.end(), name.lastgroup))
     found += [(*m.span(), "key") for m in OPAQUE_KEY.finditer(text)] if len(text) >= 40 else []
     return found
 
 
+def apart(strong: list[Span], weak: list[Span]) -> list[Span]:
+    """The weak spans by start, without those that overlap a strong one or an earlier one of their kind."""
+    starts = [s[0] for s in strong]
+    reach = list(accumulate((s[1] for s in strong), max))
+    last = dict.fromkeys(WEAK, 0)
+    kept = []
+    for start, end, kind in sorted(weak):
+        before = bisect_left(starts, end)
+        if start >= last[kind] and not (before and reach[before - 1] > start):
+            kept.append((start, end, kind))
+            last[kind] = end
+    return kept
+
+
 def linked(strong: list[Span], weak: list[Span], scope: int) -> list[Span]:
     """The weak spans that other parts within ``scope`` complete to a credential.
 
@@ -115,8 +134,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             found = []
             for text in batch.column(1).to_pylist():
                 strong = strong_spans(text)
-                weak = weak_spans(text)
-                found.append((strong, sorted(linked(strong, weak, scope)) if weak else []))
+                weak = apart(strong, weak_spans(text))
+                found.append((strong, linked(strong, weak, scope) if weak else []))
             columns = [pa.array([[dict(zip(("start", "end", "kind"), s)) for s in x[i]] for x in found], spans) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "strong", "linked"])
 

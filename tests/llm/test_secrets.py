@@ -31,7 +31,8 @@ def test_strong_spans_equal_plain_matching():
 
 
 def kinds(text):
-    return [s[2] for s in secrets.linked(secrets.strong_spans(text), secrets.weak_spans(text), secrets.SCOPE_CHARS)]
+    strong = secrets.strong_spans(text)
+    return [s[2] for s in secrets.linked(strong, secrets.apart(strong, secrets.weak_spans(text)), secrets.SCOPE_CHARS)]
 
 
 def test_weak_parts_need_company():
@@ -43,6 +44,32 @@ def test_weak_parts_need_company():
     assert kinds("login = maria pwd = tulip7 at https://db.example.org/x") == ["identifier", "key", "endpoint"]
 
 
+def test_prose_is_no_credential():
+    assert kinds("The monkey: banana, and a user: anna") == []
+    assert kinds("A user: anna. The key: practice. A ghost: story, pwd = tulip7") == ["identifier", "key"]
+    assert kinds("dbUser = maria, dbPass = tulip7") == ["identifier", "key"]
+
+
+def test_no_secret_is_reported_twice():
+    assert kinds("user = maria api_key = tulip7tulip7") == ["identifier"]
+    opaque = "Ab1" + "x" * 37
+    assert kinds(f"user = maria key = {opaque}") == ["identifier", "key"]
+    assert kinds("user = maria pwd = tulip7 endpoint = https://db.example.org/x") == ["identifier", "key", "endpoint"]
+
+
+def test_overlaps_equal_plain_comparison():
+    rng = random.Random(2)
+    for _ in range(500):
+        spans = [(a, a + rng.randint(1, 9), rng.choice(secrets.WEAK)) for a in rng.choices(range(40), k=8)]
+        strong = sorted((a, a + rng.randint(1, 9), "hex") for a in rng.choices(range(40), k=2))
+        kept = []
+        for span in sorted(spans):
+            others = strong + [k for k in kept if k[2] == span[2]]
+            if all(span[1] <= o[0] or o[1] <= span[0] for o in others):
+                kept.append(span)
+        assert secrets.apart(strong, spans) == kept
+
+
 def test_names_of_aligned_settings():
     text = "client_id" + " " * 40 + "= maria\n'pwd'" + " " * 30 + ": tulip7"
     assert kinds(text) == ["identifier", "key"]
