@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbeam.llm.common import corpus_table, id_and_text, saved
@@ -27,6 +27,8 @@ CHUNK = 1 << 15
 SPREAD_CHARS = 1 << 22
 #: Characters of one step when texts are compared.
 COMPARE_CHARS = 1 << 16
+#: Groups with more than one in this many of all rows are split over tasks; there are fewer than this many.
+SPLIT_ROWS = 1000
 #: Two primes below 2**31 and a base for each: together a hash of 62 bits.
 PRIMES = (2147483647, 2147483629)
 BASES = (1442695041, 1013904223)
@@ -109,6 +111,30 @@ def _squeezed(text):
     return F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")
 
 
+def _with_groups(prints: DataFrame, key: list[str]) -> DataFrame:
+    """Add to each row its group's ``first`` row and the number of ``parts`` to split it into.
+
+    The few groups that hold more than a thousandth of all rows are broadcast,
+    so that no task gets one of them whole.
+    """
+    total = prints.count()
+    parts = F.ceil(F.least(F.col("n") * SPLIT_ROWS / F.lit(max(total, 1)), F.col("n"))).cast("int").alias("parts")
+    groups = prints.groupBy(*key).agg(F.count("*").alias("n"), F.min(F.struct("id", "row")).alias("first"))
+    groups = groups.select(*key, "n", "first", parts)
+    marked = prints.join(F.broadcast(groups.where("parts > 1")), key, "left")
+    rest = marked.where("n IS NULL").drop("n", "first", "parts").join(groups.where("parts = 1"), key)
+    return saved(marked.where("n IS NOT NULL").unionByName(rest).withColumn("at", F.monotonically_increasing_id()), "grouped-fingerprints")
+
+
+def _part(*columns: str) -> Column:
+    """The part of its group that a row belongs to."""
+    return F.pmod(F.xxhash64(*columns), F.col("parts")).cast("int").alias("part")
+
+
+def _every_part() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group texts that are identical once white space is deleted.
 
@@ -124,39 +150,40 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     prints = saved(_fingerprints(rows), "fingerprints")
     key = ["h1", "h2", "n_bytes"]
 
-    groups = prints.groupBy(*key).agg(F.count("*").alias("n"), F.min(F.struct("id", "row")).alias("first"))
-    members = prints.join(groups.where("n > 1"), key).select("id", "row", *key, "first").distinct()
+    grouped = _with_groups(prints, key)
+    members = grouped.where("n > 1").select("id", "row", *key, "first", "parts").distinct()
     steps = F.sequence(F.lit(0), F.floor(F.length("squeezed") / COMPARE_CHARS).cast("int"))
     chunk = F.transform(steps, lambda i: F.substring("squeezed", i * COMPARE_CHARS + 1, F.lit(COMPARE_CHARS)))
     known = members.withColumnsRenamed({"id": "member_id", "row": "member_row"})
     same_row = rows["id"].eqNullSafe(known["member_id"]) & (rows["row"] == known["member_row"])
     texts = known.join(rows, same_row).dropDuplicates(["member_id", "member_row"])
     chunks = saved(
-        texts.select(*key, "member_id", "member_row", "first", _squeezed(F.col("text")).alias("squeezed")).select(
-            *key, "member_id", "member_row", "first", F.posexplode(chunk).alias("step", "chunk")
+        texts.select(*key, "member_id", "member_row", "first", "parts", _squeezed(F.col("text")).alias("squeezed")).select(
+            *key, "member_id", "member_row", "first", "parts", F.posexplode(chunk).alias("step", "chunk")
         ),
         "compared-texts",
     )
     is_first = F.struct("member_id", "member_row").eqNullSafe(F.struct("first.id", "first.row"))
-    model = chunks.where(is_first).select(*key, "step", F.col("chunk").alias("model"))
+    model = chunks.where(is_first).select(*key, "step", F.col("chunk").alias("model"), _every_part())
     differs = (
         chunks.where(~is_first)
-        .join(model, [*key, "step"], "left")
+        .withColumn("part", _part("member_id", "member_row"))
+        .join(model, [*key, "step", "part"], "left")
         .where(~F.col("chunk").eqNullSafe(F.col("model")))
         .select(F.col("member_id"), F.col("member_row"), F.lit(True).alias("differs"))
         .distinct()
     )
     # Texts that only share a fingerprint are told apart by their digests.
-    odd = prints["id"].eqNullSafe(differs["member_id"]) & (prints["row"] == differs["member_row"])
-    classes = prints.join(differs, odd, "left").withColumn("own", F.when(F.col("differs"), F.col("text_sha256")).otherwise(""))
-    kept = classes.groupBy(*key, "own").agg(
-        F.count("*").alias("group_size"), F.min(F.struct((-F.col("n_chars")).alias("shorter"), "id")).alias("keep")
-    )
-    return classes.join(kept, [*key, "own"]).select(
+    odd = grouped["id"].eqNullSafe(differs["member_id"]) & (grouped["row"] == differs["member_row"])
+    own = F.when(F.col("differs"), F.col("text_sha256")).otherwise("").alias("own")
+    longest = F.struct((-F.col("n_chars")).alias("shorter"), "id", "row").alias("rank")
+    classes = grouped.join(differs, odd, "left").select("id", *key, own, longest, "text_sha256", "parts", _part("at"))
+    kept = classes.groupBy(*key, "own").agg(F.count("*").alias("group_size"), F.min("rank").alias("keep"), F.max("parts").alias("parts"))
+    return classes.join(kept.select(*key, "own", "group_size", "keep", _every_part()), [*key, "own", "part"]).select(
         F.col("id").alias(id_col),
         F.col("keep.id").alias("keep_id"),
         "group_size",
-        (F.col("id").eqNullSafe(F.col("keep.id")) & (F.col("n_chars") == -F.col("keep.shorter"))).alias("kept"),
+        F.col("rank").eqNullSafe(F.col("keep")).alias("kept"),
         "text_sha256",
     )
 

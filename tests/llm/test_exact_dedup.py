@@ -63,6 +63,16 @@ def test_repeated_rows_and_missing_ids(documents):
     ]
 
 
+def test_rows_that_differ_in_white_space_only_leave_one(documents):
+    got = exact_dedup.exact_duplicates(documents([(1, "a b"), (1, "a\tb"), (2, "ab")])).collect()
+    assert sorted(r.kept for r in got) == [False, False, True]
+
+
+def test_large_and_small_groups_together(documents):
+    rows = [(i, "same text" if i % 3 == 0 else f"pair {i // 6}") for i in range(6000)]
+    assert result(exact_dedup.exact_duplicates(documents(rows))) == expected(rows)
+
+
 def test_fingerprints_combine():
     data = random.Random(2).randbytes(100_000)
     whole = exact_dedup.fingerprint(data)
