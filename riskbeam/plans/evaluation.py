@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskbeam.functions.scoring import round_probability_sql
 from riskbeam.functions.timeparse import ntz_literal
 from riskbeam.operators import metrics as M
+from riskbeam.operators.calibration import calibrate
 from riskbeam.session import job_output
 from riskbeam.sources.sinks import append_table
 from riskbeam.sources.tables import read_table
@@ -161,6 +162,36 @@ FROM holdout_predictions
 """
 
 
+def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-risk rate really observed at each predicted probability, per run and family."""
+    return calibrate(_preds(spark, data_dir))
+
+
+# The best rising fit at a score: the highest, over stretches that begin at or
+# below it, of the lowest rate among their ends at or above it.
+CALIBRATE_PROBABILITIES_SQL = """
+WITH counts AS (
+  SELECT run_id, model_family, risk_probability, count(*) AS customers, count_if(is_high_risk = 1) AS high_risk
+  FROM holdout_predictions
+  WHERE is_high_risk IN (0, 1) AND NOT isnan(risk_probability)
+  GROUP BY ALL
+),
+summed AS (
+  SELECT *, sum(customers) OVER w AS n, sum(high_risk) OVER w AS h
+  FROM counts WINDOW w AS (PARTITION BY run_id, model_family ORDER BY risk_probability)
+),
+lowest AS (
+  SELECT b.*, min((b.h - a.h + a.high_risk)::DOUBLE / (b.n - a.n + a.customers)::DOUBLE) OVER (
+           PARTITION BY b.run_id, b.model_family, a.risk_probability ORDER BY b.risk_probability DESC) AS rate
+  FROM summed a JOIN summed b
+    ON a.run_id IS NOT DISTINCT FROM b.run_id AND a.model_family IS NOT DISTINCT FROM b.model_family
+   AND a.risk_probability <= b.risk_probability
+)
+SELECT run_id, model_family, risk_probability, customers, high_risk::BIGINT AS high_risk, max(rate) AS calibrated
+FROM lowest GROUP BY ALL
+"""
+
+
 def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the five held-out metrics per model run and append them to the run log.
 

@@ -56,6 +56,7 @@ JOBS = {
     "model_leaderboard": (evaluation.model_leaderboard, evaluation.MODEL_LEADERBOARD_SQL),
     "run_metrics_log": (evaluation.run_metrics_log, evaluation.RUN_METRICS_LOG_SQL),
     "risk_bands": (evaluation.risk_bands, evaluation.RISK_BANDS_SQL),
+    "calibrate_probabilities": (evaluation.calibrate_probabilities, evaluation.CALIBRATE_PROBABILITIES_SQL),
     "score_all_customers": (scoring.score_all_customers, scoring.SCORE_ALL_CUSTOMERS_SQL),
     "monthly_risk_migration": (segments.monthly_risk_migration, segments.MONTHLY_RISK_MIGRATION_SQL),
     "explain_customer_scores": (scoring.explain_customer_scores, scoring.EXPLAIN_CUSTOMER_SCORES_SQL),
