@@ -1,28 +1,20 @@
-"""Whole-table value counts: frequency encodings and small vocabularies.
+"""Whole-table value counts and frequency encodings.
 
 Every transaction carrying a ProductId (or ProviderId) gets the number of rows
 in the whole table holding exactly that value; customers then average those
-encodings over their own rows. The same counting pass also yields the
-vocabularies of the low-cardinality columns whose per-customer modes are
-needed.
+encodings over their own rows.
 
 The counts are one aggregation over (column, value), materialised once with a
-reliable checkpoint and sized per column. A value -> count lookup is
-broadcast only when its number of values is within a bound; above it the join
-shuffles and Spark's adaptive skew handling splits hot values.
+reliable checkpoint. Spark broadcasts a value -> count lookup only when it is
+small; otherwise the join shuffles and adaptive skew handling splits hot values.
 """
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskbeam.session import ensure_checkpoint_dir, materialize
-
-log = logging.getLogger(__name__)
+from riskbeam.session import materialize
 
 FREQUENCY_COLUMNS = ["ProductId", "ProviderId"]
 
@@ -46,42 +38,23 @@ def value_frequency(tx: DataFrame, columns: list[str] = FREQUENCY_COLUMNS) -> Da
     )
 
 
-@dataclass
-class ValueCounts:
-    """Materialised (column, value, rows) counts and the number of values per column."""
-
-    table: DataFrame
-    sizes: dict[str, int]
-
-
-def count_values(tx: DataFrame, columns: list[str]) -> ValueCounts:
-    """Count the values of several columns in one pass and checkpoint the result."""
-    ensure_checkpoint_dir(tx.sparkSession)
-    table = materialize(value_frequency(tx, columns))
-    sizes = {r["column"]: int(r["n"]) for r in table.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return ValueCounts(table=table, sizes=sizes)
-
-
 def attach_frequencies(
     tx: DataFrame,
     columns: list[str] = FREQUENCY_COLUMNS,
     source: DataFrame | None = None,
-    counts: ValueCounts | None = None,
 ) -> DataFrame:
     """Add ``<column>_freq`` to each transaction (NULL for a NULL value).
 
-    Counts come from ``counts`` when given, else from ``source`` (default:
-    ``tx`` itself), so a subset of the transactions can be encoded with
+    Counts come from ``source`` (default: ``tx`` itself), so a subset of the transactions can be encoded with
     whole-table frequencies. Spark picks each join by the lookup's size at run time.
     """
     present = [c for c in columns if c in tx.columns]
     if not present:
         return tx
-    if counts is None:
-        counts = count_values(tx if source is None else source, present)
+    counts = materialize(value_frequency(tx if source is None else source, present))
     out = tx
     for column in present:
-        part = counts.table.where(F.col("column") == column).select(
+        part = counts.where(F.col("column") == column).select(
             F.col("value").alias(column), F.col("rows").alias(f"{column}_freq")
         )
         out = out.join(part, on=column, how="left")
