@@ -58,8 +58,11 @@ def int_stddev_samp(c: Column | str) -> Column:
     which partial aggregates merge; NULL with fewer than two values.
     """
     x = _col(c).cast("long")
-    n = F.count(x)
-    s1 = F.sum(x).cast("decimal(38,0)")
-    s2 = F.sum(x * x).cast("decimal(38,0)")
-    spread = n.cast("decimal(38,0)") * s2 - s1 * s1
+    return int_spread(F.count(x), F.sum(x), F.sum(x * x))
+
+
+def int_spread(n: Column, total: Column, squares: Column) -> Column:
+    """Sample standard deviation from the count, sum and sum of squares of integers."""
+    whole = "decimal(38,0)"
+    spread = n.cast(whole) * squares.cast(whole) - total.cast(whole) * total.cast(whole)
     return F.when(n >= 2, F.sqrt(spread.cast("double") / (n.cast("double") * (n - 1))))

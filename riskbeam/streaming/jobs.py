@@ -8,13 +8,16 @@ processes every input row exactly once.
 * Request scoring is stateless: each micro-batch is validated and scored with
   the scorecard loaded once when the job starts, and appended to a Parquet
   sink whose commit log makes the output exactly-once.
-* RFM and customer aggregates are one streaming aggregation each. In update
-  mode every micro-batch emits the keys it changed; they are written to a
-  ``batch=<id>`` folder of a change table (overwritten if the batch is
-  replayed after a failure, so replays are idempotent), and the current table
-  is the latest row of every key. Completed batches are folded into snapshot
-  tables from time to time, so reading the state does not grow with the
-  number of batches.
+* RFM is a streaming aggregation. In update mode every micro-batch emits the
+  keys it changed; they are written to a ``batch=<id>`` folder of a change
+  table (overwritten if the batch is replayed after a failure, so replays are
+  idempotent), and the current table is the latest row of every key.
+* Customer aggregates sum up each micro-batch on its own and write the sums to
+  such a change table; the state of a key is the sum of its rows. So the state
+  lives in files, not in the executors' memory, however many customers there are.
+
+Completed batches are folded into snapshot tables from time to time, so reading
+the state does not grow with the number of batches.
 
 For the 21-column aggregates the state is kept per (customer, column, value):
 one 'row' group per customer holds the amount / time statistics, and value
@@ -28,13 +31,14 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskbeam.functions.numeric import int_stddev_samp, log_abs1p, nan_to_null
+from riskbeam.functions.numeric import int_spread, log_abs1p, nan_to_null
 from riskbeam.functions.timeparse import ntz_literal, parse_event_time, time_parts
 from riskbeam.operators import scoring as R
 from riskbeam.operators.aggregates import AGGREGATE_COLUMNS, fill_aggregates
@@ -58,7 +62,7 @@ class StreamPaths:
 
 # Version of each job's state and output layout; a new layout starts a new
 # checkpoint instead of failing on an incompatible one.
-STATE_LAYOUT = {"score_requests_stream": 1, "rfm_stream": 1, "customer_aggregates_stream": 1}
+STATE_LAYOUT = {"score_requests_stream": 1, "rfm_stream": 1, "customer_aggregates_stream": 2}
 
 
 def stream_paths(spark: SparkSession, job: str, source: str) -> StreamPaths:
@@ -128,19 +132,29 @@ def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- change sink
 
 
-def _change_writer(output: str):
+def _change_writer(output: str, summed: Callable[[DataFrame], DataFrame] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/changes/batch={batch_id}")
+        changes = summed(batch) if summed else batch
+        changes.write.mode("overwrite").parquet(f"{output}/changes/batch={batch_id}")
 
     return write
 
 
-def start_aggregation(aggregated: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Run a streaming aggregation in update mode into the change table."""
+def start_aggregation(
+    aggregated: DataFrame,
+    paths: StreamPaths,
+    available_now: bool = True,
+    summed: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Run a streaming aggregation in update mode into the change table.
+
+    With ``summed`` the stream holds plain rows, and that function sums up each
+    micro-batch before it is written.
+    """
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_change_writer(paths.output))
+        .foreachBatch(_change_writer(paths.output, summed))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -173,46 +187,46 @@ def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in values])
 
 
-def current_state(spark: SparkSession, paths: StreamPaths, keys: list[str], schema: str) -> DataFrame:
-    """Latest row of every key: the newest snapshot plus the changes after it."""
+def _state_rows(spark: SparkSession, paths: StreamPaths, schema: str, upto: int | None = None) -> DataFrame:
+    """The newest snapshot and the changes after it (up to batch ``upto``), not yet combined by key."""
     snapshots = _folder_numbers(spark, f"{paths.output}/snapshots", "upto", committed=True)
     changes = spark.read.schema(f"{schema}, batch long").parquet(f"{paths.output}/changes")
+    if upto is not None:
+        changes = changes.where(F.col("batch") <= upto)
     if not snapshots:
-        return _latest_per_key(changes, keys)
-    upto = snapshots[-1]
-    base = spark.read.schema(schema).parquet(f"{paths.output}/snapshots/upto={upto}").withColumn(
-        "batch", F.lit(upto).cast("long")
+        return changes
+    last = snapshots[-1]
+    base = spark.read.schema(schema).parquet(f"{paths.output}/snapshots/upto={last}").withColumn(
+        "batch", F.lit(last).cast("long")
     )
-    newer = changes.where(F.col("batch") > upto)
-    return _latest_per_key(base.unionByName(newer), keys)
+    return base.unionByName(changes.where(F.col("batch") > last))
+
+
+def _combined(rows: DataFrame, keys: list[str], schema: str) -> DataFrame:
+    """One row for each key: the sum of its rows for the customer aggregates, else its latest row."""
+    return summed_cells(rows) if schema == AGG_STATE_SCHEMA else _latest_per_key(rows, keys)
+
+
+def current_state(spark: SparkSession, paths: StreamPaths, keys: list[str], schema: str) -> DataFrame:
+    """The state of every key: the newest snapshot plus the changes after it."""
+    return _combined(_state_rows(spark, paths, schema), keys, schema)
 
 
 def compact_changes(spark: SparkSession, paths: StreamPaths, keys: list[str], schema: str) -> int | None:
-    """Fold every completed change batch into a snapshot (latest row per key).
+    """Fold every completed change batch into a snapshot (one row per key).
 
     Later reads combine that snapshot with the newer batches only, so reading
     the state stays proportional to the state plus recent changes however long
     the stream has run. Safe while the stream runs: only batches up to the
     newest one present are folded. Returns the snapshot's batch number.
     """
-    batches = _folder_numbers(spark, f"{paths.output}/changes", "batch")
+    batches = _folder_numbers(spark, f"{paths.output}/changes", "batch", committed=True)
     if not batches:
         return None
     upto = batches[-1]
-    snapshots = _folder_numbers(spark, f"{paths.output}/snapshots", "upto", committed=True)
-    if upto in snapshots:
-        return upto
-    if snapshots:
-        base = spark.read.schema(schema).parquet(f"{paths.output}/snapshots/upto={snapshots[-1]}").withColumn(
-            "batch", F.lit(snapshots[-1]).cast("long")
-        )
-        changes = spark.read.schema(f"{schema}, batch long").parquet(f"{paths.output}/changes")
-        window = changes.where((F.col("batch") > snapshots[-1]) & (F.col("batch") <= upto))
-        state = _latest_per_key(base.unionByName(window), keys)
-    else:
-        changes = spark.read.schema(f"{schema}, batch long").parquet(f"{paths.output}/changes")
-        state = _latest_per_key(changes.where(F.col("batch") <= upto), keys)
-    state.write.mode("overwrite").parquet(f"{paths.output}/snapshots/upto={upto}")
+    if upto not in _folder_numbers(spark, f"{paths.output}/snapshots", "upto", committed=True):
+        state = _combined(_state_rows(spark, paths, schema, upto), keys, schema)
+        state.write.mode("overwrite").parquet(f"{paths.output}/snapshots/upto={upto}")
     return upto
 
 
@@ -286,102 +300,113 @@ COUNTED_COLUMNS = {
     "PricingStrategy": True,
 }
 
+#: Number of values, their mean and their summed squared distance from it.
+MOMENTS = "struct<n: bigint, mean: double, squares: double>"
+
 AGG_STATE_SCHEMA = (
-    "CustomerId bigint, kind string, value string, n bigint, "
-    "Amount_sum double, Amount_mean double, Amount_std double, Amount_count bigint, "
-    "log_amount_sum double, log_amount_mean double, log_amount_std double, "
-    "FraudResult_sum bigint, FraudResult_mean double, TransactionHour_mean double, "
-    "TransactionHour_std double, TransactionDay_mean double, TransactionMonth_mean double, "
-    "TransactionYear_max int"
+    f"CustomerId bigint, kind string, value string, n bigint, Amount_sum double, Amount {MOMENTS}, "
+    f"log_amount_sum double, log_amount {MOMENTS}, FraudResult_sum bigint, FraudResult_count bigint, "
+    "times bigint, hour_sum bigint, hour_squares bigint, day_sum bigint, month_sum bigint, TransactionYear_max int"
 )
+SUMS = [
+    "n", "Amount_sum", "log_amount_sum", "FraudResult_sum", "FraudResult_count", "times",
+    "hour_sum", "hour_squares", "day_sum", "month_sum",
+]
 
 
-def aggregate_state_aggregation(stream: DataFrame) -> DataFrame:
-    """One streaming aggregation keyed by (CustomerId, kind, value).
-
-    Each transaction contributes a ('row', NULL) cell carrying the numeric
-    statistics of its customer and one cell per counted column with its value.
-    """
-    ts = parse_event_time("TransactionStartTime")
-    parts = time_parts(ts)
-    base = stream.select(
+def aggregate_inputs(stream: DataFrame) -> DataFrame:
+    """What the aggregates need of every transaction."""
+    return stream.select(
         KEY,
         nan_to_null("Amount").alias("Amount"),
         log_abs1p("Amount").alias("log_amount"),
-        F.col("FraudResult"),
-        parts["TransactionHour"].alias("hour"),
-        parts["TransactionDay"].alias("day"),
-        parts["TransactionMonth"].alias("month"),
-        parts["TransactionYear"].alias("year"),
-        *[F.col(c) for c in COUNTED_COLUMNS],
+        F.col("FraudResult").cast("long").alias("fraud"),
+        parse_event_time("TransactionStartTime").alias("time"),
+        *COUNTED_COLUMNS,
     )
-    cells = F.array(
-        F.struct(F.lit("row").alias("kind"), F.lit(None).cast("string").alias("value")),
-        *[F.struct(F.lit(c).alias("kind"), F.col(c).cast("string").alias("value")) for c in COUNTED_COLUMNS],
+
+
+def _moments(c: str) -> Column:
+    n = F.count(c)
+    return F.when(n > 0, F.struct(n.alias("n"), F.avg(c).alias("mean"), (F.var_pop(c) * n).alias("squares"))).alias(c)
+
+
+def batch_cells(batch: DataFrame) -> DataFrame:
+    """The sums of one batch of ``aggregate_inputs``, by (CustomerId, kind, value).
+
+    A ('row', NULL) cell carries a customer's numeric sums; the cells of each
+    counted column carry how often the customer has each value.
+    """
+    parts = time_parts("time")
+    hour = parts["TransactionHour"].cast("long")
+    numbers = batch.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+        F.lit("row").alias("kind"),
+        F.count("*").alias("n"),
+        F.sum("Amount").alias("Amount_sum"),
+        _moments("Amount"),
+        F.sum("log_amount").alias("log_amount_sum"),
+        _moments("log_amount"),
+        F.sum("fraud").alias("FraudResult_sum"),
+        F.count("fraud").alias("FraudResult_count"),
+        F.count("time").alias("times"),
+        F.sum(hour).alias("hour_sum"),
+        F.sum(hour * hour).alias("hour_squares"),
+        F.sum(parts["TransactionDay"]).alias("day_sum"),
+        F.sum(parts["TransactionMonth"]).alias("month_sum"),
+        F.max(parts["TransactionYear"]).alias("TransactionYear_max"),
     )
-    exploded = base.select("*", F.inline(cells))
-    is_row = F.col("kind") == "row"
-
-    def on_row(c: str) -> Column:
-        return F.when(is_row, F.col(c))
-
-    return exploded.groupBy(KEY, "kind", "value").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(on_row("Amount")).alias("Amount_sum"),
-        F.avg(on_row("Amount")).alias("Amount_mean"),
-        F.stddev_samp(on_row("Amount")).alias("Amount_std"),
-        F.count(on_row("Amount")).alias("Amount_count"),
-        F.sum(on_row("log_amount")).alias("log_amount_sum"),
-        F.avg(on_row("log_amount")).alias("log_amount_mean"),
-        F.stddev_samp(on_row("log_amount")).alias("log_amount_std"),
-        F.sum(on_row("FraudResult")).cast("long").alias("FraudResult_sum"),
-        F.avg(on_row("FraudResult")).alias("FraudResult_mean"),
-        F.avg(on_row("hour")).alias("TransactionHour_mean"),
-        int_stddev_samp(on_row("hour")).alias("TransactionHour_std"),
-        F.avg(on_row("day")).alias("TransactionDay_mean"),
-        F.avg(on_row("month")).alias("TransactionMonth_mean"),
-        F.max(on_row("year")).cast("int").alias("TransactionYear_max"),
+    cells = F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).cast("string").alias("value")) for c in COUNTED_COLUMNS])
+    values = batch.select(KEY, F.inline(cells)).groupBy(KEY, "kind", "value").agg(F.count("*").alias("n"))
+    return numbers.unionByName(values, allowMissingColumns=True)
+
+
+def _joined_moments(a: Column, b: Column) -> Column:
+    """The moments of two groups of values together."""
+    n, gap = a["n"] + b["n"], b["mean"] - a["mean"]
+    mean = a["mean"] + gap * b["n"] / n
+    return F.struct(n.alias("n"), mean.alias("mean"), (a["squares"] + b["squares"] + gap * gap * a["n"] * b["n"] / n).alias("squares"))
+
+
+def summed_cells(cells: DataFrame) -> DataFrame:
+    """One cell for each (CustomerId, kind, value) from the cells of several batches."""
+    found = cells.groupBy(KEY, "kind", "value").agg(
+        *[F.sum(c).alias(c) for c in SUMS],
+        *[F.collect_list(c).alias(c) for c in ("Amount", "log_amount")],  # one for each batch since the last snapshot
+        F.max("TransactionYear_max").alias("TransactionYear_max"),
     )
+    together = {c: F.when(F.size(c) > 0, F.reduce(F.slice(c, 2, F.size(c)), F.get(c, F.lit(0)), _joined_moments)) for c in ("Amount", "log_amount")}
+    return found.withColumns(together)
 
 
-def aggregates_from_state(state: DataFrame) -> DataFrame:
-    """The 21-column customer aggregate table from (customer, kind, value) cells."""
-    rows = state.where((F.col("kind") == "row") & F.col(KEY).isNotNull())
+def aggregates_from_state(cells: DataFrame) -> DataFrame:
+    """The 21-column customer aggregate table from (customer, kind, value) cells, of one batch or several."""
+    rows = summed_cells(cells.where((F.col("kind") == "row") & F.col(KEY).isNotNull()))
+
+    def deviation(c: str) -> Column:
+        return F.when(F.col(c)["n"] >= 2, F.sqrt(F.col(c)["squares"] / (F.col(c)["n"] - 1)))
+
     numeric = rows.select(
         KEY,
-        F.coalesce("Amount_sum", F.lit(0.0)).alias("Amount_sum"),
-        "Amount_mean",
-        "Amount_std",
-        "Amount_count",
-        F.coalesce("log_amount_sum", F.lit(0.0)).alias("log_amount_sum"),
-        "log_amount_mean",
-        "log_amount_std",
-        F.coalesce("FraudResult_sum", F.lit(0)).cast("long").alias("FraudResult_sum"),
-        "FraudResult_mean",
-        "TransactionHour_mean",
-        "TransactionHour_std",
-        "TransactionDay_mean",
-        "TransactionMonth_mean",
+        "Amount_sum",
+        (F.col("Amount_sum") / F.col("Amount")["n"]).alias("Amount_mean"),
+        deviation("Amount").alias("Amount_std"),
+        F.col("Amount")["n"].alias("Amount_count"),
+        "log_amount_sum",
+        (F.col("log_amount_sum") / F.col("log_amount")["n"]).alias("log_amount_mean"),
+        deviation("log_amount").alias("log_amount_std"),
+        "FraudResult_sum",
+        F.try_divide("FraudResult_sum", "FraudResult_count").alias("FraudResult_mean"),
+        F.try_divide("hour_sum", "times").alias("TransactionHour_mean"),
+        int_spread(F.col("times"), F.col("hour_sum"), F.col("hour_squares")).alias("TransactionHour_std"),
+        F.try_divide("day_sum", "times").alias("TransactionDay_mean"),
+        F.try_divide("month_sum", "times").alias("TransactionMonth_mean"),
         "TransactionYear_max",
     )
-    counts = state.where(F.col("kind") != "row").select(KEY, "kind", "value", "n")
-
-    # Frequency encodings: whole-table counts per value (NULL customers included).
-    totals = counts.where(F.col("value").isNotNull()).groupBy("kind", "value").agg(F.sum("n").alias("value_rows"))
-    freq = (
-        counts.where(F.col("kind").isin("ProductId", "ProviderId") & F.col("value").isNotNull() & F.col(KEY).isNotNull())
-        .join(totals, ["kind", "value"])
-        .groupBy(KEY)
-        .agg(
-            *[
-                (
-                    F.sum(F.when(F.col("kind") == c, F.col("n").cast("double") * F.col("value_rows")))
-                    / F.sum(F.when(F.col("kind") == c, F.col("n")))
-                ).alias(f"{c}_mean_freq")
-                for c in ("ProductId", "ProviderId")
-            ]
-        )
-    )
+
+    # Whole-table counts per value (NULL customers included).
+    counts = cells.where(F.col("kind") != "row").select(KEY, "kind", "value", "n")
+    counted = counts.where(F.col("value").isNotNull() & F.col("kind").isin("ProductId", "ProviderId", "ProductCategory"))
+    totals = counted.groupBy("kind", "value").agg(F.sum("n").alias("value_rows"))
 
     # Category fill: the most frequent non-null ProductCategory of the table.
     fill = (
@@ -391,45 +416,39 @@ def aggregates_from_state(state: DataFrame) -> DataFrame:
         .select("value")
         .scalar()
     )
+    no_category = (F.col("kind") == "ProductCategory") & F.col("value").isNull()
     filled = counts.where(F.col(KEY).isNotNull()).withColumn(
-        "value",
-        F.when(
-            (F.col("kind") == "ProductCategory") & F.col("value").isNull(), F.coalesce(fill, F.lit("unknown"))
-        ).otherwise(F.col("value")),
+        "value", F.when(no_category, F.coalesce(fill, F.lit("unknown"))).otherwise(F.col("value"))
     )
-    per_value = filled.where(F.col("value").isNotNull()).groupBy(KEY, "kind", "value").agg(F.sum("n").alias("n"))
-    mode_cols = ["ProductCategory", "ChannelId", "CountryCode", "PricingStrategy"]
-    ranked = per_value.where(F.col("kind").isin(*mode_cols)).withColumn(
-        "_order",
-        F.struct(
-            (-F.col("n")).alias("neg_n"),
-            F.when(F.col("kind").isin("CountryCode", "PricingStrategy"), F.col("value").cast("long")).alias("code"),
-            F.col("value").alias("text"),
-        ),
-    )
-    modes = ranked.groupBy(KEY).agg(
-        *[F.min_by(F.col("value"), F.when(F.col("kind") == c, F.col("_order"))).alias(c) for c in mode_cols]
+    own = filled.where(F.col("value").isNotNull()).groupBy(KEY, "kind", "value").agg(F.sum("n").alias("n"))
+    order = F.struct(
+        (-F.col("n")).alias("neg_n"),
+        F.when(F.col("kind").isin("CountryCode", "PricingStrategy"), F.col("value").cast("long")).alias("code"),
+        F.col("value").alias("text"),
     )
+
+    def of(kind: str, c: Column) -> Column:
+        return F.when(F.col("kind") == kind, c)
+
     # min_by ignores rows whose ordering is NULL, so each column picks among its own cells.
-    out = (
-        numeric.join(freq, KEY, "left")
-        .join(modes, KEY, "left")
-        .select(
-            *[c for c in AGGREGATE_COLUMNS if c not in ("CountryCode", "PricingStrategy")],
-            F.col("CountryCode").cast("int").alias("CountryCode"),
-            F.col("PricingStrategy").cast("int").alias("PricingStrategy"),
-        )
+    per_customer = own.join(totals, ["kind", "value"], "left").groupBy(KEY).agg(
+        *[
+            F.try_divide(F.sum(of(c, F.col("n").cast("double") * F.col("value_rows"))), F.sum(of(c, F.col("n")))).alias(f"{c}_mean_freq")
+            for c in ("ProductId", "ProviderId")
+        ],
+        *[F.min_by("value", of(c, order)).alias(c) for c in ("ProductCategory", "ChannelId")],
+        *[F.min_by("value", of(c, order)).cast("int").alias(c) for c in ("CountryCode", "PricingStrategy")],
     )
-    return fill_aggregates(out.select(*AGGREGATE_COLUMNS))
+    return fill_aggregates(numeric.join(per_customer, KEY, "left").select(*AGGREGATE_COLUMNS))
 
 
 def run_aggregates_stream(
     spark: SparkSession, stream: DataFrame, paths: StreamPaths, available_now: bool = True
 ) -> DataFrame:
     """Advance the aggregate state with every available row; return the table."""
-    _run_to_end(start_aggregation(aggregate_state_aggregation(stream), paths, available_now))
+    _run_to_end(start_aggregation(aggregate_inputs(stream), paths, available_now, summed=batch_cells))
     maybe_compact(spark, paths, [KEY, "kind", "value"], AGG_STATE_SCHEMA)
-    return aggregates_from_state(current_state(spark, paths, [KEY, "kind", "value"], AGG_STATE_SCHEMA))
+    return aggregates_from_state(_state_rows(spark, paths, AGG_STATE_SCHEMA))
 
 
 def customer_aggregates_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,3 +86,14 @@ def test_request_stream_equals_batch_after_restart(spark, small_dir):
     J._run_to_end(J.start_request_scoring(J.read_folder_stream(spark, source, "score_requests", 1), card, paths))
     sink = spark.read.parquet(paths.output)
     assert _sorted(sink) == _sorted(R.score_payloads(requests, card))
+
+
+def test_aggregate_stream_holds_no_state_in_memory(spark, small_dir):
+    scratch = tempfile.mkdtemp(prefix="riskbeam-state-")
+    raw = read_table(spark, small_dir, "transactions")
+    raw.repartition(2).write.parquet(os.path.join(scratch, "input"))
+    paths = J.StreamPaths(os.path.join(scratch, "ckpt"), os.path.join(scratch, "out"))
+    stream = J.read_folder_stream(spark, os.path.join(scratch, "input"), "transactions", 1)
+    got = J.run_aggregates_stream(spark, stream, paths)
+    assert not os.path.exists(os.path.join(paths.checkpoint, "state"))
+    assert _sorted(got) == _sorted(customer_aggregates(prepare_transactions(raw)))
