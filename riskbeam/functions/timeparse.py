@@ -7,9 +7,9 @@ else (junk, empty text, impossible calendar values) becomes NULL rather than
 failing the job. The result is ``timestamp_ntz`` so it never depends on the
 session time zone.
 
-The layout is validated with a single regular expression; the fields then sit
-at fixed positions and are cut out with substrings, which keeps the per-row
-cost to one regex match inside whole-stage code generation.
+One regular expression validates the layout, then Spark's own cast reads the
+text in front of the zone. Every part of the text is looked at once, so that a
+row costs a regex match and a cast.
 """
 
 from __future__ import annotations
@@ -23,43 +23,21 @@ from pyspark.sql import functions as F
 EVENT_TIME_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
     r"([T ]\d{2}:\d{2}:\d{2}(\.\d+)?)?"
-    r"(Z|[+-]\d{2}:\d{2})?\z"
+    r"(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 )
 
 
-def _int(text: Column, pos: int, length: int) -> Column:
-    # try_cast: never raises under ANSI mode, whatever order Spark evaluates in.
-    return text.substr(pos, length).try_cast("int")
-
-
 def parse_event_time(text: Column | str) -> Column:
     """Parse event-time text into ``timestamp_ntz`` (UTC), NULL when invalid."""
     t = F.col(text) if isinstance(text, str) else text
-    valid_layout = t.rlike(EVENT_TIME_PATTERN)
-    has_time = t.substr(11, 1).isin("T", " ")
-    hour = F.when(has_time, _int(t, 12, 2)).otherwise(F.lit(0))
-    minute = F.when(has_time, _int(t, 15, 2)).otherwise(F.lit(0))
-    second = F.when(has_time, _int(t, 18, 2)).otherwise(F.lit(0))
-    # What follows the seconds (or the date): optional fraction, optional zone.
-    tail = F.when(has_time, t.substr(F.lit(20), F.length(t))).otherwise(t.substr(F.lit(11), F.length(t)))
-    zone_len = (
-        F.when(tail.endswith("Z"), F.lit(1))
-        .when((F.length(tail) >= 6) & F.substring(tail, -6, 1).isin("+", "-"), F.lit(6))
-        .otherwise(F.lit(0))
-    )
-    fraction = F.when(
-        tail.startswith("."), tail.substr(F.lit(2), F.least(F.length(tail) - 1 - zone_len, F.lit(6)))
-    )
-    micros = F.coalesce(F.rpad(fraction, 6, "0").try_cast("int"), F.lit(0))
-    offset_text = F.when(zone_len == 6, F.substring(tail, -6, 6))
-    offset_sign = F.when(offset_text.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    offset_hours = F.coalesce(offset_text.substr(2, 2).try_cast("int"), F.lit(0))
-    offset_minutes = F.coalesce(offset_text.substr(5, 2).try_cast("int"), F.lit(0))
-    in_range = (hour < 24) & (minute < 60) & (second < 60) & (offset_hours < 24) & (offset_minutes < 60)
-    local = F.try_make_timestamp_ntz(_int(t, 1, 4), _int(t, 6, 2), _int(t, 9, 2), hour, minute, second)
-    # Fraction and zone offset applied as one microsecond shift (integer arithmetic).
-    shift = micros.cast("long") - offset_sign * (offset_hours * 60 + offset_minutes) * F.lit(60_000_000).cast("long")
-    return F.when(valid_layout & in_range, F.timestamp_add("MICROSECOND", shift, local))
+    sign = F.substring(t, -6, 1)
+    has_offset = (F.substring(t, -3, 1) == ":") & sign.isin("+", "-")
+    zone_length = F.when(has_offset, 6).when(t.endswith("Z"), 1).otherwise(0)
+    # try_cast never raises under ANSI mode, whatever order Spark evaluates in.
+    local = t.substr(F.lit(1), F.length(t) - zone_length).try_cast("timestamp_ntz")
+    minutes = F.substring(t, -5, 2).try_cast("int") * 60 + F.substring(t, -2, 2).try_cast("int")
+    utc = F.timestamp_add("MINUTE", F.when(sign == "-", minutes).otherwise(-minutes), local)
+    return F.when(t.rlike(EVENT_TIME_PATTERN), F.when(has_offset, utc).otherwise(local))
 
 
 def time_parts(ts: Column | str) -> dict[str, Column]:

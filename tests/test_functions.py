@@ -105,3 +105,11 @@ def test_probability_rounding_uses_the_stored_value(spark):
     got = [r[0] for r in df.select(round_probability("p")).collect()]
     # Python's round works on the exact binary value, ties to even.
     assert got == [round(v, 4) for v in values]
+
+
+def test_event_time_reads_its_text_a_few_times_only(spark):
+    df = spark.createDataFrame([("2024-01-01 10:00:00+05:30",)], "event_text string")
+    parsed = df.select(parse_event_time("event_text").alias("t"))
+    assert parsed.first()["t"] == dt.datetime(2024, 1, 1, 4, 30)
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("event_text") < 30
