@@ -325,8 +325,11 @@ def csv_transactions_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = {c: F.col(c).isin(CSV_NULL_TOKENS) if kinds[c] == "string" else F.isnan(c) for c in kinds if kinds[c] in ("string", "double")}
     expected = table.withColumns({c: F.when(~gone, F.col(c)) for c, gone in missing.items()})
     loaded = loaded.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in kinds if kinds[c] == "double"})
-    signed = expected.withColumn("_side", F.lit(1)).union(loaded.withColumn("_side", F.lit(-1)))
-    differing = signed.groupBy(*table.columns).agg(F.sum("_side").alias("_side")).where("_side <> 0").limit(1).count()
+    # Rows are compared by two hashes, so that no wide rows are shuffled. Hashes skip NULLs, hence the flags.
+    content = [*table.columns, *(F.isnull(c) for c in table.columns)]
+    hashes = [F.xxhash64(*content).alias("_long"), F.hash(*content).alias("_short")]
+    signed = expected.select(*hashes, F.lit(1).alias("_side")).union(loaded.select(*hashes, F.lit(-1).alias("_side")))
+    differing = signed.groupBy("_long", "_short").agg(F.sum("_side").alias("_side")).where("_side <> 0").limit(1).count()
     if differing:
         raise ValueError(f"the CSV export at {path} differs from the transaction table")
     return loaded

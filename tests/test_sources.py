@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskbeam.functions.numeric import nan_to_null
+from riskbeam.plans import customers
 from riskbeam.sources.tables import CSV_NULL_TOKENS, SCHEMAS, check_input, read_csv_table, read_table
 
 
@@ -55,3 +56,14 @@ def test_input_check_flags_small_loads(spark, small_dir):
     check = check_input(read_table(spark, small_dir, "transactions"), "transactions")
     assert check.small and check.rows > 0
     assert set(SCHEMAS) >= {"transactions", "score_requests", "model_weights"}
+
+
+def test_csv_roundtrip_shuffles_hashes_only_and_sees_moved_values(spark, monkeypatch, small_dir):
+    table = customers.read_table(spark, small_dir, "transactions").limit(20)
+    moved = table.withColumns({"ProviderId": F.lit(None).cast("string"), "ProductId": F.lit("p")})
+    swapped = moved.withColumns({"ProviderId": F.lit("p"), "ProductId": F.lit(None).cast("string")})
+    monkeypatch.setattr(customers, "read_table", lambda *_: moved)
+    assert customers.csv_transactions_roundtrip(spark, small_dir).count() == 20
+    monkeypatch.setattr(customers, "read_csv_table", lambda *_: swapped)
+    with pytest.raises(ValueError, match="differs"):
+        customers.csv_transactions_roundtrip(spark, small_dir)
