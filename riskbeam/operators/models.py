@@ -29,7 +29,7 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -201,12 +201,30 @@ def prepare_model_data(labeled: DataFrame, split: DataFrame, features: list[str]
     return ModelData(rows=rows, features=features, scaling=scaling, n_train=n_train)
 
 
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The boosted model as it was after its first ``rounds`` rounds."""
+    java, jvm = model._java_obj, SparkSession.active().sparkContext._jvm
+    kept = java.trees()[:rounds], java.treeWeights()[:rounds]
+    return GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(java.uid(), *kept))
+
+
+def fold_aucs(data: ModelData, candidates: list[Candidate], fold: int) -> list[float]:
+    """ROC AUC on one held-out fold of candidates fitted on the other folds.
+
+    Several candidates must be boosted trees that differ in their rounds only:
+    one fit of the most rounds holds them all.
+    """
+    train = data.train
+    fit_rows, held_out = train.where(F.col("fold") != fold), train.where(F.col("fold") == fold)
+    largest = max(candidates, key=lambda c: c.param("n_estimators") if len(candidates) > 1 else 0)
+    model = make_classifier(largest, fit_rows.count()).fit(fit_rows)
+    models = [model if c == largest else first_rounds(model, int(c.param("n_estimators"))) for c in candidates]
+    return [auc_of(m.transform(held_out)) for m in models]
+
+
 def fold_auc(data: ModelData, candidate: Candidate, fold: int) -> float:
     """ROC AUC on one held-out fold of a candidate fitted on the other folds."""
-    train = data.train
-    fit_rows = train.where(F.col("fold") != fold)
-    model = make_classifier(candidate, fit_rows.count()).fit(fit_rows)
-    return auc_of(model.transform(train.where(F.col("fold") == fold)))
+    return fold_aucs(data, [candidate], fold)[0]
 
 
 def cross_validate(data: ModelData, candidate: Candidate, folds: int = 3) -> float:
@@ -239,15 +257,21 @@ def grid_search(
 ) -> list[tuple[Candidate, float]]:
     """(candidate, mean CV AUC) for every candidate, in grid order.
 
-    Logistic candidates share their passes unless the inputs are very wide.
-    Every other (candidate, fold) fit is an independent set of distributed
+    Logistic candidates share their passes unless the inputs are very wide, and
+    boosted candidates of equal depth share one fit a fold. Every other fit is an independent set of distributed
     jobs; ``parallelism`` of them are submitted at a time.
     """
     together = [c for c in grid if c.family == "logistic" and len(data.features) <= MAX_FEATURES]
-    tasks = [(c, k) for c in grid if c not in together for k in range(folds)]
+    fits: dict[object, list[Candidate]] = {}
+    for c in grid:
+        if c not in together:
+            fits.setdefault(("xgboost", c.param("max_depth")) if c.family == "xgboost" else c, []).append(c)
+    # The longest fits come first, so that none is left to run alone at the end.
+    tasks = [(own, k) for own in sorted(fits.values(), key=lambda own: own[0].family != "xgboost") for k in range(folds)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         shared = pool.submit(logistic_fold_aucs, data, together, folds) if together else None
-        aucs = dict(zip(tasks, pool.map(lambda t: fold_auc(data, t[0], t[1]), tasks)))
+        found = pool.map(lambda t: fold_aucs(data, *t), tasks)
+        aucs = {(c, k): auc for (own, k), scores in zip(tasks, found) for c, auc in zip(own, scores)}
         scores = dict(zip(together, shared.result())) if shared else {}
     return [(c, scores[c] if c in scores else sum(aucs[c, k] for k in range(folds)) / folds) for c in grid]
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from riskbeam.operators import metrics as M
+from riskbeam.operators import models as ML
 from riskbeam.plans import scoring, training
 
 
@@ -27,3 +29,14 @@ def test_saved_model_scores_all_customers(spark, small_dir):
     labels = training.build_labeled_features(spark, small_dir).where("is_high_risk is not null")
     judged = scores.join(labels.select("CustomerId", "is_high_risk"), "CustomerId").withColumn("run", F.lit(1))
     assert M.roc_auc(judged, ["run"]).first()["roc_auc"] >= 0.9
+
+
+def test_boosted_candidates_share_one_fit(spark):
+    rows = [(i, float(i % 7 in (1, 4)), "train", i % 3, Vectors.dense(i % 7, i % 5)) for i in range(300)]
+    schema = ["CustomerId", "is_high_risk", "split", "fold", "features"]
+    data = ML.ModelData(spark.createDataFrame(rows, schema), ["a", "b"], None, len(rows))
+    few, many = (ML.Candidate("xgboost", (("n_estimators", n), ("max_depth", 2))) for n in (1, 4))
+    whole = ML.make_classifier(many, len(rows)).fit(data.train)
+    part, alone = ML.first_rounds(whole, 1), ML.make_classifier(few, len(rows)).fit(data.train)
+    assert part.toDebugString.split("\n")[1:] == alone.toDebugString.split("\n")[1:]
+    assert ML.fold_aucs(data, [few, many], 0) == [ML.fold_auc(data, few, 0), ML.fold_auc(data, many, 0)]
