@@ -106,3 +106,10 @@ def test_windows_cover_every_word():
     at, firsts, owner = toxicity.windows(lengths)
     assert set(at[at >= 0]) == set(range(lengths.sum()))
     assert owner[firsts].tolist() == [0, 1, 2, 3, 4]
+
+
+def test_words_new_to_a_memo_get_their_features_at_once():
+    tables = np.ones((toxicity.FEATURES, toxicity.BUCKETS), np.float32)
+    features = toxicity.WordFeatures(tables)
+    assert features.of(["lovek", "mist", "lovek"]).all()
+    assert features.places(["mist", "tura"]).tolist() == [2, 3]
