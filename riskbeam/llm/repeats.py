@@ -35,17 +35,39 @@ RANGE_ENTRIES, RANGES = 1 << 21, 32
 BATCH_BYTES, STEP_BYTES = 1 << 23, 1 << 16
 BASE = 0x5851F42D4C957F2D
 
-#: An anchor: hash of its run, hash of all passages it stands for, document (by
-#: place in the batch), start of the first such passage and their number. Passages
-#: that are compared one by one have their own hash in both places.
-ENTRY = np.dtype([("run", "<u8"), ("stretch", "<u8"), ("doc", "<u4"), ("start", "<u4"), ("n", "<u1")])
+#: Where an anchor stands: document (by place in the batch), start of the first
+#: passage that it stands for and their number.
+PLACE = np.dtype([("doc", "<u4"), ("start", "<u4"), ("n", "<u1")])
+#: An anchor: hash of its run, hash of all passages it stands for, and its place.
+#: Passages that are compared one by one have their own hash in both.
+ANCHOR = np.dtype([("run", "<u8"), ("stretch", "<u8"), *((name, PLACE[name]) for name in PLACE.names)])
+#: What a hash range gets of an anchor, next to its place: 32 bits tell runs apart
+#: there, since two that share them are only compared one by one for nothing.
+ENTRY = np.dtype([("run", "<u4"), ("stretch", "<u8")])
 #: Passages that begin at ``start`` and the ``n - 1`` bytes after.
 STRETCH = np.dtype([("start", "<u4"), ("n", "<u1")])
-LEVEL = np.dtype([("run", "<u8"), ("stretch", "<u8"), ("id", "<i8")])
+LEVEL = np.dtype([("run", "<u4"), ("stretch", "<u8"), ("id", "<i8")])
 
 _POWERS: list[np.ndarray] = []
 
 
+def _packed(rows: np.ndarray) -> bytes:
+    """The rows' first bytes, then their second ones and so on: high bytes are mostly alike, so these compress well."""
+    return rows.view(np.uint8).reshape(len(rows), -1).T.tobytes()
+
+
+def _unpacked(data: pa.Scalar, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(data.as_buffer(), np.uint8).reshape(kind.itemsize, -1).T.copy().view(kind)[:, 0]
+
+
+KEY = np.dtype([("id", "<i8"), ("row", "<i8")])
+
+
+def _keys(data: pa.Scalar) -> np.ndarray:
+    """Id and row key of each document, from their packed steps."""
+    return np.cumsum(_unpacked(data, KEY).view("<i8").reshape(-1, 2), axis=0)
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of BASE and of its inverse modulo 2**64, kept for later calls."""
     if not _POWERS or len(_POWERS[0]) < n:
@@ -88,7 +110,7 @@ def anchors(texts: list[bytes]) -> np.ndarray:
     data = b"".join(texts)
     ends = np.cumsum([len(t) for t in texts])
     if len(data) < PASSAGE:
-        return np.zeros(0, ENTRY)
+        return np.zeros(0, ANCHOR)
     hashes = Hashes(data)
     places = np.arange(len(data) - RUN + 1)
     runs = hashes.of(places, places + RUN)
@@ -105,7 +127,7 @@ def anchors(texts: list[bytes]) -> np.ndarray:
     inside = first + PASSAGE <= ends[doc]
     first, n, doc = first[inside], n[inside], doc[inside]
     at = first + np.lib.stride_tricks.sliding_window_view(runs, RUNS_PER_PASSAGE)[first].argmin(axis=1)
-    found = np.empty(len(first), ENTRY)
+    found = np.empty(len(first), ANCHOR)
     found["run"], found["doc"], found["n"] = runs[at], doc, n
     found["start"] = first - (ends[doc] - np.array([len(t) for t in texts])[doc])
     # Equal runs with equal text around them, at the same distance, stand for equal passages.
@@ -116,15 +138,26 @@ def anchors(texts: list[bytes]) -> np.ndarray:
 
 def passages(text: bytes, starts: np.ndarray) -> np.ndarray:
     """Entries for the single passages of a text that begin at ``starts``."""
-    found = np.zeros(len(starts), ENTRY)
+    found = np.zeros(len(starts), ANCHOR)
     found["run"] = found["stretch"] = Hashes(text).of(starts, starts + PASSAGE)
     found["start"], found["n"] = starts, 1
     return found
 
 
+def _order(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """Order by ``first``, then by the others, which are only looked at where the first ones are equal."""
+    order = np.argsort(first)
+    equal = np.diff(first[order]) == 0
+    tied = np.append(equal, False) | np.append(False, equal) if len(order) else equal
+    rows = order[tied]
+    order[tied] = rows[np.lexsort([key[rows] for key in (*others[::-1], first)])]
+    return order
+
+
 def _first_ids(entries: np.ndarray) -> np.ndarray:
     """Sorted entries with one row for each stretch, of the smallest id."""
-    entries = entries[np.lexsort((entries["id"], entries["stretch"], entries["run"]))]
+    leading = entries["run"].astype(np.uint64) << np.uint64(32) | entries["stretch"] >> np.uint64(32)
+    entries = entries[_order(leading, entries["stretch"], entries["id"])]
     new = np.ones(len(entries), bool)
     new[1:] = (entries["run"][1:] != entries["run"][:-1]) | (entries["stretch"][1:] != entries["stretch"][:-1])
     return entries[new]
@@ -147,7 +180,7 @@ class Levels:
         return _first_ids(np.concatenate(self.levels))
 
 
-def scan(level: np.ndarray, batch: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def scan(level: dict[str, np.ndarray], batch: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether an earlier document has each entry's stretch, and whether only others' stretches share its run.
 
     ``changes`` counts the changes of id along the level: they tell whether a
@@ -160,7 +193,7 @@ def scan(level: np.ndarray, batch: np.ndarray, changes: np.ndarray) -> tuple[np.
     return earlier, shared & ~earlier
 
 
-def _find_stretch(level: np.ndarray, batch: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+def _find_stretch(level: dict[str, np.ndarray], batch: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Row of each entry's stretch between ``low`` and ``high`` (a binary search of all at once), or -1."""
     end = high.copy()
     while (open_ := low < end).any():
@@ -183,7 +216,7 @@ def _set_frequent_apart(entries: np.ndarray, most: float) -> tuple[np.ndarray, n
     if not len(runs):
         return entries, entries[:0]
     frequent = np.isin(entries["run"], runs)
-    marks = np.zeros(len(runs), ENTRY)
+    marks = np.zeros(len(runs), ANCHOR)
     marks["run"], marks["doc"] = runs, entries["doc"][0]
     return np.concatenate([entries[~frequent], marks]), entries[frequent]
 
@@ -191,14 +224,14 @@ def _set_frequent_apart(entries: np.ndarray, most: float) -> tuple[np.ndarray, n
 def _batches(rows: Iterator[pa.RecordBatch], ranges: int, per_byte: float) -> Iterator[pa.RecordBatch]:
     """Sorted arrays of the entries of batches of documents, one row for each hash range.
 
-    ``rows`` have an id, a row hash, a text, and the stretches to compare one by
+    ``rows`` have an id, a row key, a text, and the stretches to compare one by
     one if it isn't the anchors that are wanted. What an earlier document of the
     same batch has is settled here and goes to ranges of its own, so a passage in
     very many documents reaches its hash range once for each batch. Anchors of a
     run with more than ``per_byte`` entries for each byte of the batch go to
     further ranges, to be compared one by one.
     """
-    names = ["hash_range", "ids", "entries"]
+    names = ["hash_range", "ids", "entries", "places"]
     for batch in rows:
         texts = [t.as_buffer().to_pybytes() for t in batch.column(2)]
         keys = np.stack([np.asarray(batch.column(i), np.int64) for i in (0, 1)], axis=1)
@@ -213,7 +246,7 @@ def _batches(rows: Iterator[pa.RecordBatch], ranges: int, per_byte: float) -> It
                 own["doc"] += first - a
             entries = np.concatenate([own for _, own in steps])
             ids = keys[a:b, 0][entries["doc"]]
-            order = np.lexsort((ids, entries["stretch"]))
+            order = _order(entries["stretch"].copy(), ids)
             entries, ids = entries[order], ids[order]
             group = np.flatnonzero(np.append(True, entries["stretch"][1:] != entries["stretch"][:-1])) if len(entries) else order
             least = np.repeat(ids[group], np.diff(np.append(group, len(ids))))
@@ -224,57 +257,64 @@ def _batches(rows: Iterator[pa.RecordBatch], ranges: int, per_byte: float) -> It
             number = (entries["run"] % np.uint64(ranges)).astype(np.int64)
             entries = entries[np.argsort(number, kind="stable")]
             counts = np.bincount(number, minlength=ranges)
-            spread = int(keys[a, 1] % ranges)
+            spread = hash(tuple(keys[a].tolist())) % ranges
             parts = [*enumerate(np.split(entries, np.cumsum(counts)[:-1])), (ranges + spread, known), (2 * ranges + spread, frequent)]
             for r, part in parts:
                 if len(part):
-                    docs, part["doc"] = np.unique(part["doc"], return_inverse=True)
-                    columns = [pa.array([x]) for x in (r, keys[a:b][docs].tobytes(), part.tobytes())]
+                    hashes, places = np.empty(len(part), ENTRY), np.empty(len(part), PLACE)
+                    hashes["run"], hashes["stretch"] = _mixed(part["run"]) >> np.uint64(32), part["stretch"]
+                    docs, places["doc"] = np.unique(part["doc"], return_inverse=True)
+                    places["start"], places["n"] = part["start"], part["n"]
+                    steps = np.diff(keys[a:b][docs], axis=0, prepend=0)
+                    columns = [pa.array([x]) for x in (r, _packed(steps), hashes.tobytes(), _packed(places))]
                     yield pa.RecordBatch.from_arrays(columns, names)
 
 
 SETTLED = pa.schema([("id", pa.int64()), ("row", pa.int64()), ("known", pa.bool_()), ("stretches", pa.binary())])
 
 
-def _settle(group: pa.Table, ranges: int) -> pa.Table:
+def _settle(group: pa.Table, ranges: int, single: bool) -> pa.Table:
     """Per document: stretches an earlier one has, and (``known`` is false) stretches still to compare."""
     kind = group["hash_range"][0].as_py() // ranges  # 0: to compare here, 1: known, 2: to compare one by one
     batches, marks = [], []
     levels = Levels()
-    for ids, entries in zip(group["ids"], group["entries"]):
-        keys, entries = np.frombuffer(ids.as_buffer(), "<i8").reshape(-1, 2), np.frombuffer(entries.as_buffer(), ENTRY)
-        marks.append(entries["run"][entries["n"] == 0])
-        entries = entries[entries["n"] > 0]
+    for ids, entries, places in zip(group["ids"], group["entries"], group["places"]):
+        keys, entries, places = _keys(ids), np.frombuffer(entries.as_buffer(), ENTRY), _unpacked(places, PLACE)
+        marks.append(entries["run"][places["n"] == 0])
+        entries, places = entries[places["n"] > 0], places[places["n"] > 0]
+        order = np.argsort(entries["run"])  # neighbours are then looked up near each other
+        entries, places = entries[order], places[order]
         own = np.empty(len(entries), LEVEL)
-        own["run"], own["stretch"], own["id"] = entries["run"], entries["stretch"], keys[entries["doc"], 0]
-        batches.append((keys, entries, own))
+        own["run"], own["stretch"], own["id"] = entries["run"], entries["stretch"], keys[places["doc"], 0]
+        batches.append((keys, places, own))
         if not kind and len(own):
             levels.add(own)
     marked = np.unique(np.concatenate(marks))
     if levels.levels:
-        level = levels.closed()
+        closed = levels.closed()
+        level = {name: closed[name].copy() for name in LEVEL.names}  # searches would copy a column of rows each time
         changes = np.cumsum(np.append(0, level["id"][1:] != level["id"][:-1]))
     out = []
-    for keys, entries, own in batches:
+    for keys, places, own in batches:
         if kind or not len(own):
             known, open_ = np.full(len(own), kind == 1), np.full(len(own), kind == 2)
         else:
             known, open_ = scan(level, own, changes)
             if len(marked):
                 open_ |= np.isin(own["run"], marked) & ~known
-        open_ &= own["run"] != own["stretch"]  # single passages leave nothing to compare
-        for flag, chosen in ((True, entries[known]), (False, entries[open_])):
+        open_ &= not single  # single passages leave nothing to compare
+        for flag, chosen in ((True, places[known]), (False, places[open_])):
             out.append(_by_document(keys, chosen, flag))
     return pa.Table.from_batches(out, SETTLED)
 
 
-def _by_document(keys: np.ndarray, entries: np.ndarray, known: bool) -> pa.RecordBatch:
-    """The entries' stretches, one row for each document."""
-    entries = entries[np.argsort(entries["doc"], kind="stable")]
-    docs, firsts = np.unique(entries["doc"], return_index=True)
-    part = np.empty(len(entries), STRETCH)
-    part["start"], part["n"] = entries["start"], entries["n"]
-    ends = (np.append(firsts, len(entries)) * STRETCH.itemsize).astype(np.int32)
+def _by_document(keys: np.ndarray, places: np.ndarray, known: bool) -> pa.RecordBatch:
+    """The stretches at some places, one row for each document."""
+    places = places[np.argsort(places["doc"], kind="stable")]
+    docs, firsts = np.unique(places["doc"], return_index=True)
+    part = np.empty(len(places), STRETCH)
+    part["start"], part["n"] = places["start"], places["n"]
+    ends = (np.append(firsts, len(places)) * STRETCH.itemsize).astype(np.int32)
     stretches = pa.Array.from_buffers(pa.binary(), len(docs), [None, pa.py_buffer(ends), pa.py_buffer(part.tobytes())])
     columns = [pa.array(keys[docs, 0]), pa.array(keys[docs, 1]), pa.array(np.full(len(docs), known)), stretches]
     return pa.RecordBatch.from_arrays(columns, schema=SETTLED)
@@ -319,9 +359,10 @@ def _settled(rows: DataFrame, entries: int, size: int) -> DataFrame:
     """Compare the rows' anchors or single passages, of which there are about ``entries`` in ``size`` bytes of text."""
     ranges = max(RANGES, -(-entries // RANGE_ENTRIES))
     per_byte = RANGE_ENTRIES / max(1, size)  # so all batches together leave no run more than a range's entries
-    arrays = rows.mapInArrow(lambda it: _batches(it, ranges, per_byte), "hash_range bigint, ids binary, entries binary")
+    single = "open" in rows.columns
+    arrays = rows.mapInArrow(lambda it: _batches(it, ranges, per_byte), "hash_range bigint, ids binary, entries binary, places binary")
     return arrays.groupBy("hash_range").applyInArrow(
-        lambda group: _settle(group, ranges), "id bigint, row bigint, known boolean, stretches binary"
+        lambda group: _settle(group, ranges, single), "id bigint, row bigint, known boolean, stretches binary"
     )
 
 
@@ -335,7 +376,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nothing and count as no one's earlier document; missing texts are empty.
     """
     texts = id_and_text(docs.withColumn(id_col, F.col(f"`{id_col}`").cast("long")), id_col, text_col)
-    rows = texts.select("id", F.xxhash64("text").alias("row"), F.col("text").cast("binary").alias("text"))
+    # Every hash range names the documents of its entries, so a row only gets a hash as its key where ids repeat.
+    repeated = texts.where("id is not null").groupBy("id").count().where("count > 1").take(1)
+    row = F.xxhash64("text") if repeated else F.col("id")
+    rows = texts.select("id", row.alias("row"), F.col("text").cast("binary").alias("text"))
     named = rows.where("id is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     of = lambda known: F.collect_list(F.when(F.col("known") == known, F.col("stretches")))

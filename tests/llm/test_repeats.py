@@ -92,3 +92,15 @@ def test_levels_double_in_size():
         levels.add(batch)
     sizes = [len(level) for level in levels.levels]
     assert sum(sizes) == 4000 and all(a > 2 * b for a, b in zip(sizes, sizes[1:]))
+
+
+def test_hash_ranges_get_few_bytes_an_anchor():
+    """However many ranges there are: at worst, every entry names a document of its own."""
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefgh ", k=1000)).encode() for _ in range(2000)]
+    ids = pa.array(range(5_000_000, 5_002_000))
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(texts)], ["id", "row", "text"])
+    parts = list(repeats._batches(iter([batch]), 150, 1.0))
+    n = sum(len(part.column(2)[0].as_py()) for part in parts) // repeats.ENTRY.itemsize
+    sent = sum(len(pa.compress(cell[0].as_py(), "lz4", asbytes=True)) for part in parts for cell in part.columns[1:])
+    assert sent < 20 * n
