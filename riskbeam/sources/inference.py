@@ -27,11 +27,15 @@ def read_text_csv(spark: SparkSession, path: str, line_breaks: bool = False) ->
 
 def value_kind(text: Column) -> Column:
     """The first of null, integer, decimal, boolean, time and text that fits a whole text."""
+    word = F.lower(text)
     return (
         F.when(text.isNull() | text.isin(CSV_NULL_TOKENS), "null")
+        .when(word.isin([sign + name for sign in ("", "+", "-") for name in ("inf", "infinity")]), "decimal")
+        .when(word.isin("true", "false"), "boolean")
+        # All other kinds begin like a number, so most texts need no pattern.
+        .when(~F.substring(text, 1, 1).isin(*"+-.0123456789"), "text")
         .when(text.rlike(r"\A[+-]?[0-9]+\z") & text.try_cast("bigint").isNotNull(), "integer")
-        .when(text.rlike(NUMBER) | text.rlike(r"(?i)\A[+-]?inf(inity)?\z"), "decimal")
-        .when(text.rlike(r"(?i)\A(true|false)\z"), "boolean")
+        .when(text.rlike(NUMBER), "decimal")
         .when(parse_event_time(text).isNotNull(), "time")
         .otherwise("text")
     )
@@ -45,7 +49,10 @@ def column_kinds(table: DataFrame) -> DataFrame:
     """
     cells = F.array(*(F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").alias("text")) for c in table.columns))
     found = table.select(F.inline(cells)).withColumn("kind", value_kind(F.col("text"))).groupBy("column", "kind")
-    found = found.agg(F.count("*").alias("values"), F.min("text").alias("example"))
+    # Spark would sort all cells to find the least text of each group. With a list
+    # among the results, here an empty one, it keeps the few groups in a hash table.
+    empty = F.collect_list(F.lit(None).cast("string"))
+    found = found.agg(F.count("*").alias("values"), F.coalesce(F.min("text"), F.get(empty, F.lit(0))).alias("example"))
     kinds = F.array_remove(F.collect_set("kind").over(Window.partitionBy("column")), "null")
 
     def only(*names: str) -> Column:

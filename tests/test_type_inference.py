@@ -45,3 +45,11 @@ def test_exported_transactions_keep_their_types(spark, small_dir):
     wide = {"int": "bigint"}
     assert {c: types[c] for c in types if c != "TransactionStartTime"} == {c: wide.get(t, t) for c, t in table.dtypes if c != "TransactionStartTime"}
     assert types["TransactionStartTime"] == "string"  # some of its texts are no times
+
+
+def test_cells_are_grouped_without_sorting_them(spark):
+    df = spark.createDataFrame([("1", "Infinity"), ("a", None)], "x string, y string")
+    kinds = column_kinds(df)
+    plan = kinds._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and "SortAggregate" not in plan
+    assert {(r.column, r.kind, r.example) for r in kinds.collect()} == {("x", "integer", "1"), ("x", "text", "a"), ("y", "decimal", "Infinity"), ("y", "null", None)}
