@@ -1,4 +1,4 @@
-"""Training and tuning the three classifier families with Spark MLlib.
+"""Training and tuning the three classifier families.
 
 Families and grids (each fitted with seed 42):
 
@@ -9,14 +9,15 @@ Families and grids (each fitted with seed 42):
 * ``random_forest``: bootstrapped trees, sqrt(features) candidates per split,
   trees in {50, 100} x depth in {5, 10};
 * ``xgboost``: gradient-boosted trees with logistic loss and learning rate
-  0.3, rounds in {50, 100} x depth in {3, 6} (MLlib's GBTClassifier).
+  0.3, rounds in {50, 100} x depth in {3, 6}.
+
+Trees are grown by ``riskbeam.operators.trees`` and end up as MLlib's models.
 
 Candidates are scored by the mean ROC AUC over stratified folds (fit on two
 folds, evaluate on the third), the best per family (earliest on ties) is
-refitted on all training rows. The logistic candidates of all folds are fitted
-together in shared passes; every tree fit is a set of distributed jobs, several
-of which are submitted concurrently from a small thread pool, like
-CrossValidator's ``parallelism``.
+refitted on all training rows. The candidates and folds of a family are fitted
+together in shared passes, and the families at the same time from a small thread
+pool, like CrossValidator's ``parallelism``.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -38,6 +39,7 @@ from pyspark.sql import functions as F
 
 from riskbeam.operators.logistic import MAX_FEATURES, fit_logistics, logistic_probabilities
 from riskbeam.operators.metrics import PROB, roc_auc
+from riskbeam.operators.trees import TreeClassifier
 from riskbeam.session import ensure_checkpoint_dir, materialize
 
 log = logging.getLogger(__name__)
@@ -80,7 +82,7 @@ def default_grid() -> list[Candidate]:
 
 
 def make_classifier(candidate: Candidate, n_rows: int, features_col: str = "features"):
-    """The MLlib estimator of a candidate for a fit over ``n_rows`` rows."""
+    """What fits a candidate over ``n_rows`` rows and gives a model of MLlib."""
     if candidate.family == "logistic":
         return LogisticRegression(
             featuresCol=features_col,
@@ -92,25 +94,15 @@ def make_classifier(candidate: Candidate, n_rows: int, features_col: str = "feat
             maxIter=1000,
             tol=1e-8,
         )
-    if candidate.family == "random_forest":
-        return RandomForestClassifier(
-            featuresCol=features_col,
-            labelCol=LABEL,
-            numTrees=int(candidate.param("n_estimators")),
-            maxDepth=int(candidate.param("max_depth")),
-            featureSubsetStrategy="sqrt",
-            bootstrap=True,
-            seed=SEED,
-        )
-    if candidate.family == "xgboost":
-        return GBTClassifier(
-            featuresCol=features_col,
-            labelCol=LABEL,
-            maxIter=int(candidate.param("n_estimators")),
-            maxDepth=int(candidate.param("max_depth")),
-            stepSize=0.3,
-            lossType="logistic",
+    if candidate.family in ("random_forest", "xgboost"):
+        return TreeClassifier(
+            trees=int(candidate.param("n_estimators")),
+            depth=int(candidate.param("max_depth")),
+            rate=0.3 if candidate.family == "xgboost" else None,
+            label=LABEL,
+            key=KEY,
             seed=SEED,
+            features=features_col,
         )
     raise ValueError(f"unknown model family {candidate.family}")
 
@@ -241,15 +233,29 @@ class FamilyResult:
     test_predictions: DataFrame
 
 
+def mean_aucs(judged: DataFrame, candidates: int) -> list[float]:
+    """Mean ROC AUC over the folds of each numbered candidate."""
+    aucs = roc_auc(judged, ["candidate", "fold"])
+    means = {r["candidate"]: r["auc"] for r in aucs.groupBy("candidate").agg(F.avg("roc_auc").alias("auc")).collect()}
+    return [float(means.get(i) or 0.0) for i in range(candidates)]
+
+
 def logistic_fold_aucs(data: ModelData, candidates: list[Candidate], folds: int = 3) -> list[float]:
     """Mean held-out-fold ROC AUC of every logistic candidate, from fits and scores that share their passes."""
     fits = [(c.param("C"), k) for c in candidates for k in range(folds)]
     weights = fit_logistics(data.train, LABEL, fits)
     numbered = [F.struct(F.lit(i).alias("candidate"), F.get("p", F.lit(i * folds) + F.col("fold").cast("int")).alias(PROB)) for i in range(len(candidates))]
     held_out = data.train.select(F.col(LABEL).cast("int").alias(LABEL), "fold", logistic_probabilities(data.train, weights).alias("p"))
-    aucs = roc_auc(held_out.select(LABEL, "fold", F.inline(F.array(*numbered))), ["candidate", "fold"])
-    means = {r["candidate"]: r["auc"] for r in aucs.groupBy("candidate").agg(F.avg("roc_auc").alias("auc")).collect()}
-    return [float(means.get(i) or 0.0) for i in range(len(candidates))]
+    return mean_aucs(held_out.select(LABEL, "fold", F.inline(F.array(*numbered))), len(candidates))
+
+
+def tree_fold_aucs(data: ModelData, candidates: list[Candidate], folds: int = 3) -> list[float]:
+    """Mean held-out-fold ROC AUC of tree candidates of one family, all fitted in the same passes."""
+    sizes = [(int(c.param("n_estimators")), int(c.param("max_depth"))) for c in candidates]
+    largest = Candidate(candidates[0].family, tuple(zip(("n_estimators", "max_depth"), map(max, zip(*sizes)))))
+    chances = make_classifier(largest, data.n_train).held_out_chances(data.train, sizes, folds)
+    judged = chances.select("candidate", "fold", F.col("label").cast("int").alias(LABEL), F.col("chance").alias(PROB))
+    return mean_aucs(judged, len(candidates))
 
 
 def grid_search(
@@ -257,23 +263,21 @@ def grid_search(
 ) -> list[tuple[Candidate, float]]:
     """(candidate, mean CV AUC) for every candidate, in grid order.
 
-    Logistic candidates share their passes unless the inputs are very wide, and
-    boosted candidates of equal depth share one fit a fold. Every other fit is an independent set of distributed
-    jobs; ``parallelism`` of them are submitted at a time.
+    The candidates of a family share their passes over the rows, except logistic
+    ones with very wide inputs. The families, and the fits of such wide inputs, are independent sets of
+    distributed jobs; ``parallelism`` of them are submitted at a time.
     """
-    together = [c for c in grid if c.family == "logistic" and len(data.features) <= MAX_FEATURES]
-    fits: dict[object, list[Candidate]] = {}
-    for c in grid:
-        if c not in together:
-            fits.setdefault(("xgboost", c.param("max_depth")) if c.family == "xgboost" else c, []).append(c)
-    # The longest fits come first, so that none is left to run alone at the end.
-    tasks = [(own, k) for own in sorted(fits.values(), key=lambda own: own[0].family != "xgboost") for k in range(folds)]
+    alone = [c for c in grid if c.family == "logistic" and len(data.features) > MAX_FEATURES]
+    shared = {f: [c for c in grid if c.family == f and c not in alone] for f in dict.fromkeys(c.family for c in grid)}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        shared = pool.submit(logistic_fold_aucs, data, together, folds) if together else None
-        found = pool.map(lambda t: fold_aucs(data, *t), tasks)
-        aucs = {(c, k): auc for (own, k), scores in zip(tasks, found) for c, auc in zip(own, scores)}
-        scores = dict(zip(together, shared.result())) if shared else {}
-    return [(c, scores[c] if c in scores else sum(aucs[c, k] for k in range(folds)) / folds) for c in grid]
+        together = {
+            f: pool.submit(logistic_fold_aucs if f == "logistic" else tree_fold_aucs, data, own, folds) for f, own in shared.items() if own
+        }
+        aucs = list(pool.map(lambda t: fold_auc(data, *t), [(c, k) for c in alone for k in range(folds)]))
+        scores = {c: sum(aucs[i * folds : (i + 1) * folds]) / folds for i, c in enumerate(alone)}
+        for f, found in together.items():
+            scores |= dict(zip(shared[f], found.result()))
+    return [(c, scores[c]) for c in grid]
 
 
 def choose_best(results: list[tuple[Candidate, float]]) -> dict[str, tuple[Candidate, float]]:
