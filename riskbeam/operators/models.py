@@ -24,8 +24,10 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
@@ -249,20 +251,28 @@ def logistic_fold_aucs(data: ModelData, candidates: list[Candidate], folds: int
     return mean_aucs(held_out.select(LABEL, "fold", F.inline(F.array(*numbered))), len(candidates))
 
 
-def tree_fold_aucs(data: ModelData, candidates: list[Candidate], folds: int = 3) -> list[float]:
-    """Mean held-out-fold ROC AUC of tree candidates of one family, all fitted in the same passes."""
+def tree_fold_aucs(data: ModelData, candidates: list[Candidate], folds: int = 3, refits: dict[Candidate, Callable] | None = None) -> list[float]:
+    """Mean held-out-fold ROC AUC of tree candidates of one family, all fitted in the same passes.
+
+    If ``refits`` is given, the candidates are fitted on all training rows as well, and it gets what makes their models.
+    """
     sizes = [(int(c.param("n_estimators")), int(c.param("max_depth"))) for c in candidates]
     largest = Candidate(candidates[0].family, tuple(zip(("n_estimators", "max_depth"), map(max, zip(*sizes)))))
-    chances = make_classifier(largest, data.n_train).held_out_chances(data.train, sizes, folds)
+    chances, refitted = make_classifier(largest, data.n_train).held_out_chances(data.train, sizes, folds, refit=refits is not None)
+    if refits is not None:
+        refits |= {c: partial(refitted, *size) for c, size in zip(candidates, sizes)}
     judged = chances.select("candidate", "fold", F.col("label").cast("int").alias(LABEL), F.col("chance").alias(PROB))
     return mean_aucs(judged, len(candidates))
 
 
 def grid_search(
-    data: ModelData, grid: list[Candidate], parallelism: int = 8, folds: int = 3
+    data: ModelData, grid: list[Candidate], parallelism: int = 8, folds: int = 3, refits: dict[Candidate, Callable] | None = None
 ) -> list[tuple[Candidate, float]]:
     """(candidate, mean CV AUC) for every candidate, in grid order.
 
+    ``refits``, if given, gets what makes the tree candidates' models of all
+    training rows, which are grown along with those of the folds.
+
     The candidates of a family share their passes over the rows, except logistic
     ones with very wide inputs. The families, and the fits of such wide inputs, are independent sets of
     distributed jobs; ``parallelism`` of them are submitted at a time.
@@ -271,7 +281,9 @@ def grid_search(
     shared = {f: [c for c in grid if c.family == f and c not in alone] for f in dict.fromkeys(c.family for c in grid)}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         together = {
-            f: pool.submit(logistic_fold_aucs if f == "logistic" else tree_fold_aucs, data, own, folds) for f, own in shared.items() if own
+            f: pool.submit(logistic_fold_aucs, data, own, folds) if f == "logistic" else pool.submit(tree_fold_aucs, data, own, folds, refits)
+            for f, own in shared.items()
+            if own
         }
         aucs = list(pool.map(lambda t: fold_auc(data, *t), [(c, k) for c in alone for k in range(folds)]))
         scores = {c: sum(aucs[i * folds : (i + 1) * folds]) / folds for i, c in enumerate(alone)}
@@ -290,9 +302,9 @@ def choose_best(results: list[tuple[Candidate, float]]) -> dict[str, tuple[Candi
     return best
 
 
-def refit_and_predict(data: ModelData, candidate: Candidate) -> tuple[object, DataFrame]:
-    """Refit on all training rows; (model, test rows with risk_probability)."""
-    model = make_classifier(candidate, data.n_train).fit(data.train)
+def refit_and_predict(data: ModelData, candidate: Candidate, refitted: Callable | None = None) -> tuple[object, DataFrame]:
+    """Refit on all training rows, unless ``refitted`` makes that model; (model, test rows with risk_probability)."""
+    model = refitted() if refitted else make_classifier(candidate, data.n_train).fit(data.train)
     preds = model.transform(data.test).select(
         KEY, F.col(LABEL).cast("int").alias(LABEL), positive_probability().alias("risk_probability")
     )
@@ -302,13 +314,13 @@ def refit_and_predict(data: ModelData, candidate: Candidate) -> tuple[object, Da
 def train_families(
     data: ModelData, grid: list[Candidate] | None = None, parallelism: int = 8
 ) -> tuple[list[tuple[Candidate, float]], dict[str, FamilyResult]]:
-    """Grid search every family, then refit each family's best candidate."""
-    grid = grid or default_grid()
-    scored = grid_search(data, grid, parallelism)
+    """Grid search every family, with each family's best candidate fitted on all training rows."""
+    grid, refits = grid or default_grid(), {}
+    scored = grid_search(data, grid, parallelism, refits=refits)
     best = choose_best(scored)
     families = [f for f in FAMILIES if f in best] + [f for f in best if f not in FAMILIES]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(families)))) as pool:
-        refits = list(pool.map(lambda f: refit_and_predict(data, best[f][0]), families))
+        refits = list(pool.map(lambda f: refit_and_predict(data, best[f][0], refits.get(best[f][0])), families))
     results = {
         f: FamilyResult(f, best[f][0], best[f][1], model, preds) for f, (model, preds) in zip(families, refits)
     }

@@ -39,6 +39,8 @@ TASK_BLOCKS = 5
 COUNT, STEP = 2.0**18, 2.0**17
 #: Bytes of sums that a task holds at once for the trees of a forest.
 SUM_BYTES = 64 << 20
+#: Sums of all tasks that are small enough to be added up without a shuffle.
+DIRECT_BYTES = 4 << 20
 #: Boosted scores are added up anew from the rows after this many rounds, which keeps their history short.
 RESTART = 20
 
@@ -131,7 +133,10 @@ def _blocks(rows: DataFrame, borders: list[np.ndarray]) -> RDD:
         return np.frombuffer(row["bins"], np.uint8).reshape(-1, len(labels)), labels, np.frombuffer(row["ids"], np.uint64), np.frombuffer(row["folds"], np.int32)
 
     found = rows.mapInArrow(read, "bins binary, labels binary, ids binary, folds binary").rdd.map(arrays)
-    return found.coalesce(-(-found.getNumPartitions() // TASK_BLOCKS))
+    parts = found.getNumPartitions()
+    # Fewer tasks send fewer sums, but all cores should have one.
+    each = min(TASK_BLOCKS, -(-parts // rows.sparkSession.sparkContext.defaultParallelism))
+    return found.coalesce(-(-parts // each))
 
 
 # ------------------------------------------------------------------- growing
@@ -185,56 +190,94 @@ def _best_splits(sums: np.ndarray) -> np.ndarray:
     return np.stack([place, cut, gain[node, place, cut], rows[:, 0, 0], total[:, 0, 0], n[node, place, cut], s[node, place, cut]], axis=1)
 
 
-def _grow(blocks: RDD, depths: list[int], weigh: Callable, choose: Callable | None = None) -> list[np.ndarray]:
-    """Grow a tree of each depth together, one level in each pass.
+def _grow(depths: list[int], best: Callable) -> list[np.ndarray]:
+    """Grow a tree of each depth together, level by level.
 
-    ``weigh(block, tree)`` gives each row's count times (target + COUNT), and
-    ``choose(tree, level)`` the features that each node of a level may use.
+    ``best(level, grown, growing)`` gives the best splits of the nodes that each tree in ``growing`` names.
     """
     grown = [np.zeros(2 ** (depth + 1) - 1, NODE) for depth in depths]
     growing = {t: np.zeros(1, np.int64) for t in range(len(depths))}
     for level in range(max(depths)):
-        work = []
-        for t, nodes in growing.items():
-            choice = None if choose is None else choose(t, level)[nodes - 2**level + 1]
-            work.append((t, nodes, choice))
-        growing = {}
-        while work:
-            size, now = 0, []
-            while work and (not now or size < SUM_BYTES):
-                now.append(work.pop())
-                size += len(now[-1][1]) * BINS * 16 * (1 if now[-1][2] is None else now[-1][2].shape[1])
-            waiting = {t: (nodes, choice) for t, nodes, choice in now}
-            for t, splits in _pass(blocks, level, {t: (grown[t], *own) for t, own in waiting.items()}, weigh):
-                nodes, choice = waiting[t]
-                place, cut = splits[:, :2].astype(int).T
-                tree, (gain, rows, total, n, s) = grown[t], splits[:, 2:].T
-                tree["feature"][nodes] = place if choice is None else choice[np.arange(len(nodes)), place]
-                tree["cut"][nodes], tree["rows"][nodes], tree["total"][nodes] = cut, rows, total
-                tree["gain"][nodes] = np.where(gain > 1e-12, gain, 0.0)
-                for child, own, part in ((1, n, s), (2, rows - n, total - s)):
-                    tree["rows"][2 * nodes + child], tree["total"][2 * nodes + child] = own, part
-                split = nodes[gain > 1e-12]
-                after = np.sort(np.concatenate([2 * split + 1, 2 * split + 2]))
-                # Rows of one class, or a single row, can't be parted any better.
-                after = after[np.abs(tree["total"][after]) < tree["rows"][after]]
-                if len(after) and level + 1 < depths[t]:
-                    growing[t] = after
+        now, growing = growing, {}
+        for t, splits in best(level, grown, now) if now else ():
+            nodes, tree, (gain, rows, total, n, s) = now[t], grown[t], splits[:, 2:].T
+            tree["feature"][nodes], tree["cut"][nodes] = splits[:, :2].astype(int).T
+            tree["rows"][nodes], tree["total"][nodes] = rows, total
+            tree["gain"][nodes] = np.where(gain > 1e-12, gain, 0.0)
+            for child, own, part in ((1, n, s), (2, rows - n, total - s)):
+                tree["rows"][2 * nodes + child], tree["total"][2 * nodes + child] = own, part
+            split = nodes[gain > 1e-12]
+            after = np.sort(np.concatenate([2 * split + 1, 2 * split + 2]))
+            # Rows of one class, or a single row, can't be parted any better.
+            after = after[np.abs(tree["total"][after]) < tree["rows"][after]]
+            if len(after) and level + 1 < depths[t]:
+                growing[t] = after
     return grown
 
 
-def _pass(blocks: RDD, level: int, work: dict[int, tuple], weigh: Callable) -> list[tuple[int, np.ndarray]]:
-    """The best splits of the named nodes of each tree."""
+def _task_sums(blocks: RDD, level: int, work: dict[int, tuple], weigh: Callable) -> RDD:
+    """The sums of the named nodes of each tree, by task; ``weigh(block, tree)`` gives each row's count times (target + COUNT)."""
 
     def read(partition: Iterator[tuple]) -> Iterator[tuple[int, np.ndarray]]:
         own = list(partition)
         for t, (tree, nodes, choice) in work.items() if own else ():
             yield t, sum(_sums(b[0], weigh(b, t), tree, level, nodes, choice) for b in own)
 
-    sums = blocks.mapPartitions(read)
-    if blocks.getNumPartitions() > 1:
-        sums = sums.reduceByKey(np.add, min(len(work), blocks.getNumPartitions()))
-    return sums.mapValues(_best_splits).collect()
+    return blocks.mapPartitions(read)
+
+
+def _merged(sums: RDD, trees: int) -> RDD:
+    tasks = sums.getNumPartitions()
+    return sums.reduceByKey(np.add, min(trees, tasks)) if tasks > 1 else sums
+
+
+def _splits_by_choice(blocks: RDD, weigh: Callable, choose: Callable) -> Callable:
+    """Splits for trees whose nodes may each use the features that ``choose(tree, level)`` names."""
+
+    def best(level: int, grown: list[np.ndarray], growing: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        work = [(t, nodes, choose(t, level)[nodes - 2**level + 1]) for t, nodes in growing.items()]
+        while work:
+            size, now = 0, {}
+            while work and (not now or size < SUM_BYTES):
+                t, nodes, choice = work.pop()
+                now[t] = grown[t], nodes, choice
+                size += choice.size * BINS * 16
+            for t, splits in _merged(_task_sums(blocks, level, now, weigh), len(now)).mapValues(_best_splits).collect():
+                choice = now[t][2]
+                splits[:, 0] = choice[np.arange(len(choice)), splits[:, 0].astype(int)]
+                yield t, splits
+
+    return best
+
+
+def _splits_by_sibling(blocks: RDD, weigh: Callable, width: int) -> Callable:
+    """Splits for trees whose nodes use all features: of two siblings the smaller one is summed, the other is the rest of their parent."""
+    last: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def best(level: int, grown: list[np.ndarray], growing: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        work = {}
+        for t, nodes in growing.items():
+            if level:
+                left = np.unique(nodes - 1 + nodes % 2)
+                nodes = left + (grown[t]["rows"][left + 1] < grown[t]["rows"][left])
+            work[t] = grown[t], nodes, None
+        sums, found = _task_sums(blocks, level, work, weigh), {}
+        if sum(len(nodes) for _, nodes, _ in work.values()) * width * BINS * 16 * blocks.getNumPartitions() > DIRECT_BYTES:
+            sums = _merged(sums, len(work))
+        for t, own in sums.collect():
+            found[t] = found[t] + own if t in found else own
+        for t, own in found.items():
+            nodes, own = work[t][1], own.reshape(2, width, -1, BINS)
+            if level:
+                above, whole = last[t]
+                rest = whole[:, :, np.searchsorted(above, (nodes - 1) // 2)] - own
+                nodes = np.concatenate([nodes, nodes - 1 + 2 * (nodes % 2)])
+                order = nodes.argsort()
+                nodes, own = nodes[order], np.concatenate([own, rest], axis=2)[:, :, order]
+            last[t] = nodes, own
+            yield t, _best_splits(own[:, :, np.searchsorted(nodes, growing[t])])
+
+    return best
 
 
 # -------------------------------------------------------------------- models
@@ -266,17 +309,24 @@ class TreeClassifier:
         grown, borders = self._grown(self._inputs(rows, F.lit(-1)), [(self.depth, None)])
         return self._model(grown[0][:trees], depth, borders)
 
-    def held_out_chances(self, rows: DataFrame, sizes: list[tuple[int, int]], folds: int, fold: str = "fold") -> DataFrame:
+    def held_out_chances(
+        self, rows: DataFrame, sizes: list[tuple[int, int]], folds: int, fold: str = "fold", refit: bool = False
+    ) -> tuple[DataFrame, Callable | None]:
         """candidate, fold, label and probability of every row, from models fitted on the other folds.
 
         A candidate is a place in ``sizes``, which name (trees, depth). All models
         are grown in the same passes, and smaller ones are parts of larger ones.
+        With ``refit``, so are those fitted on all rows; the function that comes
+        along gives the one of a (trees, depth).
         """
         inputs, boosted = self._inputs(rows, F.col(fold)), self.rate is not None
         depths = sorted({d for _, d in sizes}) if boosted else [self.depth]
         fits = [(d, k) for d in depths for k in range(folds)]
-        grown, borders = self._grown(inputs, fits)
-        models = dict(zip(fits, grown))
+        grown, borders = self._grown(inputs, fits + [(d, None) for d in depths if refit])
+        models, whole = dict(zip(fits, grown)), dict(zip(depths, grown[len(fits) :]))
+
+        def refitted(trees: int, depth: int) -> GBTClassificationModel | RandomForestClassificationModel:
+            return self._model(whole[depth if boosted else self.depth][:trees], depth, borders)
 
         def chance(bins: np.ndarray, trees: int, depth: int, left_out: int) -> np.ndarray:
             own = models[depth if boosted else self.depth, left_out][:trees]
@@ -293,7 +343,7 @@ class TreeClassifier:
                         columns = [np.full(own.num_rows, i), own.column("fold"), own.column("y"), chance(bins, *size, k)]
                         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["candidate", "fold", "label", "chance"])
 
-        return inputs.mapInArrow(read, "candidate bigint, fold int, label double, chance double")
+        return inputs.mapInArrow(read, "candidate bigint, fold int, label double, chance double"), refitted if refit else None
 
     def _inputs(self, rows: DataFrame, fold: Column) -> DataFrame:
         row_id = F.xxhash64(F.lit(self.seed), self.key)
@@ -304,7 +354,7 @@ class TreeClassifier:
         borders = fit_thresholds(inputs)
         blocks = _blocks(inputs, borders).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return (self._forests(blocks, len(borders), fits) if self.rate is None else self._boosted(blocks, fits)), borders
+            return (self._forests if self.rate is None else self._boosted)(blocks, len(borders), fits), borders
         finally:
             blocks.unpersist()
 
@@ -320,10 +370,10 @@ class TreeClassifier:
             order = np.random.default_rng([self.seed, tree % trees, level]).random((2**level, width)).argsort(axis=1)
             return order[:, : math.ceil(math.sqrt(width))]
 
-        grown = _grow(blocks, [depth for depth, _ in fits for _ in range(trees)], weigh, choose)
+        grown = _grow([depth for depth, _ in fits for _ in range(trees)], _splits_by_choice(blocks, weigh, choose))
         return [grown[i * trees : (i + 1) * trees] for i in range(len(fits))]
 
-    def _boosted(self, blocks: RDD, fits: list[tuple[int, int | None]]) -> list[list[np.ndarray]]:
+    def _boosted(self, blocks: RDD, width: int, fits: list[tuple[int, int | None]]) -> list[list[np.ndarray]]:
         rounds: list[list[np.ndarray]] = []
 
         def scored(new: list[tuple[float, list[np.ndarray]]]) -> Callable:
@@ -348,7 +398,7 @@ class TreeClassifier:
                 new = [(self._weight(k), rounds[k]) for k in range(0 if anew else i - 1, i)]
                 current = (blocks if anew else before).map(scored(new)).persist(StorageLevel.MEMORY_AND_DISK)
             weigh = (lambda block, t: block[5][t]) if i else (lambda block, t: (block[1] + COUNT) * (block[3] != fits[t][1]))
-            rounds.append(_grow(current, [depth for depth, _ in fits], weigh))
+            rounds.append(_grow([depth for depth, _ in fits], _splits_by_sibling(current, weigh, width)))
             if before is not blocks:
                 before.unpersist()
         if current is not blocks:

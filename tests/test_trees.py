@@ -9,6 +9,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from riskbeam.operators import models as ML
+from riskbeam.operators.trees import TreeClassifier
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +61,14 @@ def test_shared_search_judges_like_separate_fits(rows, family):
     grid = [ML.Candidate(family, (("n_estimators", n), ("max_depth", d))) for n in (2, 3) for d in (2, 4)]
     together = dict(ML.grid_search(data, grid))
     assert together[grid[2]] == pytest.approx(ML.cross_validate(data, grid[2]), abs=0.005)
+
+
+@pytest.mark.parametrize("family", ["random_forest", "xgboost"])
+def test_search_grows_the_chosen_model_too(rows, family, monkeypatch):
+    data = ML.ModelData(rows.withColumn("split", F.when(F.col("CustomerId") < 2500, "train").otherwise("test")), list("abcde"), None, 2500)
+    grid = [ML.Candidate(family, (("n_estimators", n), ("max_depth", d))) for n in (2, 3) for d in (2, 4)]
+    with monkeypatch.context() as patch:
+        patch.setattr(TreeClassifier, "fit", lambda *_: pytest.fail("read all rows once more"))
+        found = ML.train_families(data, grid)[1][family]
+    alone = ML.make_classifier(found.best, data.n_train).fit(data.train)
+    assert (_chances(found.model, rows) == _chances(alone, rows)).all()
