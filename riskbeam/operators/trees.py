@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from riskbeam.session import fresh_dir
 
 BINS = 32
+#: Features are counted together as long as their bins have no more combinations than this.
+CELLS = BINS * BINS
 #: Points that describe the values of a feature in one partition; fewer distinct values are kept as they are.
 SUMMARY_POINTS = 2048
 #: Rows of a block: few enough for exact sums of counts and targets in one number.
@@ -155,32 +157,77 @@ def _reached(tree: np.ndarray, bins: np.ndarray, levels: int, place: np.ndarray
     return node
 
 
-def _sums(bins: np.ndarray, weights: np.ndarray, tree: np.ndarray, level: int, nodes: np.ndarray, choice: np.ndarray | None) -> np.ndarray:
-    """Row counts and target sums by feature, node and bin; ``choice`` names the features of each node."""
+def _bundles(sizes: list[int]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Groups of features that are counted together, given how many bins each has.
+
+    A group is the factor of each feature in the number of a combination, the
+    places of the features' bins among all, and the combinations that each bin is in.
+    """
+    groups: list[list[int]] = []
+    for i in np.argsort(sizes, kind="stable"):
+        if groups and math.prod(sizes[j] for j in groups[-1]) * sizes[i] <= CELLS:
+            groups[-1].append(i)
+        else:
+            groups.append([i])
+    found = []
+    for own in groups:
+        factors, step = np.zeros(len(sizes), np.uint16), 1
+        places, marks = [], []
+        for i in own:
+            digit = np.arange(CELLS) // step % sizes[i]
+            marks.append(digit[:, None] == np.arange(sizes[i]))
+            places.append(i * BINS + np.arange(sizes[i]))
+            factors[i], step = step, step * sizes[i]
+        found.append((factors, np.concatenate(places), np.concatenate(marks, axis=1).astype(float)))
+    return found
+
+
+def _combinations(bins: np.ndarray, bundles: list[tuple]) -> list[np.ndarray]:
+    """The number of each row's combination of bins in every group of features."""
+    return [sum(bins[i] * factors[i] for i in np.flatnonzero(factors)) for factors, _, _ in bundles]
+
+
+def _standing(bins: np.ndarray, weights: np.ndarray, tree: np.ndarray, level: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that count for ``nodes``, the place of each one's node among them, and their weights."""
     slots, place = np.full(len(tree), -1), np.flatnonzero(weights)
     slots[nodes] = np.arange(len(nodes))
     slot = slots.take(_reached(tree, bins, level, place))
     if len(nodes) < 2**level:
         used = np.flatnonzero(slot >= 0)
         slot, place = slot.take(used), place.take(used)
-    every, slots = len(place) == len(weights), len(nodes)
-    weights = weights if every else weights.take(place)
-    first, found = slot * BINS, []
-    for i in range(len(bins) if choice is None else choice.shape[1]):
-        if choice is not None:
-            own = bins.ravel().take((choice[:, i] * bins.shape[1]).take(slot) + place)
-        else:
-            own = bins[i] if every else bins[i].take(place)
-        found.append(np.bincount(first + own, weights, slots * BINS))
-    both = np.stack(found)
+    return place, slot, weights.take(place)
+
+
+def _parted(both: np.ndarray) -> np.ndarray:
     counts = np.rint(both / COUNT)
     return np.stack([counts, both - counts * COUNT])
 
 
+def _chosen_sums(bins: np.ndarray, weights: np.ndarray, tree: np.ndarray, level: int, nodes: np.ndarray, choice: np.ndarray) -> np.ndarray:
+    """Row counts and target sums by feature, node and bin; ``choice`` names the features of each node."""
+    place, slot, weights = _standing(bins, weights, tree, level, nodes)
+    first, found = slot * BINS, []
+    for features in choice.T:
+        own = bins.ravel().take((features * bins.shape[1]).take(slot) + place)
+        found.append(np.bincount(first + own, weights, len(nodes) * BINS))
+    return _parted(np.stack(found).reshape(len(found), -1, BINS))
+
+
+def _all_sums(
+    bins: np.ndarray, combinations: list[np.ndarray], bundles: list[tuple], weights: np.ndarray, tree: np.ndarray, level: int, nodes: np.ndarray
+) -> np.ndarray:
+    """Row counts and target sums of all features by feature, node and bin."""
+    place, slot, used = _standing(bins, weights, tree, level, nodes)
+    first, found = slot * CELLS, np.zeros((len(nodes), len(bins) * BINS))
+    for own, (_, places, marks) in zip(combinations, bundles):
+        own = own if len(place) == len(weights) else own.take(place)
+        found[:, places] = np.bincount(first + own, used, len(nodes) * CELLS).reshape(-1, CELLS) @ marks
+    return _parted(found.reshape(len(nodes), -1, BINS).transpose(1, 0, 2))
+
+
 def _best_splits(sums: np.ndarray) -> np.ndarray:
     """Per node: place of the feature, cut, gain, rows, target sum, and both of the left side."""
-    sums = sums.reshape(2, len(sums[0]), -1, BINS).transpose(0, 2, 1, 3)
-    left = np.cumsum(sums, axis=-1)
+    left = np.cumsum(sums.transpose(0, 2, 1, 3), axis=-1)
     whole = left[:, :, :1, -1:]
     (n, s), (rest, other), (rows, total) = left, whole - left, whole
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -215,24 +262,24 @@ def _grow(depths: list[int], best: Callable) -> list[np.ndarray]:
     return grown
 
 
-def _task_sums(blocks: RDD, level: int, work: dict[int, tuple], weigh: Callable) -> RDD:
-    """The sums of the named nodes of each tree, by task; ``weigh(block, tree)`` gives each row's count times (target + COUNT)."""
-
-    def read(partition: Iterator[tuple]) -> Iterator[tuple[int, np.ndarray]]:
-        own = list(partition)
-        for t, (tree, nodes, choice) in work.items() if own else ():
-            yield t, sum(_sums(b[0], weigh(b, t), tree, level, nodes, choice) for b in own)
-
-    return blocks.mapPartitions(read)
-
-
 def _merged(sums: RDD, trees: int) -> RDD:
     tasks = sums.getNumPartitions()
     return sums.reduceByKey(np.add, min(trees, tasks)) if tasks > 1 else sums
 
 
 def _splits_by_choice(blocks: RDD, weigh: Callable, choose: Callable) -> Callable:
-    """Splits for trees whose nodes may each use the features that ``choose(tree, level)`` names."""
+    """Splits for trees whose nodes may each use the features that ``choose(tree, level)`` names.
+
+    ``weigh(block, tree)`` gives each row's count times (target + COUNT).
+    """
+
+    def summed(level: int, work: dict[int, tuple]) -> RDD:
+        def read(partition: Iterator[tuple]) -> Iterator[tuple[int, np.ndarray]]:
+            own = list(partition)
+            for t, (tree, nodes, choice) in work.items() if own else ():
+                yield t, sum(_chosen_sums(b[0], weigh(b, t), tree, level, nodes, choice) for b in own)
+
+        return _merged(blocks.mapPartitions(read), len(work))
 
     def best(level: int, grown: list[np.ndarray], growing: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
         work = [(t, nodes, choose(t, level)[nodes - 2**level + 1]) for t, nodes in growing.items()]
@@ -242,7 +289,7 @@ def _splits_by_choice(blocks: RDD, weigh: Callable, choose: Callable) -> Callabl
                 t, nodes, choice = work.pop()
                 now[t] = grown[t], nodes, choice
                 size += choice.size * BINS * 16
-            for t, splits in _merged(_task_sums(blocks, level, now, weigh), len(now)).mapValues(_best_splits).collect():
+            for t, splits in summed(level, now).mapValues(_best_splits).collect():
                 choice = now[t][2]
                 splits[:, 0] = choice[np.arange(len(choice)), splits[:, 0].astype(int)]
                 yield t, splits
@@ -250,24 +297,32 @@ def _splits_by_choice(blocks: RDD, weigh: Callable, choose: Callable) -> Callabl
     return best
 
 
-def _splits_by_sibling(blocks: RDD, weigh: Callable, width: int) -> Callable:
+def _splits_by_sibling(blocks: RDD, weigh: Callable, bundles: list[tuple]) -> Callable:
     """Splits for trees whose nodes use all features: of two siblings the smaller one is summed, the other is the rest of their parent."""
     last: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
+    def summed(level: int, work: dict[int, tuple]) -> RDD:
+        def read(partition: Iterator[tuple]) -> Iterator[tuple[int, np.ndarray]]:
+            own = [(b, _combinations(b[0], bundles)) for b in partition]
+            for t, (tree, nodes) in work.items() if own else ():
+                yield t, sum(_all_sums(b[0], c, bundles, weigh(b, t), tree, level, nodes) for b, c in own)
+
+        sums, width = blocks.mapPartitions(read), len(bundles[0][0])
+        size = sum(len(nodes) for _, nodes in work.values()) * width * BINS * 16
+        return sums if size * blocks.getNumPartitions() <= DIRECT_BYTES else _merged(sums, len(work))
+
     def best(level: int, grown: list[np.ndarray], growing: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
         work = {}
         for t, nodes in growing.items():
             if level:
                 left = np.unique(nodes - 1 + nodes % 2)
                 nodes = left + (grown[t]["rows"][left + 1] < grown[t]["rows"][left])
-            work[t] = grown[t], nodes, None
-        sums, found = _task_sums(blocks, level, work, weigh), {}
-        if sum(len(nodes) for _, nodes, _ in work.values()) * width * BINS * 16 * blocks.getNumPartitions() > DIRECT_BYTES:
-            sums = _merged(sums, len(work))
-        for t, own in sums.collect():
+            work[t] = grown[t], nodes
+        found: dict[int, np.ndarray] = {}
+        for t, own in summed(level, work).collect():
             found[t] = found[t] + own if t in found else own
         for t, own in found.items():
-            nodes, own = work[t][1], own.reshape(2, width, -1, BINS)
+            nodes = work[t][1]
             if level:
                 above, whole = last[t]
                 rest = whole[:, :, np.searchsorted(above, (nodes - 1) // 2)] - own
@@ -354,12 +409,12 @@ class TreeClassifier:
         borders = fit_thresholds(inputs)
         blocks = _blocks(inputs, borders).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return (self._forests if self.rate is None else self._boosted)(blocks, len(borders), fits), borders
+            return (self._forests if self.rate is None else self._boosted)(blocks, [len(b) + 1 for b in borders], fits), borders
         finally:
             blocks.unpersist()
 
-    def _forests(self, blocks: RDD, width: int, fits: list[tuple[int, int | None]]) -> list[list[np.ndarray]]:
-        drawn, trees = _bootstrap_table(), self.trees
+    def _forests(self, blocks: RDD, sizes: list[int], fits: list[tuple[int, int | None]]) -> list[list[np.ndarray]]:
+        drawn, trees, width = _bootstrap_table(), self.trees, len(sizes)
         odd = np.random.default_rng(self.seed).integers(0, 2**63, trees, np.uint64) * np.uint64(2) + np.uint64(1)
 
         def weigh(block: tuple, tree: int) -> np.ndarray:
@@ -373,8 +428,9 @@ class TreeClassifier:
         grown = _grow([depth for depth, _ in fits for _ in range(trees)], _splits_by_choice(blocks, weigh, choose))
         return [grown[i * trees : (i + 1) * trees] for i in range(len(fits))]
 
-    def _boosted(self, blocks: RDD, width: int, fits: list[tuple[int, int | None]]) -> list[list[np.ndarray]]:
+    def _boosted(self, blocks: RDD, sizes: list[int], fits: list[tuple[int, int | None]]) -> list[list[np.ndarray]]:
         rounds: list[list[np.ndarray]] = []
+        bundles = _bundles(sizes)
 
         def scored(new: list[tuple[float, list[np.ndarray]]]) -> Callable:
             def add(block: tuple) -> tuple:
@@ -398,7 +454,7 @@ class TreeClassifier:
                 new = [(self._weight(k), rounds[k]) for k in range(0 if anew else i - 1, i)]
                 current = (blocks if anew else before).map(scored(new)).persist(StorageLevel.MEMORY_AND_DISK)
             weigh = (lambda block, t: block[5][t]) if i else (lambda block, t: (block[1] + COUNT) * (block[3] != fits[t][1]))
-            rounds.append(_grow([depth for depth, _ in fits], _splits_by_sibling(current, weigh, width)))
+            rounds.append(_grow([depth for depth, _ in fits], _splits_by_sibling(current, weigh, bundles)))
             if before is not blocks:
                 before.unpersist()
         if current is not blocks:

@@ -9,6 +9,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from riskbeam.operators import models as ML
+from riskbeam.operators import trees
 from riskbeam.operators.trees import TreeClassifier
 
 
@@ -72,3 +73,16 @@ def test_search_grows_the_chosen_model_too(rows, family, monkeypatch):
         found = ML.train_families(data, grid)[1][family]
     alone = ML.make_classifier(found.best, data.n_train).fit(data.train)
     assert (_chances(found.model, rows) == _chances(alone, rows)).all()
+
+
+def test_features_counted_together_have_their_own_sums():
+    rng = np.random.default_rng(4)
+    sizes = [32, 2, 1, 32, 7, 2, 20, 3]
+    bins = np.stack([rng.integers(0, n, 999) for n in sizes]).astype(np.uint8)
+    weights = rng.integers(0, 2, 999) * (rng.choice([-1.0, 1.0], 999) + trees.COUNT)
+    tree = np.zeros(7, trees.NODE)
+    tree["gain"][:3], tree["feature"][:3], tree["cut"][:3] = 1, [0, 3, 6], [15, 9, 4]
+    nodes, bundles = np.array([3, 6]), trees._bundles(sizes)
+    every = trees._all_sums(bins, trees._combinations(bins, bundles), bundles, weights, tree, 2, nodes)
+    assert len(bundles) < len(sizes)
+    assert (every == trees._chosen_sums(bins, weights, tree, 2, nodes, np.tile(np.arange(8), (2, 1)))).all()
