@@ -439,26 +439,35 @@ class TreeClassifier:
                 for weight, trees in new:
                     for score, tree, (depth, _) in zip(scores, trees, fits):
                         score += weight * _means(tree).take(_reached(tree, bins, depth))
-                # A quarter of the log-loss gradient, which lies between -1 and 1.
-                targets = labels * (1 - np.tanh(labels * scores)) / 2
-                used = np.stack([folds != k for _, k in fits])
-                return bins, labels, None, folds, scores, (np.rint(targets * STEP) / STEP + COUNT) * used
+                return bins, labels, None, folds, scores
 
             return add
 
-        current = blocks
+        def aimed(block: tuple) -> tuple:
+            """The bins and, for each fit, a quarter of the log-loss gradient, which lies between -1 and 1; -COUNT for rows left out."""
+            bins, labels, _, folds, scores = block
+            targets = np.rint(labels * (1 - np.tanh(labels * scores)) / 2 * STEP) / STEP
+            return bins, np.where(np.stack([folds != k for _, k in fits]), targets, -COUNT).astype(np.float32)
+
+        def grow(rows: RDD, weigh: Callable) -> list[np.ndarray]:
+            return _grow([depth for depth, _ in fits], _splits_by_sibling(rows, weigh, bundles))
+
+        state = blocks
         for i in range(self.trees):
-            before = current
-            if i:
-                anew = i % RESTART == 0
-                new = [(self._weight(k), rounds[k]) for k in range(0 if anew else i - 1, i)]
-                current = (blocks if anew else before).map(scored(new)).persist(StorageLevel.MEMORY_AND_DISK)
-            weigh = (lambda block, t: block[5][t]) if i else (lambda block, t: (block[1] + COUNT) * (block[3] != fits[t][1]))
-            rounds.append(_grow([depth for depth, _ in fits], _splits_by_sibling(current, weigh, bundles)))
+            if not i:
+                rounds.append(grow(blocks, lambda block, t: (block[1] + COUNT) * (block[3] != fits[t][1])))
+                continue
+            before, anew = state, i % RESTART == 0
+            new = [(self._weight(k), rounds[k]) for k in range(0 if anew else i - 1, i)]
+            state = (blocks if anew else before).map(scored(new)).persist(StorageLevel.MEMORY_AND_DISK)
+            # Every level reads the rows again, so scores are kept apart from them.
+            targets = state.map(aimed).persist(StorageLevel.MEMORY_AND_DISK)
+            rounds.append(grow(targets, lambda block, t: block[1][t].astype(float) + COUNT))
+            targets.unpersist()
             if before is not blocks:
                 before.unpersist()
-        if current is not blocks:
-            current.unpersist()
+        if state is not blocks:
+            state.unpersist()
         return [list(own) for own in zip(*rounds)]
 
     def _weight(self, tree: int) -> float:
