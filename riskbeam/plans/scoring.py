@@ -13,7 +13,8 @@ from riskbeam.operators import scoring as R
 from riskbeam.operators.rfm import aggregates_with_rfm
 from riskbeam.plans.common import PREPARED_TRANSACTIONS_SQL, prepared_transactions
 from riskbeam.plans.customers import CUSTOMER_AGGREGATES_CTE, CUSTOMER_RFM_CTE
-from riskbeam.plans.training import model_registry, train_risk_models
+from riskbeam.plans.features import customer_table
+from riskbeam.plans.training import model_registry, train_on_customers
 from riskbeam.session import job_output
 from riskbeam.sources.sinks import overwrite_table
 from riskbeam.sources.tables import read_table
@@ -43,12 +44,15 @@ def check_inputs(customers: DataFrame, expected: dict[str, str]) -> None:
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every customer with the latest model trained on this table; train one if there is none."""
     registry = model_registry(spark, data_dir)
-    if not ML.saved_versions(spark, registry):
-        train_risk_models(spark, data_dir)
+    if ML.saved_versions(spark, registry):
+        customers = aggregates_with_rfm(prepared_transactions(spark, data_dir))
+    else:
+        # Training reads the customers many times, so they are computed once for it and for the scores.
+        customers = customer_table(spark, data_dir)
+        train_on_customers(spark, data_dir, customers)
     version = max(ML.saved_versions(spark, registry))
     model = ML.load_model(spark, registry, version)
     signature = json.loads(spark.read.text(f"{registry}/version={version}/signature").first()[0])
-    customers = aggregates_with_rfm(prepared_transactions(spark, data_dir))
     check_inputs(customers, signature["inputs"])
     p = F.col("risk_probability")
     scores = ML.score_with_model(model, customers).select(

@@ -246,7 +246,11 @@ def train_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
     test ROC points, and returns one row per family with its chosen
     parameters, CV AUC and test metrics.
     """
-    customers = customer_table(spark, data_dir)
+    return train_on_customers(spark, data_dir, customer_table(spark, data_dir))
+
+
+def train_on_customers(spark: SparkSession, data_dir: str, customers: DataFrame) -> DataFrame:
+    """``train_risk_models`` for a customer table that was made before."""
     trained = _train_families(customers)
     best = trained.best(lambda family: trained.metrics[family]["roc_auc"])
     summary = trained.summary(spark, best).drop("features")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -21,8 +22,10 @@ def test_training_without_the_columns_behind_the_label(spark, small_dir):
     assert max(r.roc_auc for r in rows) >= 0.8
 
 
-def test_saved_model_scores_all_customers(spark, small_dir):
-    first = scoring.score_with_saved_model(spark, small_dir).collect()  # the next run replaces the table
+def test_saved_model_scores_all_customers(spark, small_dir, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(scoring, "prepared_transactions", lambda *_: pytest.fail("aggregated the transactions once more after training"))
+        first = scoring.score_with_saved_model(spark, small_dir).collect()  # the next run replaces the table
     scores = scoring.score_with_saved_model(spark, small_dir)
     assert sorted(first) == sorted(scores.collect())
     assert all(0 <= r.risk_probability <= 1 for r in first)
